@@ -72,7 +72,7 @@ def upper_trim(c: str | Column) -> Column:
 
 def name_key(c: str | Column) -> Column:
     """Trimmed, inner white-space runs made one space, upper-cased (Unicode)."""
-    return F.upper(F.regexp_replace(F.trim(col(c)), r"\s+", " "))
+    return F.upper(F.trim(F.regexp_replace(col(c), r"\s+", " ")))
 
 
 def strip_ws(c: str | Column) -> Column:

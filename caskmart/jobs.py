@@ -15,8 +15,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caskmart.operators import quality, sketches
 from caskmart.params import BuildParams, params_from_runs
-from caskmart.plans import build, marts
+from caskmart.plans import activity, build, dashboard, history, maintenance, marts, runs
+from caskmart.plans import deliveries as dlv
+from caskmart.plans.reads import read_fact_range
+from caskmart.sources.schemas import FACT_CONTRACT
 from caskmart.session import new_run_dir
 from caskmart.sources import readers, tables
 
@@ -125,8 +129,327 @@ def fact_date_range_read(spark: SparkSession, data_dir: str,
                          start: dt.date = FACT_RANGE[0], end: dt.date = FACT_RANGE[1]) -> DataFrame:
     """Store the fact by month, then read back [start, end] scanning only the
     overlapping month folders."""
-    from caskmart.plans.reads import read_fact_range
-
     path = new_run_dir(spark, "sales_fact")
     build.publish_fact(fact_rows(spark, data_dir), path)
     return read_fact_range(spark, path, start, end)
+
+
+# ---------------------------------------------------------------- dashboard
+
+
+
+def fact_line_rows(spark: SparkSession, data_dir: str, params: BuildParams | None = None) -> DataFrame:
+    """Fact lines with every staged column (geography, category text)."""
+    return dashboard.fact_lines(staged_lines(spark, data_dir, params))
+
+
+def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return dashboard.kpi_overview(fact_line_rows(spark, data_dir, p), p.markup)
+
+
+def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.sales_trend(wide_rows(spark, data_dir), "year_month")
+
+
+def profit_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.profit_breakdown(wide_rows(spark, data_dir), "product_category")
+
+
+def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.sales_by_geography(fact_line_rows(spark, data_dir))
+
+
+def monthly_revenue_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.monthly_revenue_by_county(fact_line_rows(spark, data_dir))
+
+
+def top_stores_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_stores_by_revenue(fact_line_rows(spark, data_dir), 10)
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_products_per_category(fact_line_rows(spark, data_dir), 5)
+
+
+def vendor_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.vendor_market_share(fact_line_rows(spark, data_dir))
+
+
+def category_mix_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.category_mix_by_quarter(fact_line_rows(spark, data_dir))
+
+
+def weekend_vs_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.weekend_vs_weekday(fact_line_rows(spark, data_dir))
+
+
+def county_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.county_revenue_rank(fact_line_rows(spark, data_dir))
+
+
+def year_to_date_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.year_to_date_revenue(fact_line_rows(spark, data_dir))
+
+
+def bottle_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.bottle_size_mix(fact_line_rows(spark, data_dir))
+
+
+def vendor_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.vendor_margin(fact_line_rows(spark, data_dir))
+
+
+def store_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-aggregate to store-days, store by month of order_date, read back."""
+    summary = dashboard.store_daily_summary(fact_line_rows(spark, data_dir))
+    path = new_run_dir(spark, "store_daily_summary")
+    tables.write_by_month(summary, path, "order_date")
+    return tables.read_table(spark, path)
+
+
+def store_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return dashboard.store_tier_summary(marts.store_dim(staged_lines(spark, data_dir, p), p))
+
+
+# ---------------------------------------------------------------- activity
+
+
+def churned_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return activity.churned_stores(staged_lines(spark, data_dir, p), p.as_of, p.active_days)
+
+
+def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.store_rolling_revenue(fact_line_rows(spark, data_dir), 28)
+
+
+def store_abc_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.store_abc_class(fact_line_rows(spark, data_dir))
+
+
+def store_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.store_cohort_retention(fact_line_rows(spark, data_dir))
+
+
+def store_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.store_order_gaps(fact_line_rows(spark, data_dir))
+
+
+def store_revenue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.store_revenue_spikes(fact_line_rows(spark, data_dir))
+
+
+def days_without_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return activity.days_without_sales(spark, fact_line_rows(spark, data_dir, p), p.since, p.as_of)
+
+
+def product_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return activity.product_velocity(fact_line_rows(spark, data_dir, p), p.as_of, 90)
+
+
+def invoice_basket_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.invoice_basket_stats(fact_line_rows(spark, data_dir))
+
+
+def returns_by_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.returns_by_store_month(staged_lines(spark, data_dir))
+
+
+def new_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.new_products_by_month(readers.invoice_lines(spark, data_dir))
+
+
+def category_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.category_yoy_growth(readers.invoice_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- history
+
+
+def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.product_versions(readers.invoice_lines(spark, data_dir))
+
+
+def vendor_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.vendor_name_history(readers.invoice_lines(spark, data_dir))
+
+
+def store_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.store_name_history(readers.invoice_lines(spark, data_dir))
+
+
+def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.product_price_periods(readers.invoice_lines(spark, data_dir))
+
+
+def category_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.category_code_names(readers.invoice_lines(spark, data_dir))
+
+
+def store_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.store_name_variants(readers.invoice_lines(spark, data_dir))
+
+
+def store_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.store_coordinates(readers.invoice_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- schedule backfills
+
+
+def health_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.health_by_run(readers.invoice_lines(spark, data_dir), readers.build_runs(spark, data_dir))
+
+
+def store_status_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.store_status_by_run(readers.invoice_lines(spark, data_dir), readers.build_runs(spark, data_dir))
+
+
+def store_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    schedule = readers.build_runs(spark, data_dir)
+    statuses = runs.store_status_by_run(readers.invoice_lines(spark, data_dir), schedule)
+    return runs.store_status_changes(statuses, schedule)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_stores_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_stores_by_month(fact_line_rows(spark, data_dir))
+
+
+def approx_sale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_sale_quantiles(fact_line_rows(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_products(fact_line_rows(spark, data_dir))
+
+
+def sampled_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.sampled_lines_by_month(fact_line_rows(spark, data_dir), 0.01, 7)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_keys(readers.invoice_lines(spark, data_dir), "invoice_and_item_number")
+
+
+def null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_rows(readers.invoice_lines(spark, data_dir), "store_number",
+                             ["invoice_and_item_number", "date", "store_name"])
+
+
+def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return quality.orphan_rows(fact_rows(spark, data_dir, p), "order_date", marts.calendar(spark, p),
+                               "date_id", ["sales_id", "order_date"])
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the mart, run the 25 tests over the stored tables, store the report."""
+    p = load_params(spark, data_dir)
+    raw = readers.invoice_lines(spark, data_dir)
+    root = new_run_dir(spark, "mart")
+    build.build_mart(spark, raw, root, p)
+    t = {name: tables.read_table(spark, f"{root}/{name}") for name in build.TABLES}
+    report = quality.quality_report(raw, t["sales_fact"], t["vendor_dim"], t["store_dim"], t["date_dim"],
+                                    t["product_dim"], t["sales_wide"])
+    path = new_run_dir(spark, "quality_report")
+    tables.write_table(report, path)
+    return tables.read_table(spark, path)
+
+
+def fact_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.contract_check(spark, fact_rows(spark, data_dir), FACT_CONTRACT)
+
+
+def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split raw lines, store accepted and quarantined rows apart, return the
+    quarantined ones."""
+    accepted, held = quality.line_quarantine(readers.invoice_lines(spark, data_dir))
+    root = new_run_dir(spark, "line_quarantine")
+    tables.write_table(accepted, f"{root}/accepted")
+    tables.write_table(held, f"{root}/quarantined")
+    return tables.read_table(spark, f"{root}/quarantined")
+
+
+def revenue_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.revenue_consistency_check(readers.invoice_lines(spark, data_dir))
+
+
+def volume_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.volume_consistency_check(readers.invoice_lines(spark, data_dir))
+
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_line_report(readers.invoice_lines(spark, data_dir))
+
+
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.source_profile(readers.invoice_lines(spark, data_dir))
+
+
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the lines the fact drops, with reasons; return them."""
+    rejected = quality.rejected_lines(staged_lines(spark, data_dir))
+    path = new_run_dir(spark, "rejected_lines")
+    tables.write_table(rejected, path)
+    return tables.read_table(spark, path)
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+
+def delivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.delivery_dedup(readers.line_deliveries(spark, data_dir))
+
+
+def merged_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries into the source and store the merged table."""
+    merged = dlv.merged_invoice_lines(readers.invoice_lines(spark, data_dir),
+                                      readers.line_deliveries(spark, data_dir))
+    path = new_run_dir(spark, "invoice_lines")
+    tables.write_table(merged, path)
+    return tables.read_table(spark, path)
+
+
+def incremental_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact from the source, then apply the deliveries to it in
+    place, rewriting only the months they change."""
+    p = load_params(spark, data_dir)
+    path = new_run_dir(spark, "sales_fact")
+    build.publish_fact(fact_rows(spark, data_dir, p), path)
+    maintenance.apply_deliveries_to_fact(spark, path, readers.line_deliveries(spark, data_dir), p)
+    return tables.read_table(spark, path)
+
+
+def store_dim_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the store dimension, then refresh only the stores the deliveries touch."""
+    p = load_params(spark, data_dir)
+    base = readers.invoice_lines(spark, data_dir)
+    path = new_run_dir(spark, "store_dim")
+    build.publish_store_dim(marts.store_dim(marts.stage_sales(base, p.since), p), path)
+    maintenance.refresh_store_dim(spark, path, base, readers.line_deliveries(spark, data_dir), p)
+    return tables.read_table(spark, path)
+
+
+def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.delivery_profile(readers.invoice_lines(spark, data_dir), readers.line_deliveries(spark, data_dir))
+
+
+def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.restatement_audit(readers.invoice_lines(spark, data_dir), readers.line_deliveries(spark, data_dir))
+
+
+def changed_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return dlv.changed_fact_months(readers.invoice_lines(spark, data_dir),
+                                   readers.line_deliveries(spark, data_dir), p)

@@ -124,7 +124,12 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], *,
 
 def _month_values(spark: SparkSession, folder: str, col: str) -> list[str]:
     # Only the partition column is read, so this touches file metadata only.
-    months = spark.read.parquet(folder).select(col).distinct().collect()
+    try:
+        months = spark.read.parquet(folder).select(col).distinct().collect()
+    except Exception as exc:  # an empty write leaves no month folders to read
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+            return []
+        raise
     return sorted(str(r[0]) for r in months)
 
 
@@ -174,9 +179,10 @@ def stored_months(spark: SparkSession, path: str) -> dict[str, str]:
 
 
 def read_months(spark: SparkSession, path: str, first: dt.date | None = None,
-                last: dt.date | None = None) -> DataFrame:
+                last: dt.date | None = None, only: Iterable[str] | None = None) -> DataFrame:
     """Read the current version; for a month-partitioned table, only the month
-    folders overlapping [first, last] are listed and scanned."""
+    folders overlapping [first, last] (and, if given, named in `only`) are
+    listed and scanned."""
     commit = latest_commit(spark, path)
     if commit is None:
         raise FileNotFoundError(f"no committed table at {path}")
@@ -184,8 +190,11 @@ def read_months(spark: SparkSession, path: str, first: dt.date | None = None,
     if commit["partition_col"] is None:
         return spark.read.schema(schema).parquet(_data_path(path, commit["version"]))
     lo = first.replace(day=1) if first else None
+    wanted = set(only) if only is not None else None
     folders = []
     for month, version in sorted((commit["parts"] or {}).items()):
+        if wanted is not None and month not in wanted:
+            continue
         m = dt.date.fromisoformat(month) if month != "None" else None
         if (lo or last) and m is None:
             continue
@@ -193,7 +202,8 @@ def read_months(spark: SparkSession, path: str, first: dt.date | None = None,
             continue
         if last and m > last:
             continue
-        folders.append(f"{_data_path(path, version)}/{commit['partition_col']}={month}")
+        value = month if month != "None" else "__HIVE_DEFAULT_PARTITION__"
+        folders.append(f"{_data_path(path, version)}/{commit['partition_col']}={value}")
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
