@@ -453,10 +453,14 @@ SRC = ("invoice_and_item_number, date, store_number, store_name, address, city,
        "item_description, pack, bottle_volume_ml, state_bottle_cost, state_bottle_retail, bottles_sold, "
        "sale_dollars, volume_sold_liters, volume_sold_gallons")
 
+# Among versions delivered at the same time, the greatest whole row wins (each
+# column compared descending, NULL lowest), as in the Spark job.
+TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in SRC.split(", "))
+
 MERGED = DEDUP + f""",
 latest AS (SELECT {SRC} FROM dd WHERE invoice_and_item_number IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY invoice_and_item_number
-                                      ORDER BY delivered_at DESC, delivery_id DESC) = 1),
+                                      ORDER BY delivered_at DESC, delivery_id DESC, {TIE_BREAK}) = 1),
 merged AS (
     SELECT {SRC} FROM invoice_lines
     WHERE invoice_and_item_number IS NULL
@@ -528,7 +532,8 @@ t AS (SELECT invoice_and_item_number, count(DISTINCT delivery_id)::BIGINT AS tim
       WHERE invoice_and_item_number IS NOT NULL GROUP BY 1),
 f AS (SELECT invoice_and_item_number, bottles_sold AS final_bottles, sale_dollars AS final_revenue FROM dd
       WHERE invoice_and_item_number IS NOT NULL
-      QUALIFY row_number() OVER (PARTITION BY invoice_and_item_number ORDER BY delivered_at DESC, delivery_id DESC) = 1)
+      QUALIFY row_number() OVER (PARTITION BY invoice_and_item_number
+                                 ORDER BY delivered_at DESC, delivery_id DESC, {TIE_BREAK}) = 1)
 SELECT invoice_and_item_number, times_restated, original_bottles, final_bottles, original_revenue, final_revenue,
        final_revenue - original_revenue AS revenue_change, final_bottles = 0 AS cancelled
 FROM b JOIN t USING (invoice_and_item_number) JOIN f USING (invoice_and_item_number)"""
