@@ -60,8 +60,7 @@ def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact, store it by month under its contract, read it back."""
     path = new_run_dir(spark, "sales_fact")
-    build.publish_fact(fact_rows(spark, data_dir), path)
-    return tables.read_table(spark, path)
+    return tables.read_commit(spark, build.publish_fact(fact_rows(spark, data_dir), path))
 
 
 def date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +71,7 @@ def store_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store dimension, store it clustered, read it back."""
     p = load_params(spark, data_dir)
     path = new_run_dir(spark, "store_dim")
-    build.publish_store_dim(marts.store_dim(staged_lines(spark, data_dir, p), p), path)
-    return tables.read_table(spark, path)
+    return tables.read_commit(spark, build.publish_store_dim(marts.store_dim(staged_lines(spark, data_dir, p), p), path))
 
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +93,7 @@ def sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         marts.calendar(spark, p),
     )
     path = new_run_dir(spark, "sales_wide")
-    tables.write_table(wide, path)
-    return tables.read_table(spark, path)
+    return tables.read_commit(spark, tables.write_table(wide, path))
 
 
 def wide_rows(spark: SparkSession, data_dir: str, params: BuildParams | None = None) -> DataFrame:
@@ -204,8 +201,7 @@ def store_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-aggregate to store-days, store by month of order_date, read back."""
     summary = dashboard.store_daily_summary(fact_line_rows(spark, data_dir))
     path = new_run_dir(spark, "store_daily_summary")
-    tables.write_by_month(summary, path, "order_date")
-    return tables.read_table(spark, path)
+    return tables.read_commit(spark, tables.write_by_month(summary, path, "order_date"))
 
 
 def store_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,14 +352,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart, run the 25 tests over the stored tables, store the report."""
     p = load_params(spark, data_dir)
     raw = readers.invoice_lines(spark, data_dir)
-    root = new_run_dir(spark, "mart")
-    build.build_mart(spark, raw, root, p)
-    t = {name: tables.read_table(spark, f"{root}/{name}") for name in build.TABLES}
+    commits = build.publish_mart(spark, raw, new_run_dir(spark, "mart"), p)
+    t = {name: tables.read_commit(spark, commits[name]) for name in build.TABLES}
     report = quality.quality_report(raw, t["sales_fact"], t["vendor_dim"], t["store_dim"], t["date_dim"],
                                     t["product_dim"], t["sales_wide"])
     path = new_run_dir(spark, "quality_report")
-    tables.write_table(report, path)
-    return tables.read_table(spark, path)
+    return tables.read_commit(spark, tables.write_table(report, path))
 
 
 def fact_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,8 +370,7 @@ def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, held = quality.line_quarantine(readers.invoice_lines(spark, data_dir))
     root = new_run_dir(spark, "line_quarantine")
     tables.write_table(accepted, f"{root}/accepted")
-    tables.write_table(held, f"{root}/quarantined")
-    return tables.read_table(spark, f"{root}/quarantined")
+    return tables.read_commit(spark, tables.write_table(held, f"{root}/quarantined"))
 
 
 def revenue_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,8 +393,7 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lines the fact drops, with reasons; return them."""
     rejected = quality.rejected_lines(staged_lines(spark, data_dir))
     path = new_run_dir(spark, "rejected_lines")
-    tables.write_table(rejected, path)
-    return tables.read_table(spark, path)
+    return tables.read_commit(spark, tables.write_table(rejected, path))
 
 
 # ---------------------------------------------------------------- deliveries
@@ -417,8 +409,7 @@ def merged_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = dlv.merged_invoice_lines(readers.invoice_lines(spark, data_dir),
                                       readers.line_deliveries(spark, data_dir))
     path = new_run_dir(spark, "invoice_lines")
-    tables.write_table(merged, path)
-    return tables.read_table(spark, path)
+    return tables.read_commit(spark, tables.write_table(merged, path))
 
 
 def incremental_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

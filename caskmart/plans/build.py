@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,44 +27,55 @@ class MartPaths:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def publish_fact(fact: DataFrame, path: str) -> str:
+def publish_fact(fact: DataFrame, path: str) -> tables.Commit:
     """Store the fact by month of order_date after checking its contract."""
     return tables.write_by_month(fact, path, "order_date", contract=FACT_CONTRACT)
 
 
-def publish_store_dim(stores: DataFrame, path: str) -> str:
+def publish_store_dim(stores: DataFrame, path: str) -> tables.Commit:
     """Store the store dimension clustered by tier, then county."""
     return tables.write_clustered(stores, path, ["store_tier", "store_county"])
 
 
-def build_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: BuildParams) -> DataFrame:
-    """Build and publish the mart from raw lines; return rows written per table.
+def publish_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: BuildParams) -> dict[str, tables.Commit]:
+    """Build and publish the mart from raw lines; return each table's commit
+    (the staging view's row count is under `stage_sales`).
 
     Staging is published as a temporary view. The fact and the dimensions each
-    read staging through their own pruned scan of the source; the wide table
-    and the counts read the stored tables back, so no step recomputes another
-    step's plan. Every table is published whole (see `caskmart.sources.tables`),
+    read staging through their own pruned scan of the source (a scan of the
+    few columns each needs is cheaper than materialising all 25 staged
+    columns). The wide table reads the stored fact and dimensions back, so no
+    step recomputes another's plan. Row counts are observed while each table
+    is written. Every table is published whole (see `caskmart.sources.tables`),
     so a build that stops part way and is run again ends with the same tables.
     """
     paths = MartPaths(out_root)
     staged = marts.stage_sales(raw, params.since)
     staged.createOrReplaceTempView(marts.STAGING_VIEW)
+    staged_rows = Observation("staged_rows")
+    counted = staged.observe(staged_rows, F.count(F.lit(1)).alias("rows"))
+
+    commits = {
+        "sales_fact": publish_fact(marts.sales_fact(counted, params.markup), paths["sales_fact"]),
+        "date_dim": tables.write_table(marts.calendar(spark, params), paths["date_dim"]),
+        "store_dim": publish_store_dim(marts.store_dim(staged, params), paths["store_dim"]),
+        "product_dim": tables.write_table(marts.product_dim(staged), paths["product_dim"]),
+        "vendor_dim": tables.write_table(marts.vendor_dim(staged), paths["vendor_dim"]),
+    }
+    stored = {name: tables.read_commit(spark, c) for name, c in commits.items()}
+    wide = marts.sales_wide(stored["sales_fact"], stored["store_dim"], stored["product_dim"], stored["date_dim"])
+    commits["sales_wide"] = tables.write_table(wide, paths["sales_wide"])
+    commits["health_report"] = tables.write_table(marts.health_report(staged, params.as_of), paths["health_report"])
+
+    commits[marts.STAGING_VIEW] = tables.Commit(marts.STAGING_VIEW, "", None, None, staged.schema, None,
+                                                int(staged_rows.get["rows"]))
+    return commits
+
 
-    publish_fact(marts.sales_fact(staged, params.markup), paths["sales_fact"])
-    tables.write_table(marts.calendar(spark, params), paths["date_dim"])
-    publish_store_dim(marts.store_dim(staged, params), paths["store_dim"])
-    tables.write_table(marts.product_dim(staged), paths["product_dim"])
-    tables.write_table(marts.vendor_dim(staged), paths["vendor_dim"])
-
-    stored = {name: tables.read_table(spark, paths[name])
-              for name in ["sales_fact", "date_dim", "store_dim", "product_dim"]}
-    wide = marts.sales_wide(stored["sales_fact"], stored["store_dim"],
-                            stored["product_dim"], stored["date_dim"])
-    tables.write_table(wide, paths["sales_wide"])
-    tables.write_table(marts.health_report(staged, params.as_of), paths["health_report"])
-
-    counts = [(marts.STAGING_VIEW, spark.table(marts.STAGING_VIEW).count())]
-    counts += [(name, tables.read_table(spark, paths[name]).count()) for name in TABLES]
+def build_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: BuildParams) -> DataFrame:
+    """Build and publish the mart; return the rows written per table."""
+    commits = publish_mart(spark, raw, out_root, params)
+    counts = [(name, commits[name].rows) for name in [marts.STAGING_VIEW, *TABLES]]
     schema = T.StructType([T.StructField("table_name", T.StringType(), False),
                            T.StructField("row_count", T.LongType(), False)])
-    return spark.createDataFrame(counts, schema).select("table_name", F.col("row_count").cast("long"))
+    return spark.createDataFrame(counts, schema)

@@ -15,6 +15,9 @@ operations choice, so nothing here deletes data.
 Month-partitioned tables record, per month, which version folder holds that
 month. An incremental run rewrites only the months that change and keeps
 pointing at the old folders for the rest.
+
+Row counts and the list of written months are collected while the data is
+written (Spark's `Observation` metrics), so publishing costs no extra pass.
 """
 
 from __future__ import annotations
@@ -24,8 +27,9 @@ import json
 import time
 import uuid
 from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,14 +41,35 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("parts", T.MapType(T.StringType(), T.StringType()), True),
         T.StructField("schema_json", T.StringType(), False),
         T.StructField("note", T.StringType(), True),
+        T.StructField("rows", T.LongType(), True),
     ]
 )
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class ContractError(ValueError):
     """A table's columns or types differ from its declared contract."""
 
 
+@dataclass(frozen=True)
+class Commit:
+    """One published version of a table."""
+
+    path: str
+    version: str
+    partition_col: str | None
+    parts: dict[str, str] | None
+    schema: T.StructType
+    note: str | None
+    rows: int | None
+
+    @staticmethod
+    def from_record(path: str, r: dict) -> "Commit":
+        return Commit(path, r["version"], r["partition_col"], dict(r["parts"]) if r["parts"] else None,
+                      T.StructType.fromJson(json.loads(r["schema_json"])), r["note"], r.get("rows"))
+
+
 def new_version() -> str:
     # Sorts by time; the random tail keeps concurrent writers apart.
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
@@ -82,67 +107,83 @@ def _data_path(path: str, version: str) -> str:
     return f"{path.rstrip('/')}/_data/{version}"
 
 
-def latest_commit(spark: SparkSession, path: str) -> dict | None:
-    """The newest commit record of a table, or None if it has none yet."""
+def _is_missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
+def commit_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every commit record of a table, or None if it was never committed."""
     try:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(path))
+        log.schema  # resolves the folder now
+        return log
+    except Exception as exc:
+        if _is_missing(exc):
+            return None
+        raise
+
+
+def latest_commit(spark: SparkSession, path: str) -> Commit | None:
+    """The newest commit of a table, or None if it has none yet. Reads one
+    row of the commit log, whose size grows with runs, not with data."""
+    log = commit_log(spark, path)
+    if log is None:
+        return None
+    try:
         rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-    except Exception as exc:  # a table that was never committed has no log folder
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+    except Exception as exc:
+        if _is_missing(exc):
             return None
         raise
-    return rows[0].asDict() if rows else None
+    return Commit.from_record(path, rows[0].asDict()) if rows else None
 
 
-def _append_commit(spark: SparkSession, path: str, version: str, schema: T.StructType,
-                   partition_col: str | None, parts: dict[str, str] | None,
-                   note: str | None = None) -> None:
-    record = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), partition_col,
-               parts, schema.json(), note)]
+def _append_commit(spark: SparkSession, commit: Commit) -> Commit:
+    record = [(commit.version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), commit.partition_col,
+               commit.parts, commit.schema.json(), commit.note, commit.rows)]
     (spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(_commits_path(path)))
+     .write.mode("append").parquet(_commits_path(commit.path)))
+    return commit
 
 
 def write_table(df: DataFrame, path: str, *, contract: T.StructType | None = None,
-                note: str | None = None) -> str:
-    """Replace a table with `df`, whole or not at all. Returns the version."""
+                note: str | None = None) -> Commit:
+    """Replace a table with `df`, whole or not at all."""
     if contract is not None:
         check_contract(df, contract)
     version = new_version()
-    df.write.mode("errorifexists").parquet(_data_path(path, version))
-    _append_commit(df.sparkSession, path, version, df.schema, None, None, note)
-    return version
+    obs = Observation(f"rows_{version}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(_data_path(path, version))
+    rows = int(obs.get["rows"])
+    return _append_commit(df.sparkSession, Commit(path, version, None, None, df.schema, note, rows))
 
 
 def write_clustered(df: DataFrame, path: str, cols: list[str], *,
-                    contract: T.StructType | None = None) -> str:
-    """Replace a table with its rows range-partitioned and sorted by `cols`,
-    so files hold contiguous key ranges and readers can skip by min/max."""
-    clustered = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    return write_table(clustered, path, contract=contract)
-
-
-def _month_values(spark: SparkSession, folder: str, col: str) -> list[str]:
-    # Only the partition column is read, so this touches file metadata only.
-    try:
-        months = spark.read.parquet(folder).select(col).distinct().collect()
-    except Exception as exc:  # an empty write leaves no month folders to read
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-            return []
-        raise
-    return sorted(str(r[0]) for r in months)
+                    contract: T.StructType | None = None, note: str | None = None) -> Commit:
+    """Replace a table with its rows clustered by `cols`: rows with equal keys
+    land in the same file, sorted by the keys, so readers filtering on them
+    skip files and row groups by their min/max statistics. Hash partitioning
+    needs no sampling pass (a range partitioner would compute the input
+    twice); adaptive execution sizes the number of files."""
+    clustered = df.repartition(*cols).sortWithinPartitions(*cols)
+    return write_table(clustered, path, contract=contract, note=note)
 
 
 def write_by_month(df: DataFrame, path: str, date_col: str, *,
                    contract: T.StructType | None = None,
                    months: Iterable[str] | None = None,
-                   note: str | None = None) -> str:
+                   note: str | None = None) -> Commit:
     """Store `df` partitioned by the first day of the month of `date_col`.
 
     With `months=None` the whole table is replaced and months no longer
     present disappear. With a list of months (ISO first days), only those
     months are replaced by the rows of `df` (which must lie in them); months
     that end up empty are dropped and all other months are kept as stored.
+
+    Rows are rebalanced on the month before writing: adaptive execution
+    splits a large month across several tasks and packs small months
+    together, so files stay near the advisory size at any scale.
     """
     if contract is not None:
         check_contract(df, contract)
@@ -150,60 +191,59 @@ def write_by_month(df: DataFrame, path: str, date_col: str, *,
     version = new_version()
     folder = _data_path(path, version)
     part_col = f"{date_col}_month"
-    (df.withColumn(part_col, F.trunc(F.col(date_col), "month"))
-       .hint("rebalance", part_col)
-       .write.mode("errorifexists").partitionBy(part_col).parquet(folder))
-    written = {m: version for m in _month_values(spark, folder, part_col)}
+    obs = Observation(f"months_{version}")
+    with_month = df.withColumn(part_col, F.trunc(F.col(date_col), "month"))
+    observed = with_month.observe(
+        obs, F.count(F.lit(1)).alias("rows"),
+        F.collect_set(F.coalesce(F.col(part_col).cast("string"), F.lit(NULL_PARTITION))).alias("months"))
+    observed.hint("rebalance", part_col).write.mode("errorifexists").partitionBy(part_col).parquet(folder)
+    metrics = obs.get
+    written = {m: version for m in metrics["months"]}
     if months is None:
         parts = written
     else:
         previous = latest_commit(spark, path)
-        parts = dict(previous["parts"] or {}) if previous else {}
+        parts = dict(previous.parts or {}) if previous else {}
         for m in months:
             parts.pop(m, None)
         parts.update(written)
-    _append_commit(spark, path, version, df.schema, part_col, parts, note)
-    return version
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a stored table (data columns only)."""
-    return read_months(spark, path)
+    rows = None if months is not None else int(metrics["rows"])
+    return _append_commit(spark, Commit(path, version, part_col, parts, df.schema, note, rows))
 
 
-def stored_months(spark: SparkSession, path: str) -> dict[str, str]:
-    commit = latest_commit(spark, path)
-    if commit is None:
-        raise FileNotFoundError(f"no committed table at {path}")
-    return dict(commit["parts"] or {})
-
-
-def read_months(spark: SparkSession, path: str, first: dt.date | None = None,
+def read_commit(spark: SparkSession, commit: Commit, first: dt.date | None = None,
                 last: dt.date | None = None, only: Iterable[str] | None = None) -> DataFrame:
-    """Read the current version; for a month-partitioned table, only the month
-    folders overlapping [first, last] (and, if given, named in `only`) are
-    listed and scanned."""
-    commit = latest_commit(spark, path)
-    if commit is None:
-        raise FileNotFoundError(f"no committed table at {path}")
-    schema = T.StructType.fromJson(json.loads(commit["schema_json"]))
-    if commit["partition_col"] is None:
-        return spark.read.schema(schema).parquet(_data_path(path, commit["version"]))
+    """Read one committed version; for a month-partitioned table, only the
+    month folders overlapping [first, last] (and, if given, named in `only`)
+    are listed and scanned. Returns the data columns, without the month."""
+    if commit.partition_col is None:
+        return spark.read.schema(commit.schema).parquet(_data_path(commit.path, commit.version))
     lo = first.replace(day=1) if first else None
     wanted = set(only) if only is not None else None
     folders = []
-    for month, version in sorted((commit["parts"] or {}).items()):
+    for month, version in sorted((commit.parts or {}).items()):
         if wanted is not None and month not in wanted:
             continue
-        m = dt.date.fromisoformat(month) if month != "None" else None
+        m = None if month == NULL_PARTITION else dt.date.fromisoformat(month)
         if (lo or last) and m is None:
             continue
-        if lo and m < lo:
+        if (lo and m < lo) or (last and m > last):
             continue
-        if last and m > last:
-            continue
-        value = month if month != "None" else "__HIVE_DEFAULT_PARTITION__"
-        folders.append(f"{_data_path(path, version)}/{commit['partition_col']}={value}")
+        folders.append(f"{_data_path(commit.path, version)}/{commit.partition_col}={month}")
     if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+        return spark.createDataFrame([], commit.schema)
+    return spark.read.schema(commit.schema).parquet(*folders)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a stored table (data columns only)."""
+    return read_months(spark, path)
+
+
+def read_months(spark: SparkSession, path: str, first: dt.date | None = None,
+                last: dt.date | None = None, only: Iterable[str] | None = None) -> DataFrame:
+    """The current version of a table, restricted to months as in `read_commit`."""
+    commit = latest_commit(spark, path)
+    if commit is None:
+        raise FileNotFoundError(f"no committed table at {path}")
+    return read_commit(spark, commit, first, last, only)

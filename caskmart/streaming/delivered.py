@@ -76,9 +76,9 @@ def start_fact_ingest(stream: DataFrame, params: BuildParams, out_path: str, che
 
 def _last_batch(spark: SparkSession, path: str) -> int:
     commit = tables.latest_commit(spark, path)
-    if commit is None or not commit["note"]:
+    if commit is None or not commit.note:
         return -1
-    return int(json.loads(commit["note"]).get(BATCH, -1))
+    return int(json.loads(commit.note).get(BATCH, -1))
 
 
 def _publish_once(df: DataFrame, path: str, batch_id: int, extra: dict | None = None) -> bool:
@@ -165,7 +165,7 @@ def start_late_line_cutoff(stream: DataFrame, params: BuildParams, out_path: str
         if _last_batch(spark, out_path) >= batch_id:
             return
         commit = tables.latest_commit(spark, out_path)
-        prior = json.loads(commit["note"]).get("max_delivery_date") if commit and commit["note"] else None
+        prior = json.loads(commit.note).get("max_delivery_date") if commit and commit.note else None
         prior_lit = F.lit(prior).cast("date") if prior else F.lit(None).cast("date")
         deliveries = batch.groupBy("delivery_id").agg(F.max("delivered_at").alias("t"))
         earlier = Window.orderBy("t", "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -179,7 +179,7 @@ def start_late_line_cutoff(stream: DataFrame, params: BuildParams, out_path: str
         on_time = (tagged.where(~late).groupBy(F.col("date").alias("order_date"))
                    .agg(F.count(F.lit(1)).alias("lines"), F.sum("sale_dollars").alias("revenue")))
         if commit is not None:
-            stored = tables.read_table(spark, out_path)
+            stored = tables.read_commit(spark, commit)
             on_time = (stored.unionByName(on_time).groupBy("order_date")
                        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")))
         result = on_time.select("order_date", F.col("lines").cast("long").alias("lines"), "revenue")
