@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caskmart.operators import quality, sketches
 from caskmart.params import BuildParams, params_from_runs
-from caskmart.plans import activity, build, dashboard, history, maintenance, marts, runs
+from caskmart.plans import activity, build, dashboard, history, maintenance, marts, modeling, runs
 from caskmart.plans import deliveries as dlv
 from caskmart.plans.reads import read_fact_range
 from caskmart.sources.schemas import FACT_CONTRACT
@@ -444,3 +444,19 @@ def changed_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     p = load_params(spark, data_dir)
     return dlv.changed_fact_months(readers.invoice_lines(spark, data_dir),
                                    readers.line_deliveries(spark, data_dir), p)
+
+
+# ---------------------------------------------------------------- models
+
+
+def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.store_segments(fact_line_rows(spark, data_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.monthly_revenue_forecast(fact_line_rows(spark, data_dir))
+
+
+def store_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return modeling.store_churn_prediction(fact_line_rows(spark, data_dir, p), p.as_of, p.active_days)
