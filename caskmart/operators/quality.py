@@ -163,14 +163,17 @@ def volume_consistency_check(raw: DataFrame, tolerance: float = 0.01) -> DataFra
 
 def duplicate_line_report(raw: DataFrame) -> DataFrame:
     """Repeated ids classified as exact copies or conflicting versions.
-    Whole rows are grouped first (NULLs group together), so the second
-    aggregate sees one row per distinct version."""
-    ids = raw.where(F.col("invoice_and_item_number").isNotNull())
-    versions = ids.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+
+    Repeated ids are found first with a count per id (combined map-side);
+    only rows carrying them are then grouped by the whole row (NULLs group
+    together), so the wide grouping shuffles the few repeated rows rather
+    than the whole source."""
+    dups = duplicate_keys(raw, "invoice_and_item_number").select(F.col("invoice_and_item_number").alias("_id"))
+    rows = raw.join(dups, raw["invoice_and_item_number"] == dups["_id"], "left_semi")
+    versions = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
     per = versions.groupBy("invoice_and_item_number").agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).cast("long").alias("versions"))
-    return per.where(F.col("occurrences") > 1).withColumn(
-        "kind", F.when(F.col("versions") == 1, "exact").otherwise("conflicting"))
+    return per.withColumn("kind", F.when(F.col("versions") == 1, "exact").otherwise("conflicting"))
 
 
 def source_profile(raw: DataFrame) -> DataFrame:

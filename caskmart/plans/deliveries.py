@@ -90,28 +90,35 @@ def fact_delta(base: DataFrame, deliveries: DataFrame, params: BuildParams) -> t
 
 def changed_fact_months(base: DataFrame, deliveries: DataFrame, params: BuildParams) -> DataFrame:
     """Months whose bag of fact rows differs after merging the deliveries, with
-    rows and revenue before and after. Only the touched rows are compared
-    (multiset difference, NULLs equal); the per-month totals are one
-    aggregate over each full fact."""
+    rows and revenue before and after.
+
+    Only rows of delivered ids can change, so the months are found from the
+    removed and added rows alone (multiset difference, NULLs equal). The
+    "after" figures are the "before" figures of those months plus the delta,
+    so the merged fact is never built in full."""
     removed, added = fact_delta(base, deliveries, params)
     diff = removed.exceptAll(added).unionByName(added.exceptAll(removed))
     months = diff.select(month_start("order_date").alias("month")).distinct()
     rev = "wholesale_revenue_dollars"
 
-    def totals(fact: DataFrame, suffix: str) -> DataFrame:
-        return (fact.join(months, month_start("order_date") == months["month"], "left_semi")
+    def per_month(fact: DataFrame, sign: int, suffix: str) -> DataFrame:
+        return (fact.join(F.broadcast(months), month_start("order_date") == months["month"], "left_semi")
                 .groupBy(month_start("order_date").alias("month"))
-                .agg(F.count(F.lit(1)).cast("long").alias(f"rows_{suffix}"), F.sum(rev).alias(f"revenue_{suffix}")))
-
-    before = totals(fact_of(base, params), "before")
-    after = totals(fact_of(merged_invoice_lines(base, deliveries), params), "after")
-    out = months.join(before, "month", "left").join(after, "month", "left")
+                .agg((F.count(F.lit(1)) * sign).alias(f"n_{suffix}"), (F.sum(rev) * sign).alias(f"r_{suffix}")))
+
+    before = per_month(fact_of(base, params), 1, "before")
+    delta = per_month(removed, -1, "d").unionByName(per_month(added, 1, "d")).groupBy("month").agg(
+        F.sum("n_d").alias("n_d"), F.sum("r_d").alias("r_d"))
+    out = months.join(before, "month", "left").join(delta, "month", "left")
+    n_before = F.coalesce("n_before", F.lit(0))
+    r_before = F.coalesce("r_before", F.lit(0.0))
     return out.select(
         "month",
-        F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"),
-        F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
-        F.coalesce("revenue_before", F.lit(0.0)).alias("revenue_before"),
-        F.coalesce("revenue_after", F.lit(0.0)).alias("revenue_after"))
+        n_before.cast("long").alias("rows_before"),
+        (n_before + F.coalesce("n_d", F.lit(0))).cast("long").alias("rows_after"),
+        r_before.alias("revenue_before"),
+        F.when(n_before + F.coalesce("n_d", F.lit(0)) == 0, F.lit(0.0))
+        .otherwise(r_before + F.coalesce("r_d", F.lit(0.0))).alias("revenue_after"))
 
 
 def touched_stores(base: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -157,9 +164,13 @@ def delivery_profile(base: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def restatement_audit(base: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per id present in both tables, whose base rows are all identical: the
-    original quantities and revenue against the final delivered version."""
+    original quantities and revenue against the final delivered version.
+    The base is cut down to delivered ids (a semi-join) before its rows are
+    grouped whole, so only restated lines are shuffled."""
     dedup = delivery_dedup(deliveries)
-    base_versions = (base.where(F.col(ID).isNotNull()).groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    ids = touched_ids(dedup)
+    restated = base.join(ids, base[ID] == ids["_id"], "left_semi")
+    base_versions = (restated.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
                      .withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(ID)))
                      .where(F.col("_versions") == 1)
                      .select(ID, F.col("bottles_sold").alias("original_bottles"),

@@ -93,7 +93,11 @@ def refresh_store_dim(spark: SparkSession, store_path: str, base: DataFrame, del
     if not ids:
         return []
     touched = touched_stores(base, todo).select(F.col("store_number").alias("_store"))
-    merged = merged_invoice_lines(base, todo)
+    # Every line of a touched store, and nothing else, is needed: the merge of
+    # that slice equals the slice of the full merge, because every delivered
+    # row's store is touched.
+    base_touched = base.join(touched, base["store_number"].eqNullSafe(touched["_store"]), "left_semi")
+    merged = merged_invoice_lines(base_touched, todo)
     staged = marts.stage_sales(merged, params.since)
     staged_touched = staged.join(touched, staged["store_id"].eqNullSafe(touched["_store"]), "left_semi")
     fresh = marts.store_dim(staged_touched, params)
