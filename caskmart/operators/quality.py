@@ -118,7 +118,12 @@ def line_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     adaptive execution broadcasts while the set of repeated ids is small."""
     dups = duplicate_keys(raw, "invoice_and_item_number").select(
         F.col("invoice_and_item_number").alias("_dup_id"), F.lit(True).alias("_dup"))
-    tagged = raw.join(dups, raw["invoice_and_item_number"] == dups["_dup_id"], "left")
+    # NULL ids cannot be repeated ids; they skip the join instead of sharing
+    # one shuffle partition.
+    keyed = raw.where(F.col("invoice_and_item_number").isNotNull())
+    tagged = keyed.join(dups, keyed["invoice_and_item_number"] == dups["_dup_id"], "left").unionByName(
+        raw.where(F.col("invoice_and_item_number").isNull())
+        .withColumns({"_dup_id": F.lit(None).cast("string"), "_dup": F.lit(None).cast("boolean")}))
     reasons = F.array_compact(F.array(
         F.when(F.col("_dup"), F.lit("duplicate_id")),
         F.when(F.col("invoice_and_item_number").isNull(), F.lit("null_id")),

@@ -49,7 +49,11 @@ def merge_parts(base: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, Data
     dedup = delivery_dedup(deliveries)
     latest = latest_delivered(dedup).select(*SOURCE_COLUMNS)
     delivered_ids = latest.select(F.col(ID).alias("_id"))
-    kept = base.join(delivered_ids, base[ID] == delivered_ids["_id"], "left_anti").select(*SOURCE_COLUMNS)
+    # NULL ids never match, so they skip the join instead of landing in one
+    # shuffle partition together.
+    keyed = base.where(F.col(ID).isNotNull())
+    kept = (keyed.join(delivered_ids, keyed[ID] == delivered_ids["_id"], "left_anti").select(*SOURCE_COLUMNS)
+            .unionByName(base.where(F.col(ID).isNull()).select(*SOURCE_COLUMNS)))
     null_id = dedup.where(F.col(ID).isNull()).select(*SOURCE_COLUMNS).distinct()
     base_null = base.where(F.col(ID).isNull()).select(*SOURCE_COLUMNS)
     new_null = null_id.join(base_null, _null_safe_all(null_id, base_null, SOURCE_COLUMNS), "left_anti")
