@@ -369,8 +369,11 @@ def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined ones."""
     accepted, held = quality.line_quarantine(readers.invoice_lines(spark, data_dir))
     root = new_run_dir(spark, "line_quarantine")
-    tables.write_table(accepted, f"{root}/accepted")
-    return tables.read_commit(spark, tables.write_table(held, f"{root}/quarantined"))
+    commits = build.run_concurrently({
+        "accepted": lambda: tables.write_table(accepted, f"{root}/accepted"),
+        "quarantined": lambda: tables.write_table(held, f"{root}/quarantined"),
+    })
+    return tables.read_commit(spark, commits["quarantined"])
 
 
 def revenue_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:

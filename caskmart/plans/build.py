@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -37,15 +39,33 @@ def publish_store_dim(stores: DataFrame, path: str) -> tables.Commit:
     return tables.write_clustered(stores, path, ["store_tier", "store_county"])
 
 
+def run_concurrently(steps: dict[str, Callable[[], tables.Commit]], workers: int = 4) -> dict[str, tables.Commit]:
+    """Run independent publishing steps as concurrent Spark jobs.
+
+    Each step is its own job; submitting them from a few threads lets the
+    scheduler run their stages side by side instead of leaving executors
+    idle while one small stage finishes. Every step publishes whole or not
+    at all, so a failure in one leaves the others' tables valid; the first
+    error is raised after all steps end.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+    errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {name: f.result() for name, f in futures.items()}
+
+
 def publish_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: BuildParams) -> dict[str, tables.Commit]:
     """Build and publish the mart from raw lines; return each table's commit
     (the staging view's row count is under `stage_sales`).
 
-    Staging is published as a temporary view. The fact and the dimensions each
-    read staging through their own pruned scan of the source (a scan of the
-    few columns each needs is cheaper than materialising all 25 staged
-    columns). The wide table reads the stored fact and dimensions back, so no
-    step recomputes another's plan. Row counts are observed while each table
+    Staging is published as a temporary view. The fact, the dimensions and
+    the health report each read staging through their own pruned scan of the
+    source (a scan of the few columns each needs is cheaper than
+    materialising all 25 staged columns) and are written concurrently. The
+    wide table then reads the stored fact and dimensions back, so no step
+    recomputes another's plan. Row counts are observed while each table
     is written. Every table is published whole (see `caskmart.sources.tables`),
     so a build that stops part way and is run again ends with the same tables.
     """
@@ -55,17 +75,20 @@ def publish_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: Bui
     staged_rows = Observation("staged_rows")
     counted = staged.observe(staged_rows, F.count(F.lit(1)).alias("rows"))
 
-    commits = {
-        "sales_fact": publish_fact(marts.sales_fact(counted, params.markup), paths["sales_fact"]),
-        "date_dim": tables.write_table(marts.calendar(spark, params), paths["date_dim"]),
-        "store_dim": publish_store_dim(marts.store_dim(staged, params), paths["store_dim"]),
-        "product_dim": tables.write_table(marts.product_dim(staged), paths["product_dim"]),
-        "vendor_dim": tables.write_table(marts.vendor_dim(staged), paths["vendor_dim"]),
+    independent = {
+        "sales_fact": lambda: publish_fact(marts.sales_fact(counted, params.markup), paths["sales_fact"]),
+        "date_dim": lambda: tables.write_table(marts.calendar(spark, params), paths["date_dim"]),
+        "store_dim": lambda: publish_store_dim(marts.store_dim(staged, params), paths["store_dim"]),
+        "product_dim": lambda: tables.write_table(marts.product_dim(staged), paths["product_dim"]),
+        "vendor_dim": lambda: tables.write_table(marts.vendor_dim(staged), paths["vendor_dim"]),
+        "health_report": lambda: tables.write_table(marts.health_report(staged, params.as_of),
+                                                    paths["health_report"]),
     }
-    stored = {name: tables.read_commit(spark, c) for name, c in commits.items()}
+    commits = run_concurrently(independent)
+    stored = {name: tables.read_commit(spark, commits[name])
+              for name in ["sales_fact", "store_dim", "product_dim", "date_dim"]}
     wide = marts.sales_wide(stored["sales_fact"], stored["store_dim"], stored["product_dim"], stored["date_dim"])
     commits["sales_wide"] = tables.write_table(wide, paths["sales_wide"])
-    commits["health_report"] = tables.write_table(marts.health_report(staged, params.as_of), paths["health_report"])
 
     commits[marts.STAGING_VIEW] = tables.Commit(marts.STAGING_VIEW, "", None, None, staged.schema, None,
                                                 int(staged_rows.get["rows"]))
