@@ -69,8 +69,7 @@ def category_code_names(raw: DataFrame) -> DataFrame:
     """Per category code: its most used name (trimmed, upper-cased; ties to the
     smallest), distinct raw and normalised names, and lines."""
     key = upper_trim("category_name")
-    rows = raw.where(F.col("category").isNotNull() & F.col("category_name").isNotNull()
-                     & (F.trim("category_name") != ""))
+    rows = raw.where(F.col("category").isNotNull() & F.col("category_name").rlike(r"\S"))
     per_raw = rows.groupBy("category", "category_name").agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("name_key", key)
     per_key = per_raw.groupBy("category", "name_key").agg(

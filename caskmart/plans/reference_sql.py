@@ -386,7 +386,7 @@ GROUP BY 1, 2"""
 
 CATEGORY_CODE_NAMES = """
 WITH r AS (SELECT category, category_name, upper(trim(category_name)) AS name_key FROM invoice_lines
-           WHERE category IS NOT NULL AND category_name IS NOT NULL AND trim(category_name) <> ''),
+           WHERE category IS NOT NULL AND regexp_matches(category_name, '\\S')),
 k AS (SELECT category, name_key, count(*) AS n FROM r GROUP BY 1, 2)
 SELECT category, (SELECT name_key FROM k WHERE k.category = a.category ORDER BY n DESC, name_key LIMIT 1) AS name,
        raw_variants, key_variants, lines

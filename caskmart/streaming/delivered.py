@@ -45,7 +45,12 @@ def read_delivery_stream(spark: SparkSession, path: str, max_files: int | None =
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:
         stream = reader.parquet(path)
-    timed = stream.withColumn(EVENT_TIME, F.col("delivered_at").cast("timestamp"))
+    # The delivery time has no zone; read its fields as UTC so event time, and
+    # the day windows built on it, do not depend on the session's time zone.
+    d = F.col("delivered_at")
+    event_time = F.make_timestamp_ltz(F.year(d), F.month(d), F.dayofmonth(d), F.hour(d), F.minute(d),
+                                      F.second(d), F.lit("UTC"))
+    timed = stream.withColumn(EVENT_TIME, event_time)
     return timed.withWatermark(EVENT_TIME, dedup_delay).dropDuplicates()
 
 
@@ -96,14 +101,15 @@ def start_daily_revenue(stream: DataFrame, params: BuildParams, out_path: str, c
     distinct deliveries. Window state is kept in the checkpoint; each
     micro-batch's updated windows replace their rows in the stored table,
     which holds one row per window."""
-    windows = counted(stream, params.since).groupBy(F.window(EVENT_TIME, "1 day")).agg(
+    day = F.to_date("delivered_at").alias("_day")
+    windows = counted(stream, params.since).groupBy(F.window(EVENT_TIME, "1 day"), day).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("sale_dollars").alias("revenue"),
         F.collect_set("delivery_id").alias("_deliveries"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         updated = batch.select(
-            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+            F.col("_day").cast("timestamp_ntz").alias("window_start"),
             F.col("lines").cast("long").alias("lines"), "revenue",
             F.size("_deliveries").cast("long").alias("deliveries"))
         if tables.latest_commit(spark, out_path) is None:

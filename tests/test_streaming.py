@@ -93,3 +93,15 @@ def test_late_lines_survive_restart(spark, feed_parts, params):
     late = tables.read_table(spark, f"{root}/late").count()
     counted = expected(sql.STREAMING_FACT_INGEST)[1]
     assert on_time + late == len(counted)
+
+
+def test_daily_windows_follow_delivery_days_in_any_session_zone(spark, feed_parts, params):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        root = run_in_two_parts(spark, feed_parts, lambda s, r: delivered.start_daily_revenue(
+            s, params, f"{r}/table", f"{r}/checkpoint"))
+        got = spark_rows(tables.read_table(spark, f"{root}/table"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same_rows(got, expected(sql.STREAMING_DAILY_DELIVERED_REVENUE))
