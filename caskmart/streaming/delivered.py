@@ -108,6 +108,8 @@ def start_daily_revenue(stream: DataFrame, params: BuildParams, out_path: str, c
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():  # a batch that only advanced the watermark changes no window
+            return
         updated = batch.select(
             F.col("_day").cast("timestamp_ntz").alias("window_start"),
             F.col("lines").cast("long").alias("lines"), "revenue",
@@ -168,7 +170,7 @@ def start_late_line_cutoff(stream: DataFrame, params: BuildParams, out_path: str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _last_batch(spark, out_path) >= batch_id:
+        if batch.isEmpty() or _last_batch(spark, out_path) >= batch_id:
             return
         commit = tables.latest_commit(spark, out_path)
         prior = json.loads(commit.note).get("max_delivery_date") if commit and commit.note else None
