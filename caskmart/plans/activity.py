@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from caskmart.functions.calendar import day_spine
 from caskmart.functions.columns import invoice_of, month_start, upper_trim
-from caskmart.plans.dashboard import BOTTLES, PROFIT, REV
+from caskmart.plans.dashboard import BOTTLES, REV
 
 
 

@@ -32,10 +32,6 @@ def fact_lines(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("order_date").isNotNull() & (F.col(REV) > 0))
 
 
-def _dsum(c: str):
-    return F.sum(c)
-
-
 def kpi_overview(lines: DataFrame, markup: float = 1.20) -> DataFrame:
     """One row: revenue, profit, estimated retail, bottles and liters over all
     fact lines, and the line count. Money and liters are summed as decimals so
@@ -66,8 +62,8 @@ def sales_trend(wide: DataFrame, period: str = "year_month") -> DataFrame:
     month, quarter or year). Lines past the calendar's end share a NULL period."""
     key = PERIODS[period]
     return wide.groupBy(key).agg(
-        _dsum(REV).alias("revenue"),
-        _dsum(PROFIT).alias("profit"),
+        F.sum(REV).alias("revenue"),
+        F.sum(PROFIT).alias("profit"),
         F.count(F.lit(1)).cast("long").alias("lines"),
     )
 
@@ -76,8 +72,8 @@ def profit_breakdown(wide: DataFrame, by: str = "product_category") -> DataFrame
     """Revenue, profit, margin (profit / revenue) and lines per group of the
     wide table; NULL is one group, the empty string another."""
     agg = wide.groupBy(by).agg(
-        _dsum(REV).alias("revenue"),
-        _dsum(PROFIT).alias("profit"),
+        F.sum(REV).alias("revenue"),
+        F.sum(PROFIT).alias("profit"),
         F.count(F.lit(1)).cast("long").alias("lines"),
     )
     return agg.select(by, "revenue", "profit",
@@ -87,8 +83,8 @@ def profit_breakdown(wide: DataFrame, by: str = "product_category") -> DataFrame
 def sales_by_geography(lines: DataFrame) -> DataFrame:
     """Revenue, liters, distinct stores and lines per (county, city) as written."""
     return lines.groupBy(F.col("store_county").alias("county"), F.col("store_city").alias("city")).agg(
-        _dsum(REV).alias("revenue"),
-        _dsum(LITERS).alias("liters"),
+        F.sum(REV).alias("revenue"),
+        F.sum(LITERS).alias("liters"),
         F.count_distinct("store_id").cast("long").alias("stores"),
         F.count(F.lit(1)).cast("long").alias("lines"),
     )
@@ -100,7 +96,7 @@ def monthly_revenue_by_county(lines: DataFrame) -> DataFrame:
     return lines.groupBy(
         upper_trim("store_county").alias("county_key"), month_start("order_date").alias("month")
     ).agg(
-        _dsum(REV).alias("revenue"),
+        F.sum(REV).alias("revenue"),
         F.sum(BOTTLES).cast("long").alias("bottles"),
         F.count(F.lit(1)).cast("long").alias("lines"),
     )
@@ -113,7 +109,7 @@ def top_stores_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
     merge of k rows per partition, so no task ever holds all stores.
     """
     per_store = lines.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(
-        _dsum(REV).alias("revenue"), F.count(F.lit(1)).cast("long").alias("lines"))
+        F.sum(REV).alias("revenue"), F.count(F.lit(1)).cast("long").alias("lines"))
     top = per_store.orderBy(F.col("revenue").desc(), F.col("store_id").asc()).limit(k)
     w = Window.orderBy(F.col("revenue").desc(), F.col("store_id").asc())
     return top.select(F.row_number().over(w).cast("long").alias("rank"),
@@ -128,7 +124,7 @@ def top_products_per_category(lines: DataFrame, k: int = 5) -> DataFrame:
     per = (lines.where(F.col("product_id").isNotNull() & F.col("product_category").isNotNull()
                        & (cat != ""))
            .groupBy(cat.alias("category"), F.col("product_id").alias("item_number"))
-           .agg(_dsum(REV).alias("revenue"), F.sum(BOTTLES).cast("long").alias("bottles")))
+           .agg(F.sum(REV).alias("revenue"), F.sum(BOTTLES).cast("long").alias("bottles")))
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc(), F.col("item_number").asc())
     ranked = per.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= k)
     return ranked.select("category", "rank", "item_number", "revenue", "bottles")
@@ -137,7 +133,7 @@ def top_products_per_category(lines: DataFrame, k: int = 5) -> DataFrame:
 def vendor_market_share(lines: DataFrame) -> DataFrame:
     """Each vendor's revenue per month and its share of the month's revenue."""
     per = lines.groupBy(month_start("order_date").alias("month"), F.col("vendor_id").alias("vendor_number")) \
-        .agg(_dsum(REV).alias("revenue"))
+        .agg(F.sum(REV).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("month"))
     return per.select("month", "vendor_number", "revenue", F.try_divide(F.col("revenue"), total).alias("share"))
 
@@ -147,7 +143,7 @@ def category_mix_by_quarter(lines: DataFrame) -> DataFrame:
     per = (lines.where(F.col(LITERS).isNotNull())
            .groupBy(year_quarter("order_date").alias("year_quarter"),
                     F.col("product_category_code").alias("category"))
-           .agg(_dsum(LITERS).alias("liters")))
+           .agg(F.sum(LITERS).alias("liters")))
     total = F.sum("liters").over(Window.partitionBy("year_quarter"))
     return per.select("year_quarter", "category", "liters", F.try_divide(F.col("liters"), total).alias("share"))
 
@@ -155,7 +151,7 @@ def category_mix_by_quarter(lines: DataFrame) -> DataFrame:
 def weekend_vs_weekday(lines: DataFrame) -> DataFrame:
     """Lines, revenue and revenue per line on weekend versus weekday orders."""
     agg = lines.groupBy(is_weekend("order_date").alias("is_weekend")).agg(
-        F.count(F.lit(1)).cast("long").alias("lines"), _dsum(REV).alias("revenue"))
+        F.count(F.lit(1)).cast("long").alias("lines"), F.sum(REV).alias("revenue"))
     return agg.select("is_weekend", "lines", "revenue",
                       F.try_divide(F.col("revenue"), F.col("lines").cast("double")).alias("revenue_per_line"))
 
@@ -165,7 +161,7 @@ def county_revenue_rank(lines: DataFrame) -> DataFrame:
     share of the month's revenue over named counties."""
     per = (lines.where(F.col("store_county").isNotNull())
            .groupBy(month_start("order_date").alias("month"), upper_trim("store_county").alias("county_key"))
-           .agg(_dsum(REV).alias("revenue")))
+           .agg(F.sum(REV).alias("revenue")))
     by_month = Window.partitionBy("month")
     return per.select(
         "month", "county_key", "revenue",
@@ -177,7 +173,7 @@ def county_revenue_rank(lines: DataFrame) -> DataFrame:
 def year_to_date_revenue(lines: DataFrame) -> DataFrame:
     """Monthly revenue and profit with running totals within each year."""
     per = lines.groupBy(month_start("order_date").alias("month")).agg(
-        _dsum(REV).alias("revenue"), _dsum(PROFIT).alias("profit"))
+        F.sum(REV).alias("revenue"), F.sum(PROFIT).alias("profit"))
     ytd = (Window.partitionBy(F.year("month")).orderBy("month")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return per.select("month", "revenue", F.sum("revenue").over(ytd).alias("ytd_revenue"),
@@ -190,7 +186,7 @@ def bottle_size_mix(lines: DataFrame) -> DataFrame:
     per = lines.groupBy("bottle_volume_ml").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.sum(BOTTLES).cast("long").alias("bottles"),
-        _dsum(LITERS).alias("liters"))
+        F.sum(LITERS).alias("liters"))
     total = F.sum("liters").over(Window.partitionBy(F.lit(1)))
     return per.select("bottle_volume_ml", "lines", "bottles", "liters",
                       F.try_divide(F.col("liters"), total).alias("liter_share"))
@@ -199,7 +195,7 @@ def bottle_size_mix(lines: DataFrame) -> DataFrame:
 def vendor_margin(lines: DataFrame) -> DataFrame:
     """Revenue, profit, margin, distinct products and lines per vendor."""
     agg = lines.groupBy(F.col("vendor_id").alias("vendor_number")).agg(
-        _dsum(REV).alias("revenue"), _dsum(PROFIT).alias("profit"),
+        F.sum(REV).alias("revenue"), F.sum(PROFIT).alias("profit"),
         F.count_distinct("product_id").cast("long").alias("products"),
         F.count(F.lit(1)).cast("long").alias("lines"))
     return agg.select("vendor_number", "revenue", "profit",
@@ -211,9 +207,9 @@ def store_daily_summary(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.col("store_id").alias("store_number"), "order_date").agg(
         F.count(F.lit(1)).cast("long").alias("lines"),
         F.sum(BOTTLES).cast("long").alias("bottles"),
-        _dsum(LITERS).alias("liters"),
-        _dsum(REV).alias("revenue"),
-        _dsum(PROFIT).alias("profit"))
+        F.sum(LITERS).alias("liters"),
+        F.sum(REV).alias("revenue"),
+        F.sum(PROFIT).alias("profit"))
 
 
 def store_tier_summary(stores: DataFrame) -> DataFrame:
