@@ -31,26 +31,22 @@ APPLIED = "applied_deliveries"
 
 
 def applied_deliveries(spark: SparkSession, path: str) -> set[int]:
-    """Delivery ids recorded by every commit of a table (one small record per
-    commit; the log grows with the number of runs, not with the data)."""
-    try:
-        log = spark.read.schema(tables.COMMIT_SCHEMA).parquet(f"{path.rstrip('/')}/_commits")
-        notes = [r[0] for r in log.select("note").where(F.col("note").isNotNull()).collect()]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    done: set[int] = set()
-    for note in notes:
-        done.update(json.loads(note).get(APPLIED, []))
-    return done
-
-
-def pending(spark: SparkSession, path: str, deliveries: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Deliveries not yet applied to the table at `path`, and their ids."""
+    """Delivery ids applied to the table's current version.
+
+    Each incremental commit records the full set applied so far, and a full
+    replacement records none, so only the newest commit is read."""
+    commit = tables.latest_commit(spark, path)
+    if commit is None or not commit.note:
+        return set()
+    return set(json.loads(commit.note).get(APPLIED, []))
+
+
+def pending(spark: SparkSession, path: str, deliveries: DataFrame) -> tuple[DataFrame, list[int], list[int]]:
+    """Deliveries not yet applied to the table at `path`, their ids, and the
+    ids applied after this batch (one entry per delivery batch)."""
     done = applied_deliveries(spark, path)
     ids = [r[0] for r in deliveries.select("delivery_id").distinct().collect() if r[0] not in done]
-    return deliveries.where(F.col("delivery_id").isin(ids)), sorted(ids)
+    return deliveries.where(F.col("delivery_id").isin(ids)), sorted(ids), sorted(done | set(ids))
 
 
 def apply_deliveries_to_fact(spark: SparkSession, fact_path: str, deliveries: DataFrame,
@@ -62,7 +58,7 @@ def apply_deliveries_to_fact(spark: SparkSession, fact_path: str, deliveries: Da
     gain rows are rewritten; the commit records the applied deliveries.
     Returns the delivery ids applied by this call.
     """
-    todo, ids = pending(spark, fact_path, deliveries)
+    todo, ids, applied = pending(spark, fact_path, deliveries)
     if not ids:
         return []
     dedup = delivery_dedup(todo)
@@ -79,7 +75,7 @@ def apply_deliveries_to_fact(spark: SparkSession, fact_path: str, deliveries: Da
             .join(touched, F.col("sales_id") == F.col("_id"), "left_anti"))
     new_months = keep.unionByName(added.select(*keep.columns))
     tables.write_by_month(new_months, fact_path, "order_date", contract=FACT_CONTRACT,
-                          months=months, note=json.dumps({APPLIED: ids}))
+                          months=months, note=json.dumps({APPLIED: applied}))
     return ids
 
 
@@ -89,7 +85,7 @@ def refresh_store_dim(spark: SparkSession, store_path: str, base: DataFrame, del
     deliveries touch, from the merged lines; other stores keep their stored
     rows. `base` is the source as of the stored dimension. Returns the
     delivery ids applied."""
-    todo, ids = pending(spark, store_path, deliveries)
+    todo, ids, applied = pending(spark, store_path, deliveries)
     if not ids:
         return []
     touched = touched_stores(base, todo).select(F.col("store_number").alias("_store"))
@@ -106,5 +102,5 @@ def refresh_store_dim(spark: SparkSession, store_path: str, base: DataFrame, del
     refreshed = untouched.unionByName(fresh)
     clustered = refreshed.repartitionByRange("store_tier", "store_county").sortWithinPartitions(
         "store_tier", "store_county")
-    tables.write_table(clustered, store_path, note=json.dumps({APPLIED: ids}))
+    tables.write_table(clustered, store_path, note=json.dumps({APPLIED: applied}))
     return ids

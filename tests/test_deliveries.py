@@ -83,3 +83,15 @@ def test_store_dim_refresh_equals_rebuild(spark, inputs):
     cols = ["store_id", "total_orders", "total_wholesale_revenue", "last_order_date", "store_tier", "store_status"]
     assert bag(tables.read_table(spark, path).select(cols)) == bag(rebuilt.select(cols))
     assert maintenance.refresh_store_dim(spark, path, base, dlv, p) == []
+
+
+def test_full_republish_resets_applied_deliveries(spark, inputs):
+    _, p, base, dlv = inputs
+    path = tempfile.mkdtemp(prefix="caskmart-upsert-")
+    build.publish_fact(deliveries.fact_of(base, p), path)
+    first = maintenance.apply_deliveries_to_fact(spark, path, dlv, p)
+    build.publish_fact(deliveries.fact_of(base, p), path)
+    assert maintenance.applied_deliveries(spark, path) == set()
+    assert maintenance.apply_deliveries_to_fact(spark, path, dlv, p) == first
+    rebuilt = deliveries.fact_of(deliveries.merged_invoice_lines(base, dlv), p)
+    assert bag(tables.read_table(spark, path)) == bag(rebuilt)
