@@ -211,6 +211,23 @@ def write_by_month(df: DataFrame, path: str, date_col: str, *,
     return _append_commit(spark, Commit(path, version, part_col, parts, df.schema, note, rows))
 
 
+def append_partition(df: DataFrame, path: str, part_col: str, value: str, *,
+                     note: str | None = None) -> Commit:
+    """Add `df` to a table as the partition `part_col=value` (replacing that
+    partition if it exists), keeping every other partition as stored.
+    Appending costs the new rows only, however large the table has grown."""
+    spark = df.sparkSession
+    version = new_version()
+    obs = Observation(f"rows_{version}")
+    (df.observe(obs, F.count(F.lit(1)).alias("rows")).withColumn(part_col, F.lit(value))
+     .write.mode("errorifexists").partitionBy(part_col).parquet(_data_path(path, version)))
+    previous = latest_commit(spark, path)
+    parts = dict(previous.parts or {}) if previous else {}
+    if int(obs.get["rows"]) > 0:
+        parts[value] = version
+    return _append_commit(spark, Commit(path, version, part_col, parts, df.schema, note, None))
+
+
 def read_commit(spark: SparkSession, commit: Commit, first: dt.date | None = None,
                 last: dt.date | None = None, only: Iterable[str] | None = None) -> DataFrame:
     """Read one committed version; for a month-partitioned table, only the
@@ -224,11 +241,12 @@ def read_commit(spark: SparkSession, commit: Commit, first: dt.date | None = Non
     for month, version in sorted((commit.parts or {}).items()):
         if wanted is not None and month not in wanted:
             continue
-        m = None if month == NULL_PARTITION else dt.date.fromisoformat(month)
-        if (lo or last) and m is None:
-            continue
-        if (lo and m < lo) or (last and m > last):
-            continue
+        if lo or last:
+            if month == NULL_PARTITION:
+                continue
+            m = dt.date.fromisoformat(month)
+            if (lo and m < lo) or (last and m > last):
+                continue
         folders.append(f"{_data_path(commit.path, version)}/{commit.partition_col}={month}")
     if not folders:
         return spark.createDataFrame([], commit.schema)

@@ -195,9 +195,8 @@ def start_late_line_cutoff(stream: DataFrame, params: BuildParams, out_path: str
         if prior and newest and str(newest) < prior:
             newest = prior
         if _last_batch(spark, late_path) < batch_id:
-            previous = tables.read_table(spark, late_path) if tables.latest_commit(spark, late_path) else None
-            everything = late_rows if previous is None else previous.unionByName(late_rows)
-            tables.write_table(everything, late_path, note=json.dumps({BATCH: batch_id}))
+            tables.append_partition(late_rows, late_path, "batch", str(batch_id),
+                                    note=json.dumps({BATCH: batch_id}))
         tables.write_table(result, out_path, note=json.dumps(
             {BATCH: batch_id, "max_delivery_date": str(newest) if newest else prior}))
 
