@@ -52,9 +52,7 @@ def fact_rows(spark: SparkSession, data_dir: str, params: BuildParams | None = N
 
 def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines, published as the `stage_sales` view."""
-    staged = staged_lines(spark, data_dir)
-    staged.createOrReplaceTempView(marts.STAGING_VIEW)
-    return spark.table(marts.STAGING_VIEW)
+    return tables.publish_view(staged_lines(spark, data_dir), marts.STAGING_VIEW)
 
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,6 +288,10 @@ def store_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.store_name_variants(readers.invoice_lines(spark, data_dir))
 
 
+def store_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.store_attribute_history(readers.invoice_lines(spark, data_dir))
+
+
 def store_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.store_coordinates(readers.invoice_lines(spark, data_dir))
 

@@ -71,7 +71,7 @@ def publish_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: Bui
     """
     paths = MartPaths(out_root)
     staged = marts.stage_sales(raw, params.since)
-    staged.createOrReplaceTempView(marts.STAGING_VIEW)
+    tables.publish_view(staged, marts.STAGING_VIEW)
     staged_rows = Observation("staged_rows")
     counted = staged.observe(staged_rows, F.count(F.lit(1)).alias("rows"))
 

@@ -103,3 +103,38 @@ def store_coordinates(raw: DataFrame) -> DataFrame:
         F.count_distinct("store_number").cast("long").alias("stores"))
     return per.select("store_location", point_lon("store_location").alias("longitude"),
                       point_lat("store_location").alias("latitude"), "stores")
+
+
+STORE_ATTRS = ["store_name", "address", "city", "county", "store_location"]
+
+
+def store_attribute_history(raw: DataFrame) -> DataFrame:
+    """A type-2 history of each store's attributes (name, address, city,
+    county, location, text compared exactly, NULL equal to NULL).
+
+    A version is a run of consecutive order days on which the store's lines
+    carry the same attributes; when a day has lines with several attribute
+    sets, they are taken in text order. Each version has the first and last
+    day it was seen, `valid_to` (the day before the next version starts,
+    NULL for the current one), its lines, and `is_current`.
+
+    Lines are first reduced to one row per (store, day, attributes); the
+    per-store windows run over those rows, whose count is bounded by days
+    times attribute sets, not by lines.
+    """
+    rows = raw.where(F.col("store_number").isNotNull() & F.col("date").isNotNull())
+    daily = rows.groupBy("store_number", "date", *STORE_ATTRS).agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("store_number").orderBy(
+        "date", *[F.col(c).asc_nulls_first() for c in STORE_ATTRS])
+    attrs = F.struct(*STORE_ATTRS)
+    changed = ~F.coalesce(attrs.eqNullSafe(F.lag(attrs).over(order)), F.lit(False))
+    numbered = daily.withColumn("_changed", changed.cast("int")).withColumn(
+        "version", F.sum("_changed").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    versions = numbered.groupBy("store_number", "version", *STORE_ATTRS).agg(
+        F.min("date").alias("valid_from"), F.max("date").alias("last_seen"),
+        F.sum("n").cast("long").alias("lines"))
+    nxt = F.lead("valid_from").over(Window.partitionBy("store_number").orderBy("version"))
+    return versions.select(
+        "store_number", F.col("version").cast("long").alias("version"), *STORE_ATTRS,
+        "valid_from", "last_seen", F.date_sub(nxt, 1).alias("valid_to"), "lines",
+        nxt.isNull().alias("is_current"))

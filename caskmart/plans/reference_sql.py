@@ -409,6 +409,25 @@ SELECT store_location,
        count(DISTINCT store_number)::BIGINT AS stores
 FROM invoice_lines WHERE store_location IS NOT NULL GROUP BY 1"""
 
+STORE_ATTRIBUTE_HISTORY = """
+WITH d AS (SELECT store_number, date, store_name, address, city, county, store_location, count(*) AS n
+           FROM invoice_lines WHERE store_number IS NOT NULL AND date IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, CASE WHEN lag(struct_pack(store_name, address, city, county, store_location)) OVER w
+                          IS NOT DISTINCT FROM struct_pack(store_name, address, city, county, store_location)
+                     THEN 0 ELSE 1 END AS changed
+      FROM d WINDOW w AS (PARTITION BY store_number ORDER BY date, store_name NULLS FIRST, address NULLS FIRST,
+                          city NULLS FIRST, county NULLS FIRST, store_location NULLS FIRST)),
+v AS (SELECT *, sum(changed) OVER (PARTITION BY store_number ORDER BY date, store_name NULLS FIRST,
+                 address NULLS FIRST, city NULLS FIRST, county NULLS FIRST, store_location NULLS FIRST
+                 ROWS UNBOUNDED PRECEDING) AS version FROM c),
+g AS (SELECT store_number, version, store_name, address, city, county, store_location, min(date) AS valid_from,
+             max(date) AS last_seen, sum(n)::BIGINT AS lines
+      FROM v GROUP BY ALL)
+SELECT store_number, version::BIGINT AS version, store_name, address, city, county, store_location, valid_from,
+       last_seen, CAST(lead(valid_from) OVER (PARTITION BY store_number ORDER BY version) - 1 AS DATE) AS valid_to,
+       lines, lead(valid_from) OVER (PARTITION BY store_number ORDER BY version) IS NULL AS is_current
+FROM g"""
+
 # ------------------------------------------------------------------ schedule backfills
 
 RUN_LINES = """ok AS (SELECT * FROM build_runs WHERE status = 'succeeded'),

@@ -147,6 +147,13 @@ def _append_commit(spark: SparkSession, commit: Commit) -> Commit:
     return commit
 
 
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish `df` as a session view without storing it; readers of the
+    view always see the current plan."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def write_table(df: DataFrame, path: str, *, contract: T.StructType | None = None,
                 note: str | None = None) -> Commit:
     """Replace a table with `df`, whole or not at all."""

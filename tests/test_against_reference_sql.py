@@ -59,6 +59,7 @@ CASES = {
     "category_code_names": (jobs.category_code_names, sql.CATEGORY_CODE_NAMES),
     "store_name_variants": (jobs.store_name_variants, sql.STORE_NAME_VARIANTS),
     "store_coordinates": (jobs.store_coordinates, sql.STORE_COORDINATES),
+    "store_attribute_history": (jobs.store_attribute_history, sql.STORE_ATTRIBUTE_HISTORY),
     "health_by_run": (jobs.health_by_run, sql.HEALTH_BY_RUN),
     "store_status_by_run": (jobs.store_status_by_run, sql.STORE_STATUS_BY_RUN),
     "store_status_changes": (jobs.store_status_changes, sql.STORE_STATUS_CHANGES),
