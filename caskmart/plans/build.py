@@ -6,8 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from caskmart.params import BuildParams
@@ -72,11 +71,9 @@ def publish_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: Bui
     paths = MartPaths(out_root)
     staged = marts.stage_sales(raw, params.since)
     tables.publish_view(staged, marts.STAGING_VIEW)
-    staged_rows = Observation("staged_rows")
-    counted = staged.observe(staged_rows, F.count(F.lit(1)).alias("rows"))
 
     independent = {
-        "sales_fact": lambda: publish_fact(marts.sales_fact(counted, params.markup), paths["sales_fact"]),
+        "sales_fact": lambda: publish_fact(marts.sales_fact(staged, params.markup), paths["sales_fact"]),
         "date_dim": lambda: tables.write_table(marts.calendar(spark, params), paths["date_dim"]),
         "store_dim": lambda: publish_store_dim(marts.store_dim(staged, params), paths["store_dim"]),
         "product_dim": lambda: tables.write_table(marts.product_dim(staged), paths["product_dim"]),
@@ -90,8 +87,11 @@ def publish_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: Bui
     wide = marts.sales_wide(stored["sales_fact"], stored["store_dim"], stored["product_dim"], stored["date_dim"])
     commits["sales_wide"] = tables.write_table(wide, paths["sales_wide"])
 
+    # The health report counts the staged rows; its one stored row gives the
+    # view's size without another pass over the source.
+    staged_rows = tables.read_commit(spark, commits["health_report"]).select("total_rows_processed").first()[0]
     commits[marts.STAGING_VIEW] = tables.Commit(marts.STAGING_VIEW, "", None, None, staged.schema, None,
-                                                int(staged_rows.get["rows"]))
+                                                int(staged_rows))
     return commits
 
 

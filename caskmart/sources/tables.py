@@ -17,7 +17,8 @@ month. An incremental run rewrites only the months that change and keeps
 pointing at the old folders for the rest.
 
 Row counts and the list of written months are collected while the data is
-written (Spark's `Observation` metrics), so publishing costs no extra pass.
+written (Spark's `Observation` metrics, taken in the writing tasks), so
+publishing costs no extra pass.
 """
 
 from __future__ import annotations
@@ -199,11 +200,13 @@ def write_by_month(df: DataFrame, path: str, date_col: str, *,
     folder = _data_path(path, version)
     part_col = f"{date_col}_month"
     obs = Observation(f"months_{version}")
-    with_month = df.withColumn(part_col, F.trunc(F.col(date_col), "month"))
-    observed = with_month.observe(
+    rebalanced = df.withColumn(part_col, F.trunc(F.col(date_col), "month")).hint("rebalance", part_col)
+    # Observed after the shuffle, in the writing tasks themselves: metrics of a
+    # map stage could count twice if a lost executor forces it to run again.
+    observed = rebalanced.observe(
         obs, F.count(F.lit(1)).alias("rows"),
         F.collect_set(F.coalesce(F.col(part_col).cast("string"), F.lit(NULL_PARTITION))).alias("months"))
-    observed.hint("rebalance", part_col).write.mode("errorifexists").partitionBy(part_col).parquet(folder)
+    observed.write.mode("errorifexists").partitionBy(part_col).parquet(folder)
     metrics = obs.get
     written = {m: version for m in metrics["months"]}
     if months is None:
