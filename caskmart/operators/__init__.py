@@ -1,2 +1,2 @@
-"""Reusable relational operators: latest row per key, data-quality checks,
-sketch-based estimates and change merging."""
+"""Reusable relational operators: latest row per key, data-quality checks and
+bounded-error estimates."""
