@@ -102,6 +102,22 @@ def test_segments_give_every_named_store_one_segment(lines):
     assert set(stores) == named
 
 
+def test_segments_match_brute_force_nearest_centre(lines):
+    profile = modeling.store_profile(lines).na.fill(0.0, modeling.SEGMENT_FEATURES)
+    model = modeling.fit_store_segments(profile, k=3)
+    got = {r.store_number: (r.segment, r.distance_to_centre)
+           for r in modeling.assign_segments(profile, model).collect()}
+    mean, std = np.array(model.mean), np.array(model.std)
+    centres = np.array(model.centres)
+    for r in profile.collect():
+        x = np.array([r[c] for c in modeling.SEGMENT_FEATURES], dtype=float)
+        z = np.where(std > 0, (x - mean) / np.where(std > 0, std, 1.0), 0.0)
+        d = ((centres - z) ** 2).sum(axis=1)
+        segment, distance = got[r.store_number]
+        assert distance == pytest.approx(d.min(), rel=1e-9, abs=1e-9)
+        assert d[segment] == pytest.approx(d.min(), rel=1e-9, abs=1e-9)
+
+
 def test_churn_probabilities(lines, spark):
     data_dir = os.path.join(data_root(), "sf0.01")
     p = jobs.load_params(spark, data_dir)
