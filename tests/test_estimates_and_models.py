@@ -125,3 +125,22 @@ def test_churn_probabilities(lines, spark):
     active = modeling.churn_features(lines, p.as_of, p.active_days).where("active").count()
     assert len(got) == active
     assert all(0.0 <= r.churn_probability <= 1.0 for r in got)
+
+
+def test_churn_ranks_held_out_stores(spark):
+    """Train one activity window earlier, score the stores active then, and
+    compare with what happened by the run date: the ranking beats chance."""
+    import datetime as dt
+
+    data_dir = os.path.join(data_root(), "sf0.1")
+    p = jobs.load_params(spark, data_dir)
+    lines = dashboard.fact_lines(jobs.staged_lines(spark, data_dir, p))
+    earlier = p.as_of - dt.timedelta(days=p.active_days)
+    scored = modeling.store_churn_prediction(lines, earlier, p.active_days)
+    truth = modeling.churn_training_set(lines, p.as_of, p.active_days).select("store_number", "label")
+    rows = scored.join(truth, "store_number").select("churn_probability", "label").collect()
+    pos = [r.churn_probability for r in rows if r.label == 1.0]
+    neg = [r.churn_probability for r in rows if r.label == 0.0]
+    assert pos and neg
+    auc = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+    assert auc >= 0.7
