@@ -18,13 +18,15 @@ from caskmart.sources import tables
 from caskmart.streaming import delivered
 from tests.conftest import assert_same_rows, data_root, duck_rows, spark_rows
 
-SCALE = "sf0.001"
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def scale(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def feed_parts():
+def feed_parts(scale):
     """The delivery table split into one file per delivery, in arrival order."""
-    src = os.path.join(data_root(), SCALE, "line_deliveries.parquet")
+    src = os.path.join(data_root(), scale, "line_deliveries.parquet")
     table = pq.read_table(src)
     arrival = {}
     for d, t in zip(table.column("delivery_id").to_pylist(), table.column("delivered_at").to_pylist()):
@@ -53,49 +55,49 @@ def run_in_two_parts(spark, parts, start):
     return root
 
 
-def expected(statement):
+def expected(statement, scale):
     con = duckdb.connect()
-    data = os.path.join(data_root(), SCALE)
+    data = os.path.join(data_root(), scale)
     for t in ["invoice_lines", "line_deliveries", "build_runs"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data}/{t}.parquet')")
     return duck_rows(con, statement)
 
 
 @pytest.fixture(scope="module")
-def params(spark):
-    return jobs.load_params(spark, os.path.join(data_root(), SCALE))
+def params(spark, scale):
+    return jobs.load_params(spark, os.path.join(data_root(), scale))
 
 
-def test_fact_ingest_survives_restart(spark, feed_parts, params):
+def test_fact_ingest_survives_restart(spark, feed_parts, params, scale):
     root = run_in_two_parts(spark, feed_parts, lambda s, r: delivered.start_fact_ingest(
         s, params, f"{r}/table", f"{r}/checkpoint"))
-    assert_same_rows(spark_rows(spark.read.parquet(f"{root}/table")), expected(sql.STREAMING_FACT_INGEST))
+    assert_same_rows(spark_rows(spark.read.parquet(f"{root}/table")), expected(sql.STREAMING_FACT_INGEST, scale))
 
 
-def test_daily_revenue_survives_restart(spark, feed_parts, params):
+def test_daily_revenue_survives_restart(spark, feed_parts, params, scale):
     root = run_in_two_parts(spark, feed_parts, lambda s, r: delivered.start_daily_revenue(
         s, params, f"{r}/table", f"{r}/checkpoint"))
     assert_same_rows(spark_rows(tables.read_table(spark, f"{root}/table")),
-                     expected(sql.STREAMING_DAILY_DELIVERED_REVENUE))
+                     expected(sql.STREAMING_DAILY_DELIVERED_REVENUE, scale))
 
 
-def test_health_survives_restart(spark, feed_parts, params):
+def test_health_survives_restart(spark, feed_parts, params, scale):
     root = run_in_two_parts(spark, feed_parts, lambda s, r: delivered.start_health(
         s, params, f"{r}/table", f"{r}/checkpoint"))
-    assert_same_rows(spark_rows(tables.read_table(spark, f"{root}/table")), expected(sql.STREAMING_HEALTH))
+    assert_same_rows(spark_rows(tables.read_table(spark, f"{root}/table")), expected(sql.STREAMING_HEALTH, scale))
 
 
-def test_late_lines_survive_restart(spark, feed_parts, params):
+def test_late_lines_survive_restart(spark, feed_parts, params, scale):
     root = run_in_two_parts(spark, feed_parts, lambda s, r: delivered.start_late_line_cutoff(
         s, params, f"{r}/table", f"{r}/late", f"{r}/checkpoint"))
-    assert_same_rows(spark_rows(tables.read_table(spark, f"{root}/table")), expected(sql.LATE_LINE_CUTOFF))
+    assert_same_rows(spark_rows(tables.read_table(spark, f"{root}/table")), expected(sql.LATE_LINE_CUTOFF, scale))
     on_time = sum(r.lines for r in tables.read_table(spark, f"{root}/table").collect())
     late = tables.read_table(spark, f"{root}/late").count()
-    counted = expected(sql.STREAMING_FACT_INGEST)[1]
+    counted = expected(sql.STREAMING_FACT_INGEST, scale)[1]
     assert on_time + late == len(counted)
 
 
-def test_daily_windows_follow_delivery_days_in_any_session_zone(spark, feed_parts, params):
+def test_daily_windows_follow_delivery_days_in_any_session_zone(spark, feed_parts, params, scale):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
@@ -104,4 +106,4 @@ def test_daily_windows_follow_delivery_days_in_any_session_zone(spark, feed_part
         got = spark_rows(tables.read_table(spark, f"{root}/table"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    assert_same_rows(got, expected(sql.STREAMING_DAILY_DELIVERED_REVENUE))
+    assert_same_rows(got, expected(sql.STREAMING_DAILY_DELIVERED_REVENUE, scale))
