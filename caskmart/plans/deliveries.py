@@ -139,8 +139,9 @@ def delivery_profile(base: DataFrame, deliveries: DataFrame) -> DataFrame:
     and the lag in days from order date to delivery (max and exact median).
 
     An id is new in the delivery where it first appears, when the base does
-    not have it. First appearances come from one aggregate per id; the base
-    ids are matched with a semi-join."""
+    not have it. First appearances come from one aggregate per id; base ids
+    are cut down to delivered ids with a semi-join before they are
+    deduplicated."""
     stats = deliveries.groupBy("delivery_id").agg(
         F.max("delivered_at").alias("delivered_at"), F.count(F.lit(1)).cast("long").alias("rows"))
     dedup = delivery_dedup(deliveries)
@@ -151,7 +152,11 @@ def delivery_profile(base: DataFrame, deliveries: DataFrame) -> DataFrame:
         F.percentile(F.when(F.col("date").isNotNull(), lag), 0.5).alias("median_lag_days"))
     per_id = dedup.where(F.col(ID).isNotNull()).select("delivery_id", "delivered_at", ID).distinct()
     first = per_id.groupBy(ID).agg(F.min("delivered_at").alias("first_at"))
-    in_base = base.where(F.col(ID).isNotNull()).select(F.col(ID).alias("_id")).distinct()
+    # Only delivered ids can be found in the base; matching them first keeps
+    # the distinct to delivered lines instead of every source line.
+    delivered = per_id.select(F.col(ID).alias("_id")).distinct()
+    in_base = (base.select(F.col(ID).alias("_id"))
+               .join(delivered, "_id", "left_semi").distinct())
     flags = (per_id.join(first, ID)
              .join(in_base, F.col(ID) == F.col("_id"), "left")
              .select("delivery_id",
