@@ -577,10 +577,10 @@ FROM sr WHERE sale_dollars > 0 GROUP BY 1"""
 
 LATE_LINE_CUTOFF = with_(PARAMS, STREAM_ROWS) + """,
 d AS (SELECT delivery_id, max(delivered_at) AS t FROM line_deliveries GROUP BY 1),
-w AS (SELECT delivery_id,
-             CAST(max(CAST(t AS DATE)) OVER (ORDER BY t, delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                  - INTERVAL 30 DAY AS DATE) AS watermark
-      FROM d)
+wt AS (SELECT t, CAST(max(CAST(t AS DATE)) OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                      - INTERVAL 30 DAY AS DATE) AS watermark
+       FROM (SELECT DISTINCT t FROM d)),
+w AS (SELECT d.delivery_id, wt.watermark FROM d JOIN wt USING (t))
 SELECT date AS order_date, count(*)::BIGINT AS lines, sum(sale_dollars) AS revenue
 FROM sr JOIN w USING (delivery_id)
 WHERE sale_dollars > 0 AND (w.watermark IS NULL OR sr.date >= w.watermark)

@@ -176,11 +176,14 @@ def start_late_line_cutoff(stream: DataFrame, params: BuildParams, out_path: str
         prior = json.loads(commit.note).get("max_delivery_date") if commit and commit.note else None
         prior_lit = F.lit(prior).cast("date") if prior else F.lit(None).cast("date")
         deliveries = batch.groupBy("delivery_id").agg(F.max("delivered_at").alias("t"))
-        earlier = Window.orderBy("t", "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
-        marks = deliveries.select(
+        # Over distinct delivery times, "rows before" means strictly earlier
+        # deliveries; ties in time share a watermark.
+        times = deliveries.select("t").distinct()
+        earlier = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
+        marks_by_time = times.select("t", F.max(F.to_date("t")).over(earlier).alias("_latest_earlier"))
+        marks = deliveries.join(marks_by_time, "t").select(
             "delivery_id",
-            F.date_sub(F.greatest(F.max(F.to_date("t")).over(earlier), prior_lit), lateness_days)
-            .alias("watermark"))
+            F.date_sub(F.greatest(F.col("_latest_earlier"), prior_lit), lateness_days).alias("watermark"))
         tagged = batch.join(F.broadcast(marks), "delivery_id")
         late = F.col("watermark").isNotNull() & (F.col("date") < F.col("watermark"))
         late_rows = tagged.where(late).drop("watermark")
