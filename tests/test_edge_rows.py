@@ -146,3 +146,14 @@ def test_store_revenue_reconciles_with_fact(staged):
     nonpositive = sum(r.wholesale_revenue_dollars for r in staged.collect()
                       if r.wholesale_revenue_dollars is not None and r.wholesale_revenue_dollars <= 0)
     assert store_total == pytest.approx(fact_total + nonpositive)
+
+
+@pytest.mark.parametrize("period", ["day", "year_month", "year_quarter", "year"])
+def test_trend_periods_reconcile(spark, staged, period):
+    wide = marts.sales_wide(marts.sales_fact(staged), marts.store_dim(staged, PARAMS), marts.product_dim(staged),
+                            marts.calendar(spark, PARAMS))
+    rows = dashboard.sales_trend(wide, period).collect()
+    assert sum(r.revenue for r in rows) == pytest.approx(150070.0)
+    assert sum(r.lines for r in rows) == 8
+    keys = [r[0] for r in rows]
+    assert len(keys) == len(set(keys))
