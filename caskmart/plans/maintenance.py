@@ -100,7 +100,6 @@ def refresh_store_dim(spark: SparkSession, store_path: str, base: DataFrame, del
     stored = tables.read_table(spark, store_path)
     untouched = stored.join(touched, stored["store_id"].eqNullSafe(touched["_store"]), "left_anti")
     refreshed = untouched.unionByName(fresh)
-    clustered = refreshed.repartitionByRange("store_tier", "store_county").sortWithinPartitions(
-        "store_tier", "store_county")
-    tables.write_table(clustered, store_path, note=json.dumps({APPLIED: applied}))
+    tables.write_clustered(refreshed, store_path, ["store_tier", "store_county"],
+                           note=json.dumps({APPLIED: applied}))
     return ids

@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caskmart.session import shared_dir
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType(), False),
@@ -169,12 +171,17 @@ def write_table(df: DataFrame, path: str, *, contract: T.StructType | None = Non
 
 def write_clustered(df: DataFrame, path: str, cols: list[str], *,
                     contract: T.StructType | None = None, note: str | None = None) -> Commit:
-    """Replace a table with its rows clustered by `cols`: rows with equal keys
-    land in the same file, sorted by the keys, so readers filtering on them
-    skip files and row groups by their min/max statistics. Hash partitioning
-    needs no sampling pass (a range partitioner would compute the input
-    twice); adaptive execution sizes the number of files."""
-    clustered = df.repartition(*cols).sortWithinPartitions(*cols)
+    """Replace a table with its rows clustered by `cols`: files hold
+    contiguous, non-overlapping key ranges and are sorted by the keys, so
+    readers filtering on them skip whole files and row groups by their
+    min/max statistics.
+
+    Meant for dimension-sized tables. The input is checkpointed first (a
+    reliable checkpoint in the session's shared folder), so the range
+    partitioner samples the stored rows instead of recomputing the input."""
+    shared_dir(df.sparkSession)
+    settled = df.checkpoint(eager=True)
+    clustered = settled.repartitionByRange(*cols).sortWithinPartitions(*cols)
     return write_table(clustered, path, contract=contract, note=note)
 
 

@@ -92,7 +92,7 @@ def test_unfinished_write_is_invisible(spark, fact):
     assert bag(tables.read_table(spark, path)) == bag(fact)
 
 
-def test_clustered_store_table_is_sorted_within_files(spark):
+def test_clustered_store_table_has_sorted_disjoint_files(spark):
     data = os.path.join(data_root(), "sf0.001")
     p = jobs.load_params(spark, data)
     stores = marts.store_dim(jobs.staged_lines(spark, data, p), p)
@@ -102,9 +102,13 @@ def test_clustered_store_table_is_sorted_within_files(spark):
     assert back.count() == stores.count()
     per_file = back.withColumn("f", F.input_file_name()).groupBy("f").agg(
         F.collect_list(F.struct("store_tier", "store_county")).alias("keys")).collect()
+    ranges = []
     for r in per_file:
         keys = [(k.store_tier, k.store_county or "") for k in r.keys]
         assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
 def test_build_restart_gives_same_tables(spark):
