@@ -77,7 +77,7 @@ def test_sample_is_repeatable_and_within_bounds(lines):
         assert abs(sampled[month] - n * 0.01) <= bound, month
 
 
-def test_forecast_is_the_least_squares_trend(lines):
+def test_forecast_level_and_trend_match_brute_force(lines):
     got = modeling.monthly_revenue_forecast(lines, horizon=2, dimensions=("county",)).collect()
     series = defaultdict(dict)
     for r in modeling.monthly_series(lines, "county").collect():
@@ -85,11 +85,13 @@ def test_forecast_is_the_least_squares_trend(lines):
     assert got
     for r in got:
         hist = series[r.series_key]
-        t = np.array([m.year * 12 + m.month for m in hist], dtype=float)
-        y = np.array(list(hist.values()))
+        months = sorted(hist)
+        t = np.array([m.year * 12 + m.month for m in months], dtype=float)
+        y = np.array([hist[m] for m in months])
         slope, intercept = np.polyfit(t, y, 1)
-        want = max(intercept + slope * (r.month.year * 12 + r.month.month), 0.0)
-        assert r.forecast_revenue == pytest.approx(want, rel=1e-6, abs=1e-3)
+        want_trend = max(intercept + slope * (r.month.year * 12 + r.month.month), 0.0)
+        assert r.trend_revenue == pytest.approx(want_trend, rel=1e-6, abs=1e-3)
+        assert r.forecast_revenue == pytest.approx(max(y[-12:].mean(), 0.0), rel=1e-9)
         assert r.history_months == len(hist)
 
 
