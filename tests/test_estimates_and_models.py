@@ -146,3 +146,36 @@ def test_churn_ranks_held_out_stores(spark):
     assert pos and neg
     auc = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
     assert auc >= 0.7
+
+
+def test_forecast_beats_last_month_on_held_out_months(spark):
+    """Fit on all but the last three months; the forecast's revenue-weighted
+    error on those months is below that of repeating the last month."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    data_dir = os.path.join(data_root(), "sf0.1")
+    p = jobs.load_params(spark, data_dir)
+    lines = dashboard.fact_lines(jobs.staged_lines(spark, data_dir, p)).where(F.col("order_date") <= F.lit(p.as_of))
+    last = lines.agg(F.max(F.trunc("order_date", "month"))).collect()[0][0]
+    cut = last
+    for _ in range(2):
+        cut = (cut - dt.timedelta(days=1)).replace(day=1)
+    train = lines.where(F.trunc("order_date", "month") < F.lit(cut))
+    actual, last_seen = {}, {}
+    for dim in ("county", "category"):
+        for r in modeling.monthly_series(lines, dim).collect():
+            actual[(dim, r.series_key, r.month)] = r.revenue
+        for r in modeling.monthly_series(train, dim).collect():
+            key = (dim, r.series_key)
+            if key not in last_seen or r.month > last_seen[key][0]:
+                last_seen[key] = (r.month, r.revenue)
+    err_model = err_naive = total = 0.0
+    for r in modeling.monthly_revenue_forecast(train, horizon=3).collect():
+        a = actual.get((r.dimension, r.series_key, r.month), 0.0)
+        err_model += abs(r.forecast_revenue - a)
+        err_naive += abs(last_seen[(r.dimension, r.series_key)][1] - a)
+        total += a
+    assert total > 0
+    assert err_model / total < err_naive / total
