@@ -9,6 +9,7 @@ from caskmart.llm.decontamination import mark_leaks
 from caskmart.llm.labelled import fold, labelled_sample
 from caskmart.llm.line_dedup import drop_repeated_lines
 from caskmart.llm.near_duplicates import near_duplicates
+from caskmart.llm.ngram_trie import score_texts
 from caskmart.llm.quality_network import score_quality, train_quality_network
 from caskmart.llm.quality_rules import apply_quality_rules
 from caskmart.llm.secret_scan import BASE_KINDS, find_secrets
@@ -79,3 +80,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document contains, where, and with how many edits."""
     marked = mark_leaks(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
     return marked.select("doc_id", F.inline("leaks"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a language model learned from six sevenths of the documents finds each document."""
+    scores = score_texts(read(spark, data_dir, "documents"), fold("doc_id", 7) != 2)
+    return scores.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
