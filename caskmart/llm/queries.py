@@ -13,6 +13,7 @@ from caskmart.llm.ngram_trie import score_texts
 from caskmart.llm.quality_network import score_quality, train_quality_network
 from caskmart.llm.quality_rules import apply_quality_rules
 from caskmart.llm.secret_scan import BASE_KINDS, find_secrets
+from caskmart.llm.suffix_index import remove_repeated_passages
 from caskmart.llm.toxic_segments import fit_toxicity, score_toxicity
 
 #: Labelled documents that a classifier is fitted on, at most.
@@ -86,3 +87,11 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a language model learned from six sevenths of the documents finds each document."""
     scores = score_texts(read(spark, data_dir, "documents"), fold("doc_id", 7) != 2)
     return scores.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages of 200 bytes or more that stand elsewhere too are removed."""
+    cleaned = remove_repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"), length=200)
+    return cleaned.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          (F.coalesce(F.octet_length("text"), F.lit(0)) - F.octet_length("rest")).cast("long").alias("n_removed"),
+                          F.size("removed").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))
