@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from caskmart.llm.ngram_trie import score_texts
 from caskmart.llm.quality_network import score_quality, train_quality_network
 from caskmart.llm.quality_rules import apply_quality_rules
 from caskmart.llm.secret_scan import BASE_KINDS, find_secrets
+from caskmart.llm.sentence_pieces import Pieces, decode_texts, encode_texts
 from caskmart.llm.suffix_index import remove_repeated_passages
 from caskmart.llm.toxic_segments import fit_toxicity, score_toxicity
 
 #: Labelled documents that a classifier is fitted on, at most.
 QUALITY_SAMPLE = 6_000
 TOXIC_SAMPLE = 15_000
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -95,3 +99,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                           (F.coalesce(F.octet_length("text"), F.lit(0)) - F.octet_length("rest")).cast("long").alias("n_removed"),
                           F.size("removed").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document as ids of SentencePiece pieces, and the text that these decode to.
+
+    `tokenizer_dir` holds the model file; TOKENIZER_DIR names it by default."""
+    pieces = Pieces.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encoded = encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), pieces)
+    return decode_texts(encoded, pieces)
