@@ -3,7 +3,7 @@
 Texts are cut wherever no piece of the model spans the cut, so the parts (words,
 mostly) can be encoded alone. Each distinct word's substrings are joined with the
 piece table; the matches are the edges of its lattice, and a fold over them finds
-the best path: the fewest pieces, and among these paths the highest sum of scores.
+the best path: the fewest pieces, and among these paths the lowest sum of their ranks by score.
 Characters that no piece has are spelled in byte pieces, so every text decodes to
 itself exactly.
 
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskmart.llm.text_arrays import SpanHasher, Texts, blocks, list_column, schema_with, whole_groups
@@ -27,17 +27,18 @@ from caskmart.session import shared_dir
 
 #: Longer words are cut, so that a word's lattice stays small.
 MAX_WORD = 64
+NUMBER_BITS = 20
+MAX_PIECES = 1 << 18
 BLOCK_BYTES = 24 << 20
 SPACE = ord(" ")
 
 
 @dataclass
 class Pieces:
-    """A model's pieces, with spaces as spaces, and its 256 byte pieces."""
+    """A model's pieces by falling score, with spaces as spaces, and its 256 byte pieces."""
 
     ids: list[int]
     texts: list[str]
-    scores: list[float]
     byte_ids: list[int]
 
     @staticmethod
@@ -45,8 +46,15 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         every = range(model.get_piece_size())
         plain = [i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        return Pieces(plain, [model.id_to_piece(i).replace("▁", " ") for i in plain], [model.get_score(i) for i in plain],
-                      [i for i in every if model.is_byte(i)])
+        plain.sort(key=lambda i: (-model.get_score(i), i))
+        if len(plain) > MAX_PIECES:
+            raise ValueError(f"{path}: {len(plain)} pieces; at most {MAX_PIECES} are supported")
+        return Pieces(plain, [model.id_to_piece(i).replace("▁", " ") for i in plain], [i for i in every if model.is_byte(i)])
+
+    @property
+    def numbered(self) -> np.ndarray:
+        """Ids by number: pieces by rank, then the byte pieces."""
+        return np.array([*self.ids, *self.byte_ids], np.int32)
 
     def joined(self) -> np.ndarray:
         """True at [a * 256 + b] if some piece has byte b right after byte a; no text may be cut there."""
@@ -58,8 +66,9 @@ class Pieces:
         return table.reshape(-1)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        rows = pa.table({"piece": self.texts, "id": pa.array(self.ids, pa.int32()), "score": self.scores})
-        return spark.createDataFrame(rows)
+        """(hash, number) of each piece."""
+        rows = pa.table({"piece": self.texts, "number": range(len(self.texts))})
+        return spark.createDataFrame(rows).select(F.xxhash64("piece").alias("hash"), "number")
 
 
 def _ragged(first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -126,52 +135,48 @@ def _word_blocks(joined: np.ndarray, with_texts: bool):
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(word, pieces) for each distinct word of `words`."""
-    longest = max(map(len, pieces.texts), default=1)
+    """(word, numbers) for each distinct word of `words`: its best path's numbers in `pieces.numbered`.
+
+    An edge of the lattice is one integer: 7 bits each for where it ends and starts, and
+    NUMBER_BITS for the piece. So is the best path to a place: its cost, then its last edge."""
     table = pieces.table(words.sparkSession)
-    byte_ids = F.array(*map(F.lit, pieces.byte_ids))
-    spelled = F.transform(F.sequence(F.lit(1), F.octet_length("piece")),
-                          lambda i: F.element_at(byte_ids, F.conv(F.hex("piece").substr(2 * i - 1, F.lit(2)), 16, 10).cast("int") + 1))
-    spans = F.expr(f"flatten(transform(sequence(1, length(word)), e -> transform(sequence(greatest(1, e - {longest - 1}), e), s -> struct(e as end, s as start))))")
-    edges = (words.select("word").distinct().select("word", F.explode(spans).alias("span")).select("word", "span.*")
-             .withColumn("piece", F.expr("substring(word, start, end - start + 1)"))
-             # The model's piece table, of bounded size.
-             .join(F.broadcast(table), "piece", "left").where("id is not null or start = end")
-             # A piece costs more than any sum of scores, so that fewer pieces always win.
-             .select("word", F.struct("end", "start", F.when(F.col("id").isNull(), 1e12).otherwise(1e9 - F.col("score")).alias("cost"),
-                                      F.when(F.col("id").isNull(), spelled).otherwise(F.array("id")).alias("ids")).alias("edge")))
-
-    # State: the best path to each place passed, and the best edge so far to the place `end`.
-    def closed(state: Column) -> Column:
-        path = F.struct(state["cost"].alias("cost"), F.concat(F.coalesce(F.get(state["paths"], state["start"] - 1)["ids"], F.array()), state["ids"]).alias("ids"))
-        return F.concat(state["paths"], F.array(path))
-
-    def with_edge(state: Column, edge: Column) -> Column:
-        def reached(paths: Column) -> Column:
-            cost = F.get(paths, edge["start"] - 1)["cost"] + edge["cost"]
-            return F.struct(paths.alias("paths"), edge["end"].alias("end"), cost.alias("cost"), edge["start"].alias("start"), edge["ids"].alias("ids"))
-
-        same_end = F.get(state["paths"], edge["start"] - 1)["cost"] + edge["cost"]
-        return (F.when(edge["end"] != state["end"], F.get(F.transform(F.array(closed(state)), reached), F.lit(0)))
-                .when(same_end < state["cost"], reached(state["paths"])).otherwise(state))
-
-    kind = "struct<paths: array<struct<cost: double, ids: array<int>>>, end: int, cost: double, start: int, ids: array<int>>"
-    begin = F.expr(f"cast(struct(array(), 0, 0D, 1, array()) as {kind})")
-
-    best = F.aggregate(F.array_sort(F.collect_list("edge")), begin, with_edge, lambda state: F.element_at(closed(state), -1)["ids"])
-    return edges.groupBy("word").agg(best.alias("pieces"))
-
-
-def _assemble(names: list[str]):
+    longest = max(map(len, pieces.texts), default=1)
+    number, edge, unknown = NUMBER_BITS, NUMBER_BITS + 7, (1 << NUMBER_BITS) - 1
+    edges = (words.select("word").distinct()
+             .select("word", F.explode(F.expr("sequence(1, length(word))")).alias("start"))
+             .select("word", "start", F.explode(F.expr(f"sequence(start, least(length(word), start + {longest - 1}))")).alias("end"))
+             .withColumn("hash", F.expr("xxhash64(substring(word, start, end - start + 1))"))
+             # The model's piece table: MAX_PIECES rows at most.
+             .join(F.broadcast(table), "hash", "left").where("number is not null or start = end")
+             .select("word", F.expr(f"shiftleft(cast(end as bigint), {edge}) | shiftleft(start, {number}) | coalesce(number, {unknown})").alias("edge")))
+    # A piece costs more than all ranks of a word together, and an unknown character more than all its pieces.
+    start, piece = f"cast(shiftright(x, {number}) & 127 as int)", f"(x & {unknown})"
+    cost = f"if({piece} = {unknown}, {MAX_WORD << 24}, {1 << 24} + {piece})"
+    reached = f"shiftleft(shiftright(get(paths, {start} - 1), {edge}) + {cost}, {edge}) | (x & {(1 << edge) - 1})"
+    # paths[k] is the best path to place k; edges come by the place where they end.
+    paths = f"""aggregate(array_sort(collect_list(edge)), array(0L), (paths, x) ->
+        if(shiftright(x, {edge}) = size(paths), concat(paths, array({reached})),
+           if({reached} < element_at(paths, -1), concat(slice(paths, 1, size(paths) - 1), array({reached})), paths)))"""
+    # Back from the last place, edge by edge.
+    back = f"""aggregate(sequence(1, length(word)), named_struct('at', length(word), 'path', cast(array() as array<bigint>)), (back, i) ->
+        if(back.at = 0, back, named_struct('at', cast(shiftright(get(paths, back.at), {number}) & 127 as int) - 1,
+                                           'path', concat(array(get(paths, back.at) & {(1 << edge) - 1}), back.path))), back -> back.path)"""
+    spelled = f"transform(sequence(1, octet_length(substring(word, {start}, 1))), i -> {len(pieces.ids)} + cast(conv(substring(hex(substring(word, {start}, 1)), 2 * i - 1, 2), 16, 10) as int))"
+    numbers = f"flatten(transform(path, x -> if({piece} = {unknown}, {spelled}, array(cast({piece} as int)))))"
+    return (edges.groupBy("word").agg(F.expr(paths).alias("paths")).select("word", F.expr(back).alias("path"))
+            .select("word", F.expr(numbers).alias("numbers")))
+
+
+def _assemble(names: list[str], ids_by_number: np.ndarray):
     """A block's texts from its words' pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, "block"):
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 group = rows.slice(low, high - low).combine_chunks()  # sorted by number: the texts come first
-                words = group["pieces"].chunk(0).slice(1)
+                words = group["path"].chunk(0).slice(1)
                 first = words.offsets.to_numpy()
-                ids = words.values.to_numpy(zero_copy_only=False)
+                ids = ids_by_number[words.values.to_numpy(zero_copy_only=False)]
                 numbers = np.frombuffer(group["numbers"][0].as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1)
                 counts = np.frombuffer(group["counts"][0].as_py(), np.int32)
                 size = np.diff(first)[numbers] if len(numbers) else np.zeros(0, int)
@@ -200,11 +205,11 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     words = texts.mapInArrow(_word_blocks(joined, False), "block long, number int, word string")
     encoded = encode_words(words, pieces)
     numbered = (words.join(encoded, "word")
-                .select("block", "number", "pieces", *(F.lit(None).cast(t).alias(c) for c, t in (("numbers", "binary"), ("counts", "binary"), ("rows", kind)))))
+                .select("block", "number", F.col("numbers").alias("path"), *(F.lit(None).cast(t).alias(c) for c, t in (("numbers", "binary"), ("counts", "binary"), ("rows", kind)))))
     blocked = (texts.mapInArrow(_word_blocks(joined, True), f"block long, number int, numbers binary, counts binary, rows {kind}")
-               .select("block", "number", F.array().cast("array<int>").alias("pieces"), "numbers", "counts", "rows"))
+               .select("block", "number", F.array().cast("array<int>").alias("path"), "numbers", "counts", "rows"))
     return (numbered.union(blocked).repartition("block").sortWithinPartitions("block", "number")
-            .mapInArrow(_assemble(names), schema_with(rest, "pieces array<int>")))
+            .mapInArrow(_assemble(names, pieces.numbered), schema_with(rest, "pieces array<int>")))
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
