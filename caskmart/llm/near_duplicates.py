@@ -3,9 +3,10 @@
 Documents with equal shingle sets are one node from the start, so exact copies
 cost nothing further. Nodes that agree on a whole band of hash minima meet in a
 cell. A first pass proposes for each node the likeliest partner in each cell; links
-that the full sets confirm join nodes to groups. A second pass proposes every
-likely pair that still lies between two groups, so no link is lost, and pairs
-inside a group, of which there can be very many, are never made.
+that the full sets confirm join nodes to groups. In cells where groups still meet, a
+second pass compares every likely pair between two groups, so no link is lost. It
+returns only links that join groups: pairs that are none, and pairs inside a group,
+of which there can be very many, are never made.
 """
 
 from __future__ import annotations
@@ -78,65 +79,98 @@ def _sketches(size: int):
     return sketch
 
 
-def _pairs(similarity: float, nearest: bool):
-    """Pairs of a cell whose minima agree enough to be linked, missing a link in a million at most.
-
-    `nearest`: only each member's likeliest earlier partner; else every pair between two groups."""
+def _enough(similarity: float) -> float:
+    """Minima that two signatures share at least if their sets are this similar, but for one pair in a million."""
     n = BANDS * ROWS
-    enough = similarity - 4.8 * (similarity * (1 - similarity) / n) ** 0.5
+    return n * similarity - 4.8 * (n * similarity * (1 - similarity)) ** 0.5
+
+
+def _similar(x: np.ndarray, y: np.ndarray, similarity: float) -> bool:
+    """Whether two sorted sets have at least this Jaccard similarity, in whole hundredths."""
+    shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return 100 * shared >= round(100 * similarity) * (len(x) + len(y) - shared)
+
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likely(rows: pa.Table, bounds: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of each cell, from different groups and sides, that share enough minima: (later, earlier, minima shared)."""
+    group, side = rows["root"].to_numpy(), rows["side"].to_numpy()
+    minima = fixed_width(rows["signature"], np.uint8, BANDS * ROWS)
+    place = np.arange(len(group)) - np.repeat(bounds[:-1], np.diff(bounds))
+    for step in range(1, int(np.diff(bounds).max())):
+        later = np.flatnonzero(place >= step)
+        later = later[(group[later] != group[later - step]) & ((side[later] != side[later - step]) | (side[later] < 0))]
+        same = (minima[later] == minima[later - step]).sum(1)
+        likely = same >= _enough(similarity)
+        yield later[likely], later[likely] - step, same[likely]
+
+
+def _nearest(similarity: float):
+    """Each member of a cell with its likeliest earlier partner."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, "cell"):
-            node, group, side = (rows[x].to_numpy() for x in ("node", "root", "side"))
-            minima = fixed_width(rows["signature"], np.uint8, n)
-            place = np.arange(len(node)) - np.repeat(bounds[:-1], np.diff(bounds))
-            best, partner = np.full(len(node), enough * n), np.full(len(node), -1)
-            a, b = [], []
-            for step in range(1, int(np.diff(bounds).max())):
-                later = np.flatnonzero(place >= step)
-                later = later[(group[later] != group[later - step]) & ((side[later] != side[later - step]) | (side[later] < 0))]
-                same = (minima[later] == minima[later - step]).sum(1)
-                if nearest:
-                    better = same > best[later]
-                    best[later[better]], partner[later[better]] = same[better], later[better] - step
-                else:
-                    a.append(later[same >= enough * n])
-                    b.append(a[-1] - step)
-            if nearest:
-                a = np.flatnonzero(partner >= 0)
-                b = partner[a]
-            else:
-                a, b = (np.concatenate([*x, np.zeros(0, int)]).astype(int) for x in (a, b))
+            node = rows["node"].to_numpy()
+            best, partner = np.zeros(len(node), int), np.full(len(node), -1)
+            for later, earlier, same in _likely(rows, bounds, similarity):
+                better = same > best[later]
+                best[later[better]], partner[later[better]] = same[better], earlier[better]
+            a = np.flatnonzero(partner >= 0)
+            b = partner[a]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[a], node[b])), pa.array(np.maximum(node[a], node[b]))], ["a", "b"])
 
-    return compare
+    return propose
 
 
-def _linked(similarity: float):
+def _confirmed(similarity: float):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = np.zeros(len(batch), bool)
-            for i, (x, y) in enumerate(zip(batch["set_a"], batch["set_b"], strict=True)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                linked[i] = 100 * shared >= round(100 * similarity) * (len(x) + len(y) - shared)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(linked)], ["a", "b", "linked"])
+            sets = ([np.frombuffer(s.as_buffer(), np.uint32) for s in batch[side]] for side in ("set_a", "set_b"))
+            linked = pa.array([_similar(x, y, similarity) for x, y in zip(*sets, strict=True)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(linked)
 
     return confirm
 
 
+def _between(similarity: float):
+    """Links that join two groups of a cell, by their full sets."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, "cell"):
+            node, group = rows["node"].to_numpy(), rows["root"].to_numpy()
+            sets = [np.frombuffer(s.as_buffer(), np.uint32) for s in rows["set"]]
+            joined: dict[int, int] = {}
+
+            def root(x: int, joined: dict[int, int] = joined) -> int:
+                while x in joined:
+                    x = joined[x]
+                return x
+
+            found = []
+            for later, earlier, _ in _likely(rows, bounds, similarity):
+                for i, j in zip(later.tolist(), earlier.tolist(), strict=True):
+                    x, y = root(int(group[i])), root(int(group[j]))
+                    if x != y and _similar(sets[i], sets[j], similarity):
+                        joined[x] = y
+                        found.append((node[i], node[j]))
+            a, b = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return link
+
+
 def _sets(size: int):
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in blocks(batch["text"]):
                 sets, first = shingles(texts, size)
+                sets = (sets >> np.uint64(32)).astype(np.uint32)  # enough to tell the shingles of two texts apart
                 values = [np.sort(sets[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch["node"].slice(texts.row, len(texts)), pa.array(values, pa.binary())], ["node", "set"])
 
     return sets_of
 
 
-def _cells(members: DataFrame) -> DataFrame:
+def _cells(members: DataFrame, *more: str) -> DataFrame:
     """(cell, side, node, root, signature), sorted by cell: members of a band's cell, in blocks if they are many.
 
     Two blocks that meet have sides 0 and 1; members of one block have side -1."""
@@ -145,7 +179,7 @@ def _cells(members: DataFrame) -> DataFrame:
     side = F.when(F.col("blocks") == 1, -1).when(low == high, -1).otherwise((F.col("block") > F.col("other")).cast("int"))
     return (members.withColumn("block", F.pmod(F.xxhash64("node", "band"), F.col("blocks")))
             .withColumn("other", other)
-            .select(F.when(F.col("blocks") == 1, F.col("band")).otherwise(F.xxhash64("band", low, high)).alias("cell"),
+            .select(*more, F.when(F.col("blocks") == 1, F.col("band")).otherwise(F.xxhash64("band", low, high)).alias("cell"),
                     side.cast("int").alias("side"), "node", "root", "signature")
             .repartition("cell").sortWithinPartitions("cell", "node"))
 
@@ -175,25 +209,17 @@ def near_duplicates(docs: DataFrame, *, similarity: float = 0.85, words: int = 5
     mine = texts["doc_id"].eqNullSafe(F.col("row.doc_id")) & (texts["text_hash"] == F.col("row.text_hash"))
     sets = texts.join(crowded, mine).select("node", "text").mapInArrow(_sets(words), "node long, set binary").dropDuplicates(["node"]).checkpoint()
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        def of(side: str) -> DataFrame:
-            return sets.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}"))
-
-        both = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "set_a", "set_b")
-        return both.mapInArrow(_linked(similarity), "a long, b long, linked boolean").checkpoint()
-
-    def proposed(members: DataFrame, nearest: bool) -> DataFrame:
-        return _cells(members).mapInArrow(_pairs(similarity, nearest), "a long, b long").distinct()
+    def of(side: str) -> DataFrame:
+        return sets.select(F.col("node").alias(side), F.col("set").alias(f"set_{side}"))
 
-    first = confirmed(proposed(members.withColumn("root", F.col("node")), nearest=True))
-    links = first.where("linked").select("a", "b")
-    roots = connected_components(links)
-    grouped = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    # Only cells in which groups still meet.
+    likeliest = _cells(members.withColumn("root", F.col("node"))).mapInArrow(_nearest(similarity), "a long, b long").distinct()
+    links = (likeliest.join(of("a"), "a").join(of("b"), "b").select("a", "b", "set_a", "set_b")
+             .mapInArrow(_confirmed(similarity), "a long, b long").checkpoint())
+    grouped = members.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_cells = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
-    between = proposed(grouped.join(open_cells, "band", "left_semi"), nearest=False)
-    second = confirmed(between.join(first, ["a", "b"], "left_anti"))
-    roots = connected_components(links.union(second.where("linked").select("a", "b")))
+    still_open = grouped.join(open_cells, "band", "left_semi").join(sets, "node")
+    more = _cells(still_open, "set").mapInArrow(_between(similarity), "a long, b long")
+    roots = connected_components(links.union(more))
 
     groups = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
