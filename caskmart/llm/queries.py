@@ -26,6 +26,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    # Texts are long: smaller batches keep the Python workers' memory low.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -27,9 +27,10 @@ from caskmart.session import shared_dir
 
 #: Longer words are cut, so that a word's lattice stays small.
 MAX_WORD = 64
-NUMBER_BITS = 20
+#: What each piece of a path costs besides its rank: more than the ranks of a whole word.
+PIECE = 1 << 24
 MAX_PIECES = 1 << 18
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 SPACE = ord(" ")
 
 
@@ -102,69 +103,74 @@ def _word_blocks(joined: np.ndarray, with_texts: bool):
             for large in blocks(batch["text"], BLOCK_BYTES):
                 block = (batch["part"][0].as_py() << 32) + done
                 done += 1
-                hashes, counts, known, words = [], [], [], []
+                hashes, counts, starts, sizes, chars = [], [], [], [], []
+                read = 0
                 for texts in blocks(batch["text"].slice(large.row, len(large))):
                     data, start, end, text = cut_words(texts, joined)
-                    found = SpanHasher(data)(start, end)
-                    hashes.append(found)
-                    counts.append(np.bincount(text, minlength=len(texts)))
+                    hashes.append(SpanHasher(data)(start, end))
+                    counts.append(np.bincount(text, minlength=len(texts)).astype(np.int32))
                     if not with_texts:
-                        new, at = np.unique(found, return_index=True)
-                        size = end[at] - start[at]
-                        known.append(new)
-                        chars = data[_ragged(start[at], size)]
-                        words.append(pa.StringArray.from_buffers(len(at), pa.py_buffer(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)), pa.py_buffer(chars)))
-                distinct, number, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-                order = np.argsort(-n, kind="stable")
-                rank = np.empty(len(order), np.uint32)
-                rank[order] = np.arange(len(order))
+                        starts.append((start + read).astype(np.int32))
+                        sizes.append((end - start).astype(np.int16))
+                        chars.append(data)
+                        read += len(data)
+                hashes = np.concatenate(hashes)
+                order = np.argsort(hashes)
+                hashes = hashes[order]
+                head = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(order)]
+                first = order[head]  # an occurrence of each distinct word
+                del hashes
+                rank = np.empty(len(first), np.uint32)
+                rank[np.argsort(-np.diff(np.append(np.flatnonzero(head), len(order))), kind="stable")] = np.arange(len(first))
                 if with_texts:
+                    numbers = np.empty(len(order), np.uint32)
+                    numbers[order] = rank[np.cumsum(head) - 1]
                     # Byte by byte: the higher bytes of most numbers are 0 and compress well.
-                    numbers = np.ascontiguousarray(rank[number].view(np.uint8).reshape(-1, 4).T).tobytes()
+                    numbers = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T).tobytes()
+                    rows = pa.RecordBatch.from_arrays(batch.slice(large.row, len(large)).columns[2:], batch.schema.names[2:]).to_struct_array()
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([block]), pa.array([-1], pa.int32()), pa.array([numbers], pa.binary()),
-                         pa.array([np.concatenate(counts).astype(np.int32).tobytes()], pa.binary()),
-                         list_column(pa.RecordBatch.from_arrays(batch.slice(large.row, len(large)).columns[2:], batch.schema.names[2:]).to_struct_array(), np.array([len(large)]))],
-                        ["block", "number", "numbers", "counts", "rows"])
-                elif len(distinct):
-                    first = np.unique(np.concatenate(known), return_index=True)[1]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(distinct), block)), pa.array(rank.view(np.int32)), pa.concat_arrays(words).take(pa.array(first))],
-                                                     ["block", "number", "word"])
+                        [pa.array([block]), pa.array([-1], pa.int32()), pa.array([np.concatenate(counts).tobytes() + numbers], pa.binary()), list_column(rows, np.array([len(rows)]))],
+                        ["block", "number", "path", "rows"])
+                elif len(first):
+                    start, size = np.concatenate(starts)[first], np.concatenate(sizes)[first].astype(np.int32)
+                    ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+                    words = pa.StringArray.from_buffers(len(first), pa.py_buffer(ends), pa.py_buffer(np.concatenate(chars)[_ragged(start, size)]))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block)), pa.array(rank.view(np.int32)), words], ["block", "number", "word"])
 
     return run
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(word, numbers) for each distinct word of `words`: its best path's numbers in `pieces.numbered`.
+    """(word, path) for each distinct `word`: its best path as numbers in `pieces.numbered`, three bytes each.
 
-    An edge of the lattice is one integer: 7 bits each for where it ends and starts, and
-    NUMBER_BITS for the piece. So is the best path to a place: its cost, then its last edge."""
+    An edge of the lattice is one integer of three parts: the place where it ends, its cost
+    (PIECE for the piece, plus its rank), and the place where it starts, in 7 bits. The best path
+    to a place is one integer too: its cost, and the start of its last edge."""
     table = pieces.table(words.sparkSession)
     longest = max(map(len, pieces.texts), default=1)
-    number, edge, unknown = NUMBER_BITS, NUMBER_BITS + 7, (1 << NUMBER_BITS) - 1
-    edges = (words.select("word").distinct()
-             .select("word", F.explode(F.expr("sequence(1, length(word))")).alias("start"))
+    unknown = (1 << 20) - 1  # a character that no piece has
+    edges = (words.select("word", F.explode(F.expr("sequence(1, length(word))")).alias("start"))
              .select("word", "start", F.explode(F.expr(f"sequence(start, least(length(word), start + {longest - 1}))")).alias("end"))
              .withColumn("hash", F.expr("xxhash64(substring(word, start, end - start + 1))"))
              # The model's piece table: MAX_PIECES rows at most.
              .join(F.broadcast(table), "hash", "left").where("number is not null or start = end")
-             .select("word", F.expr(f"shiftleft(cast(end as bigint), {edge}) | shiftleft(start, {number}) | coalesce(number, {unknown})").alias("edge")))
-    # A piece costs more than all ranks of a word together, and an unknown character more than all its pieces.
-    start, piece = f"cast(shiftright(x, {number}) & 127 as int)", f"(x & {unknown})"
-    cost = f"if({piece} = {unknown}, {MAX_WORD << 24}, {1 << 24} + {piece})"
-    reached = f"shiftleft(shiftright(get(paths, {start} - 1), {edge}) + {cost}, {edge}) | (x & {(1 << edge) - 1})"
+             .select("word", F.expr(f"shiftleft(cast(end as bigint), 34) + shiftleft({PIECE} + coalesce(number, {unknown}), 7) + start").alias("edge")))
     # paths[k] is the best path to place k; edges come by the place where they end.
+    reached = f"(get(paths, cast(x & 127 as int) - 1) & -128) + (x & {(1 << 34) - 1})"
     paths = f"""aggregate(array_sort(collect_list(edge)), array(0L), (paths, x) ->
-        if(shiftright(x, {edge}) = size(paths), concat(paths, array({reached})),
+        if(shiftright(x, 34) = size(paths), concat(paths, array({reached})),
            if({reached} < element_at(paths, -1), concat(slice(paths, 1, size(paths) - 1), array({reached})), paths)))"""
-    # Back from the last place, edge by edge.
-    back = f"""aggregate(sequence(1, length(word)), named_struct('at', length(word), 'path', cast(array() as array<bigint>)), (back, i) ->
-        if(back.at = 0, back, named_struct('at', cast(shiftright(get(paths, back.at), {number}) & 127 as int) - 1,
-                                           'path', concat(array(get(paths, back.at) & {(1 << edge) - 1}), back.path))), back -> back.path)"""
-    spelled = f"transform(sequence(1, octet_length(substring(word, {start}, 1))), i -> {len(pieces.ids)} + cast(conv(substring(hex(substring(word, {start}, 1)), 2 * i - 1, 2), 16, 10) as int))"
-    numbers = f"flatten(transform(path, x -> if({piece} = {unknown}, {spelled}, array(cast({piece} as int)))))"
+    # Back from the last place, edge by edge: (start, number) of each. A piece's number is what its edge added to the cost.
+    start = "cast(get(paths, back.at) & 127 as int)"
+    back = f"""aggregate(sequence(1, length(word)), named_struct('at', length(word), 'path', cast(array() as array<struct<start: int, number: int>>)), (back, i) ->
+        if(back.at = 0, back, named_struct('at', {start} - 1, 'path', concat(array(named_struct('start', {start}, 'number',
+            cast(shiftright(get(paths, back.at), 7) - shiftright(get(paths, {start} - 1), 7) - {PIECE} as int))), back.path))), back -> back.path)"""
+    character = "hex(substring(word, x.start, 1))"
+    spelled = f"""array_join(transform(sequence(1, length({character}), 2), i ->
+        lpad(hex({len(pieces.ids)} + cast(conv(substring({character}, i, 2), 16, 10) as bigint)), 6, '0')), '')"""
+    packed = f"unhex(array_join(transform(path, x -> if(x.number = {unknown}, {spelled}, lpad(hex(x.number), 6, '0'))), ''))"
     return (edges.groupBy("word").agg(F.expr(paths).alias("paths")).select("word", F.expr(back).alias("path"))
-            .select("word", F.expr(numbers).alias("numbers")))
+            .select("word", F.expr(packed).alias("path")))
 
 
 def _assemble(names: list[str], ids_by_number: np.ndarray):
@@ -174,20 +180,23 @@ def _assemble(names: list[str], ids_by_number: np.ndarray):
         for rows, bounds in whole_groups(batches, "block"):
             for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 group = rows.slice(low, high - low).combine_chunks()  # sorted by number: the texts come first
-                words = group["path"].chunk(0).slice(1)
-                first = words.offsets.to_numpy()
-                ids = ids_by_number[words.values.to_numpy(zero_copy_only=False)]
-                numbers = np.frombuffer(group["numbers"][0].as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1)
-                counts = np.frombuffer(group["counts"][0].as_py(), np.int32)
-                size = np.diff(first)[numbers] if len(numbers) else np.zeros(0, int)
-                ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(counts)])]
-                out = ids[_ragged(first[:-1][numbers], size)] if len(numbers) else np.zeros(0, np.int32)
+                texts, words = group["path"][0].as_py(), group["path"].chunk(0).slice(1)
                 docs = pa.RecordBatch.from_struct_array(group["rows"].chunk(0)[0].values)
+                counts = np.frombuffer(texts, np.int32, len(docs))
+                numbers = np.frombuffer(texts, np.uint8, offset=4 * len(docs)).reshape(4, -1).T.copy().view(np.uint32).reshape(-1)
+                packed = np.frombuffer(b"".join(words.to_pylist()), np.uint8).reshape(-1, 3).astype(np.int32)
+                ids = ids_by_number[(packed[:, 0] << 16) + (packed[:, 1] << 8) + packed[:, 2]]
+                sizes = np.diff(np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]) // 3
+                first = np.cumsum(sizes) - sizes
+                word = 0
                 # In parts, as the encoding can be larger than the texts.
-                for at in range(0, len(docs), 2_000):
-                    stop = min(at + 2_000, len(docs))
-                    yield pa.RecordBatch.from_arrays([*docs.slice(at, stop - at).columns, list_column(out[ends[at] : ends[stop]].astype(np.int32), np.diff(ends[at : stop + 1]))],
-                                                     [*names, "pieces"])
+                for at in range(0, len(docs), 1_000):
+                    part = counts[at : at + 1_000]
+                    mine = numbers[word : word + part.sum()]
+                    word += len(mine)
+                    ends = np.concatenate([[0], np.cumsum(sizes[mine])])[np.concatenate([[0], np.cumsum(part)])]
+                    lists = list_column(ids[_ragged(first[mine], sizes[mine])], np.diff(ends))
+                    yield pa.RecordBatch.from_arrays([*docs.slice(at, len(part)).columns, lists], [*names, "pieces"])
 
     return run
 
@@ -202,12 +211,11 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     # Both passes read the same columns, so that their blocks are the same.
     texts = docs.select(F.spark_partition_id().alias("part"), "text", *names)
     kind = f"array<{rest.schema.simpleString()}>"
-    words = texts.mapInArrow(_word_blocks(joined, False), "block long, number int, word string")
-    encoded = encode_words(words, pieces)
-    numbered = (words.join(encoded, "word")
-                .select("block", "number", F.col("numbers").alias("path"), *(F.lit(None).cast(t).alias(c) for c, t in (("numbers", "binary"), ("counts", "binary"), ("rows", kind)))))
-    blocked = (texts.mapInArrow(_word_blocks(joined, True), f"block long, number int, numbers binary, counts binary, rows {kind}")
-               .select("block", "number", F.array().cast("array<int>").alias("path"), "numbers", "counts", "rows"))
+    words = texts.mapInArrow(_word_blocks(joined, False), "block long, number int, word string").repartition("word")
+    # With a use of all columns, so that the words are dealt out once for both sides of the join.
+    distinct = words.groupBy("word").agg(F.max(F.struct("block", "number")).alias("last")).where("last is not null").select("word")
+    numbered = words.join(encode_words(distinct, pieces), "word").select("block", "number", "path", F.lit(None).cast(kind).alias("rows"))
+    blocked = texts.mapInArrow(_word_blocks(joined, True), f"block long, number int, path binary, rows {kind}")
     return (numbered.union(blocked).repartition("block").sortWithinPartitions("block", "number")
             .mapInArrow(_assemble(names, pieces.numbered), schema_with(rest, "pieces array<int>")))
 
