@@ -329,7 +329,8 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.sampled_lines_by_month(fact_line_rows(spark, data_dir), 0.01, 7)
+    p = load_params(spark, data_dir)
+    return sketches.sampled_lines(dlv.fact_of(sketches.sampled_rows(readers.invoice_lines(spark, data_dir), 0.01, 7), p))
 
 
 # ---------------------------------------------------------------- quality
@@ -363,7 +364,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.contract_check(spark, fact_rows(spark, data_dir), FACT_CONTRACT)
+    """Store the fact and compare the columns of its files with the contract."""
+    path = new_run_dir(spark, "sales_fact")
+    build.publish_fact(fact_rows(spark, data_dir), path)
+    return quality.contract_check(spark, tables.stored_columns(spark, path), FACT_CONTRACT)
 
 
 def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,8 +426,9 @@ def incremental_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     place, rewriting only the months they change."""
     p = load_params(spark, data_dir)
     path = new_run_dir(spark, "sales_fact")
-    build.publish_fact(fact_rows(spark, data_dir, p), path)
-    maintenance.apply_deliveries_to_fact(spark, path, readers.line_deliveries(spark, data_dir), p)
+    base = readers.invoice_lines(spark, data_dir)
+    build.publish_fact(dlv.fact_of(base, p), path)
+    maintenance.apply_deliveries_to_fact(spark, path, base, readers.line_deliveries(spark, data_dir), p)
     return tables.read_table(spark, path)
 
 
@@ -459,7 +464,8 @@ def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.monthly_revenue_forecast(fact_line_rows(spark, data_dir))
+    p = load_params(spark, data_dir)
+    return modeling.monthly_revenue_forecast(fact_line_rows(spark, data_dir, p), p.as_of)
 
 
 def store_churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,8 @@ def _row(table: str, column: str, check: str, failures: Column) -> list[Column]:
 
 def not_null_counts(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
     """One aggregate pass: NULL count per column, one report row per column."""
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    rows = [agg.select(*_row(table, c, "not_null", F.col(c))) for c in cols]
-    return reduce(DataFrame.unionByName, rows)
+    counts = [F.struct(*_row(table, c, "not_null", F.count_if(F.col(c).isNull()))) for c in cols]
+    return df.agg(F.array(*counts).alias("rows")).select(F.inline("rows"))
 
 
 def unique_count(df: DataFrame, table: str, col: str) -> DataFrame:

@@ -50,10 +50,15 @@ def approx_top_products(lines: DataFrame, support: float = 0.01) -> DataFrame:
             .select("item_number", F.col("c").cast("double").alias("lines_estimate")))
 
 
-def sampled_lines_by_month(lines: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """A Bernoulli sample: each fact line kept independently with probability
-    `fraction`, so every month is sampled at that rate. The same seed over the
-    same input files gives the same sample."""
-    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sampled_rows(scan: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A Bernoulli sample of a file scan: each row is kept with probability
+    `fraction` by a hash of the seed, its file's name and its place in the file.
+    So the same seed and files give the same sample, however the files are split."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return scan.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000))
+
+
+def sampled_lines(sample: DataFrame) -> DataFrame:
+    """The sampled fact lines' columns for exploration."""
     return sample.select("sales_id", "order_date", F.col("store_id").alias("store_number"),
                          F.col("wholesale_revenue_dollars").alias("sale_dollars"))

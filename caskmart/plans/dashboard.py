@@ -17,6 +17,7 @@ from caskmart.functions.columns import (
     exact_sum,
     is_weekend,
     month_start,
+    strip_ws,
     upper_trim,
     year_quarter,
 )
@@ -92,9 +93,9 @@ def sales_by_geography(lines: DataFrame) -> DataFrame:
 
 def monthly_revenue_by_county(lines: DataFrame) -> DataFrame:
     """Revenue, bottles and lines per county and month, county names compared
-    without case or surrounding spaces."""
+    without case or surrounding white space of any kind."""
     return lines.groupBy(
-        upper_trim("store_county").alias("county_key"), month_start("order_date").alias("month")
+        F.upper(strip_ws("store_county")).alias("county_key"), month_start("order_date").alias("month")
     ).agg(
         F.sum(REV).alias("revenue"),
         F.sum(BOTTLES).cast("long").alias("bottles"),

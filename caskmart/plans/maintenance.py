@@ -19,9 +19,10 @@ from caskmart.params import BuildParams
 from caskmart.plans import marts
 from caskmart.plans.deliveries import (
     ID,
-    delivery_dedup,
+    fact_of,
     latest_delivered,
     merged_invoice_lines,
+    touched_ids,
     touched_stores,
 )
 from caskmart.sources import tables
@@ -49,33 +50,41 @@ def pending(spark: SparkSession, path: str, deliveries: DataFrame) -> tuple[Data
     return deliveries.where(F.col("delivery_id").isin(ids)), sorted(ids), sorted(done | set(ids))
 
 
-def apply_deliveries_to_fact(spark: SparkSession, fact_path: str, deliveries: DataFrame,
+def apply_deliveries_to_fact(spark: SparkSession, fact_path: str, base: DataFrame, deliveries: DataFrame,
                              params: BuildParams) -> list[int]:
-    """Merge pending deliveries into the stored month-partitioned fact.
-
-    Rows whose id is delivered leave the fact; each id's latest delivered
-    version enters it if it passes the fact's rule. Only months that lose or
-    gain rows are rewritten; the commit records the applied deliveries.
-    Returns the delivery ids applied by this call.
+    """Merge pending deliveries into the stored month-partitioned fact, so that
+    it equals the fact rebuilt from the merged lines.
+
+    `deliveries` is the whole feed so far, and `base` the source the fact was built
+    from. Rows whose id a pending delivery has leave the fact; each such id's latest
+    version in the whole feed enters it, so deliveries may be applied in any order.
+    A row without id enters once, unless the base or an applied delivery has it.
+    Only months whose rows really change are rewritten; the commit records the
+    applied deliveries. Returns the delivery ids applied by this call.
     """
     todo, ids, applied = pending(spark, fact_path, deliveries)
     if not ids:
         return []
-    dedup = delivery_dedup(todo)
-    versions = latest_delivered(dedup).select(*SOURCE_COLUMNS).unionByName(
-        dedup.where(F.col(ID).isNull()).select(*SOURCE_COLUMNS))
-    added = marts.sales_fact(marts.stage_sales(versions, params.since), params.markup)
-    touched = dedup.where(F.col(ID).isNotNull()).select(F.col(ID).alias("_id")).distinct()
+    touched = touched_ids(todo)
+    latest = latest_delivered(deliveries.join(touched, deliveries[ID] == touched["_id"], "left_semi")).select(*SOURCE_COLUMNS)
+    known = base.select(*SOURCE_COLUMNS).unionByName(
+        deliveries.where(~F.col("delivery_id").isin(ids)).select(*SOURCE_COLUMNS))
+    no_id = F.col(ID).isNull()
+    new_null = todo.where(no_id).select(*SOURCE_COLUMNS).distinct().subtract(known.where(no_id))
     stored = tables.read_table(spark, fact_path)
-    leaving = stored.join(touched, stored["sales_id"] == touched["_id"], "left_semi")
+    # As large as the deliveries; read three times below.
+    added = fact_of(latest.unionByName(new_null), params).select(*stored.columns).persist()
+    leaving = stored.join(touched, stored["sales_id"] == touched["_id"], "left_semi").persist()
+    changed = leaving.exceptAll(added).unionByName(added.exceptAll(leaving))
     # Month lists are bounded by the calendar, not by the number of lines.
-    months = sorted({str(r[0]) for r in leaving.select(month_start("order_date")).distinct().collect()}
-                    | {str(r[0]) for r in added.select(month_start("order_date")).distinct().collect()})
+    months = sorted(str(r[0]) for r in changed.select(month_start("order_date")).distinct().collect())
     keep = (tables.read_months(spark, fact_path, only=months)
             .join(touched, F.col("sales_id") == F.col("_id"), "left_anti"))
-    new_months = keep.unionByName(added.select(*keep.columns))
-    tables.write_by_month(new_months, fact_path, "order_date", contract=FACT_CONTRACT,
+    entering = added.where(month_start("order_date").cast("string").isin(months))
+    tables.write_by_month(keep.unionByName(entering.select(*keep.columns)), fact_path, "order_date", contract=FACT_CONTRACT,
                           months=months, note=json.dumps({APPLIED: applied}))
+    added.unpersist()
+    leaving.unpersist()
     return ids
 
 

@@ -77,19 +77,20 @@ def store_dim(staged: DataFrame, params: BuildParams) -> DataFrame:
     city and location, distinct line count, revenue over all staged lines
     (returns lower it), last order date, revenue tier and activity status.
 
-    One hash aggregate keyed by store; the partial aggregate runs before the
-    shuffle, so a store holding a large share of lines does not skew it. The
-    tier compares the exact decimal sum.
+    Line ids are counted apart from the attributes: counting distinct ids moves
+    every (store, id) pair, which should carry nothing else. All other values are
+    combined in each task before the shuffle, so a store holding a large share of
+    lines does not skew it. The tier compares the exact decimal sum.
     """
+    orders = staged.groupBy(F.col("store_id").alias("_store")).agg(F.count_distinct("sales_id").alias("total_orders"))
     agg = staged.groupBy("store_id").agg(
         latest_non_null("store_name", RECENCY).alias("store_name"),
         latest_non_null("store_county", RECENCY).alias("store_county"),
         latest_non_null("store_city", RECENCY).alias("store_city"),
         latest_non_null("store_location_geocoded", RECENCY).alias("store_location_geocoded"),
-        F.count_distinct("sales_id").alias("total_orders"),
         exact_sum("wholesale_revenue_dollars").alias("_revenue"),
         F.max("order_date").alias("last_order_date"),
-    )
+    ).join(orders, F.col("store_id").eqNullSafe(F.col("_store")))
     return agg.select(
         "store_id",
         "store_name",

@@ -28,9 +28,9 @@ def local_session(cores: int = 8, app: str = "caskmart") -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as the cluster names it.
 
-    Reads `spark.checkpoint.dir` (or the context's checkpoint folder). Only
-    when neither is set, as in a bare local session, a fresh folder is made
-    and registered as the checkpoint folder.
+    Reads `spark.checkpoint.dir` (or the context's checkpoint folder). When
+    neither is set, a local session gets a fresh folder of its own; on a cluster
+    the executors could not share one, so the job is refused.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -38,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="caskmart-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -270,6 +270,13 @@ def read_commit(spark: SparkSession, commit: Commit, first: dt.date | None = Non
     return spark.read.schema(commit.schema).parquet(*folders)
 
 
+def stored_columns(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table with the columns and types that its files have, whatever was declared."""
+    commit = latest_commit(spark, path)
+    folders = [f"{_data_path(path, version)}/{commit.partition_col}={part}" for part, version in (commit.parts or {}).items()]
+    return spark.read.parquet(*(folders or [_data_path(path, commit.version)]))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a stored table (data columns only)."""
     return read_months(spark, path)

@@ -1,9 +1,9 @@
 """Structured Streaming over the delivery feed.
 
 The feed is read as a file stream with the declared 26-column schema.
-Replays (exact copies of a row within a batch) are removed by streaming
-deduplication keyed by the whole row, bounded by an event-time watermark on
-the delivery time so that dedup state is dropped once a delivery is past.
+Replays (exact copies of a row within a delivery) are removed by streaming
+deduplication. It keeps two hashes of every delivered row and no watermark,
+so deliveries may arrive in any order and split over any number of files.
 Progress and operator state live in the query's checkpoint folder; sinks are
 either Spark's exactly-once file sink or `foreachBatch` writers that record
 the batch id in the same commit as the data, so a restarted query neither
@@ -12,11 +12,12 @@ loses nor repeats rows.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,14 +29,12 @@ EVENT_TIME = "_event_time"
 BATCH = "batch_id"
 
 
-def read_delivery_stream(spark: SparkSession, path: str, max_files: int | None = None,
-                         dedup_delay: str = "1 day") -> DataFrame:
+def read_delivery_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The delivery feed as a stream, replays removed.
 
     `path` is the feed folder; a single local Parquet file is read through
-    its folder with a file-name filter. The watermark (on the delivery time)
-    only bounds deduplication state: replays share their row's delivery time,
-    so they meet within any delay.
+    its folder with a file-name filter. A row counts once however late its
+    copies come.
     """
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
     if max_files:
@@ -50,8 +49,11 @@ def read_delivery_stream(spark: SparkSession, path: str, max_files: int | None =
     d = F.col("delivered_at")
     event_time = F.make_timestamp_ltz(F.year(d), F.month(d), F.dayofmonth(d), F.hour(d), F.minute(d),
                                       F.second(d), F.lit("UTC"))
-    timed = stream.withColumn(EVENT_TIME, event_time)
-    return timed.withWatermark(EVENT_TIME, dedup_delay).dropDuplicates()
+    # xxhash64 skips NULLs, so the pattern of NULLs is hashed with the values.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in stream.columns])
+    hashed = stream.withColumns({EVENT_TIME: event_time, "_row": F.xxhash64(nulls, *stream.columns),
+                                 "_check": F.hash(*stream.columns)})
+    return hashed.dropDuplicates(["delivery_id", "_row", "_check"]).drop("_row", "_check")
 
 
 def counted(stream: DataFrame, since: dt.date) -> DataFrame:
@@ -161,10 +163,9 @@ def start_late_line_cutoff(stream: DataFrame, params: BuildParams, out_path: str
     arrive more than `lateness_days` behind the delivery watermark.
 
     A delivery's watermark is the latest delivery date among strictly earlier
-    deliveries, minus `lateness_days`. The running maximum is stored with the
-    result table's commit, so the watermark survives restarts; within a
-    micro-batch, deliveries are ordered by time with a window over the
-    batch's deliveries (one row per delivery, not per line).
+    deliveries seen so far, minus `lateness_days`. The delivery times are stored
+    with the result table's commit, so the watermark survives restarts, and all
+    parts of a delivery have the same one however they are split over micro-batches.
     """
     rows = counted(stream, params.since).drop(EVENT_TIME)
 
@@ -173,18 +174,15 @@ def start_late_line_cutoff(stream: DataFrame, params: BuildParams, out_path: str
         if batch.isEmpty() or _last_batch(spark, out_path) >= batch_id:
             return
         commit = tables.latest_commit(spark, out_path)
-        prior = json.loads(commit.note).get("max_delivery_date") if commit and commit.note else None
-        prior_lit = F.lit(prior).cast("date") if prior else F.lit(None).cast("date")
-        deliveries = batch.groupBy("delivery_id").agg(F.max("delivered_at").alias("t"))
-        # Over distinct delivery times, "rows before" means strictly earlier
-        # deliveries; ties in time share a watermark.
-        times = deliveries.select("t").distinct()
-        earlier = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-        marks_by_time = times.select("t", F.max(F.to_date("t")).over(earlier).alias("_latest_earlier"))
-        marks = deliveries.join(marks_by_time, "t").select(
-            "delivery_id",
-            F.date_sub(F.greatest(F.col("_latest_earlier"), prior_lit), lateness_days).alias("watermark"))
-        tagged = batch.join(F.broadcast(marks), "delivery_id")
+        seen = json.loads(commit.note).get("delivery_times", []) if commit and commit.note else []
+        # One time per delivery, not per line.
+        arrived = [r[0].isoformat() for r in batch.select("delivered_at").distinct().collect()]
+        times = sorted({*seen, *arrived})
+        marks = [(t, times[bisect.bisect_left(times, t) - 1] if t != times[0] else None) for t in arrived]
+        marks = spark.createDataFrame(marks, "t string, earlier string").select(
+            F.col("t").cast("timestamp_ntz").alias("delivered_at"),
+            F.date_sub(F.col("earlier").cast("timestamp_ntz").cast("date"), lateness_days).alias("watermark"))
+        tagged = batch.join(F.broadcast(marks), "delivered_at").select(*batch.columns, "watermark")
         late = F.col("watermark").isNotNull() & (F.col("date") < F.col("watermark"))
         late_rows = tagged.where(late).drop("watermark")
         on_time = (tagged.where(~late).groupBy(F.col("date").alias("order_date"))
@@ -194,14 +192,11 @@ def start_late_line_cutoff(stream: DataFrame, params: BuildParams, out_path: str
             on_time = (stored.unionByName(on_time).groupBy("order_date")
                        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")))
         result = on_time.select("order_date", F.col("lines").cast("long").alias("lines"), "revenue")
-        newest = batch.agg(F.max(F.to_date("delivered_at"))).collect()[0][0]
-        if prior and newest and str(newest) < prior:
-            newest = prior
         if _last_batch(spark, late_path) < batch_id:
             tables.append_partition(late_rows, late_path, "batch", str(batch_id),
                                     note=json.dumps({BATCH: batch_id}))
         tables.write_table(result, out_path, note=json.dumps(
-            {BATCH: batch_id, "max_delivery_date": str(newest) if newest else prior}))
+            {BATCH: batch_id, "delivery_times": times}))
 
     writer = (rows.writeStream.outputMode("append").foreachBatch(process)
               .option("checkpointLocation", checkpoint))

@@ -23,6 +23,13 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered.read_delivery_stream(spark, readers.table_path(data_dir, "line_deliveries"))
 
 
+def _stored(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The stored table, or none of its rows if no delivered line has counted yet."""
+    if tables.latest_commit(spark, path) is None:
+        return spark.createDataFrame([], columns)
+    return tables.read_table(spark, path)
+
+
 def streaming_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     p = load_params(spark, data_dir)
     root = new_run_dir(spark, "delivered_fact")
@@ -34,7 +41,7 @@ def streaming_daily_delivered_revenue(spark: SparkSession, data_dir: str) -> Dat
     p = load_params(spark, data_dir)
     root = new_run_dir(spark, "daily_delivered_revenue")
     delivered.start_daily_revenue(_feed(spark, data_dir), p, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return tables.read_table(spark, f"{root}/table")
+    return _stored(spark, f"{root}/table", "window_start timestamp_ntz, lines long, revenue double, deliveries long")
 
 
 def late_line_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +50,7 @@ def late_line_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     query = delivered.start_late_line_cutoff(_feed(spark, data_dir), p, f"{root}/table", f"{root}/late",
                                              f"{root}/checkpoint")
     query.awaitTermination()
-    return tables.read_table(spark, f"{root}/table")
+    return _stored(spark, f"{root}/table", "order_date date, lines long, revenue double")
 
 
 def streaming_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,12 +52,15 @@ def test_incremental_fact_one_at_a_time_equals_rebuild(spark, inputs):
     path = tempfile.mkdtemp(prefix="caskmart-upsert-")
     build.publish_fact(deliveries.fact_of(base, p), path)
     order = deliveries.deliveries_in_order(dlv)
-    for delivery_id, _ in order:
-        maintenance.apply_deliveries_to_fact(spark, path, dlv.where(F.col("delivery_id") == delivery_id), p)
+    # Newest first: an older delivery that comes later must not undo a newer version.
+    sent = []
+    for delivery_id, _ in reversed(order):
+        sent.append(delivery_id)
+        maintenance.apply_deliveries_to_fact(spark, path, base, dlv.where(F.col("delivery_id").isin(sent)), p)
     rebuilt = deliveries.fact_of(deliveries.merged_invoice_lines(base, dlv), p)
     assert bag(tables.read_table(spark, path)) == bag(rebuilt)
     before = tables.latest_commit(spark, path).version
-    assert maintenance.apply_deliveries_to_fact(spark, path, dlv, p) == []
+    assert maintenance.apply_deliveries_to_fact(spark, path, base, dlv, p) == []
     assert tables.latest_commit(spark, path).version == before
 
 
@@ -65,11 +68,11 @@ def test_incremental_fact_rewrites_only_changed_months(spark, inputs):
     _, p, base, dlv = inputs
     path = tempfile.mkdtemp(prefix="caskmart-upsert-")
     first = build.publish_fact(deliveries.fact_of(base, p), path)
-    maintenance.apply_deliveries_to_fact(spark, path, dlv, p)
+    maintenance.apply_deliveries_to_fact(spark, path, base, dlv, p)
     after = tables.latest_commit(spark, path)
     rewritten = {m for m, v in after.parts.items() if v != first.version}
     changed = {str(r.month) for r in deliveries.changed_fact_months(base, dlv, p).collect()}
-    assert changed <= rewritten
+    assert changed == rewritten
     untouched = set(first.parts) - rewritten
     assert all(after.parts[m] == first.version for m in untouched if m in after.parts)
 
@@ -89,9 +92,9 @@ def test_full_republish_resets_applied_deliveries(spark, inputs):
     _, p, base, dlv = inputs
     path = tempfile.mkdtemp(prefix="caskmart-upsert-")
     build.publish_fact(deliveries.fact_of(base, p), path)
-    first = maintenance.apply_deliveries_to_fact(spark, path, dlv, p)
+    first = maintenance.apply_deliveries_to_fact(spark, path, base, dlv, p)
     build.publish_fact(deliveries.fact_of(base, p), path)
     assert maintenance.applied_deliveries(spark, path) == set()
-    assert maintenance.apply_deliveries_to_fact(spark, path, dlv, p) == first
+    assert maintenance.apply_deliveries_to_fact(spark, path, base, dlv, p) == first
     rebuilt = deliveries.fact_of(deliveries.merged_invoice_lines(base, dlv), p)
     assert bag(tables.read_table(spark, path)) == bag(rebuilt)

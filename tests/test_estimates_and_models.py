@@ -4,6 +4,7 @@ probability bounds."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter, defaultdict
@@ -13,7 +14,8 @@ import pytest
 
 from caskmart import jobs
 from caskmart.operators import sketches
-from caskmart.plans import dashboard, modeling
+from caskmart.plans import dashboard, deliveries, modeling
+from caskmart.sources import readers
 from tests.conftest import data_root
 
 
@@ -66,10 +68,21 @@ def test_heavy_hitters(lines):
         assert abs(est - counts[item]) <= 0.001 * n
 
 
-def test_sample_is_repeatable_and_within_bounds(lines):
-    a = sketches.sampled_lines_by_month(lines, 0.01, 11)
-    b = sketches.sampled_lines_by_month(lines, 0.01, 11)
-    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+def test_sample_is_repeatable_and_within_bounds(spark):
+    data_dir = os.path.join(data_root(), "sf0.1")
+    p = jobs.load_params(spark, data_dir)
+
+    def sample():
+        return sketches.sampled_lines(deliveries.fact_of(sketches.sampled_rows(readers.invoice_lines(spark, data_dir), 0.01, 11), p))
+
+    a = sample()
+    rows = sorted(map(repr, a.collect()))
+    # The same rows, however the files are split.
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    assert sorted(map(repr, sample().collect())) == rows
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    lines = deliveries.fact_of(readers.invoice_lines(spark, data_dir), p)
     per_month = Counter(r.order_date.replace(day=1) for r in lines.select("order_date").collect())
     sampled = Counter(r.order_date.replace(day=1) for r in a.collect())
     for month, n in per_month.items():
@@ -78,7 +91,10 @@ def test_sample_is_repeatable_and_within_bounds(lines):
 
 
 def test_forecast_level_and_trend_match_brute_force(lines):
-    got = modeling.monthly_revenue_forecast(lines, horizon=2, dimensions=("county",)).collect()
+    as_of = dt.date(2025, 8, 15)
+    got = modeling.monthly_revenue_forecast(lines, as_of, horizon=2, dimensions=("county",)).collect()
+    assert {r.month for r in got} == {dt.date(2025, 9, 1), dt.date(2025, 10, 1)}
+    lines = lines.where("order_date < '2025-08-01'")
     series = defaultdict(dict)
     for r in modeling.monthly_series(lines, "county").collect():
         series[r.series_key][r.month] = r.revenue
@@ -88,6 +104,9 @@ def test_forecast_level_and_trend_match_brute_force(lines):
         months = sorted(hist)
         t = np.array([m.year * 12 + m.month for m in months], dtype=float)
         y = np.array([hist[m] for m in months])
+        if len(months) == 1:
+            assert r.trend_revenue == pytest.approx(max(y[0], 0.0))
+            continue
         slope, intercept = np.polyfit(t, y, 1)
         want_trend = max(intercept + slope * (r.month.year * 12 + r.month.month), 0.0)
         assert r.trend_revenue == pytest.approx(want_trend, rel=1e-6, abs=1e-3)
@@ -172,7 +191,7 @@ def test_forecast_beats_last_month_on_held_out_months(spark):
             if key not in last_seen or r.month > last_seen[key][0]:
                 last_seen[key] = (r.month, r.revenue)
     err_model = err_naive = total = 0.0
-    for r in modeling.monthly_revenue_forecast(train, horizon=3).collect():
+    for r in modeling.monthly_revenue_forecast(train, cut - dt.timedelta(days=1), horizon=3).collect():
         a = actual.get((r.dimension, r.series_key, r.month), 0.0)
         err_model += abs(r.forecast_revenue - a)
         err_naive += abs(last_seen[(r.dimension, r.series_key)][1] - a)
