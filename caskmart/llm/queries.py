@@ -15,7 +15,7 @@ from caskmart.llm.ngram_trie import score_texts
 from caskmart.llm.quality_network import score_quality, train_quality_network
 from caskmart.llm.quality_rules import apply_quality_rules
 from caskmart.llm.secret_scan import BASE_KINDS, find_secrets
-from caskmart.llm.sentence_pieces import Pieces, decode_texts, encode_texts
+from caskmart.llm.sentence_pieces import Pieces, encode_texts
 from caskmart.llm.suffix_index import remove_repeated_passages
 from caskmart.llm.toxic_segments import fit_toxicity, score_toxicity
 
@@ -108,5 +108,4 @@ def piece_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
     `tokenizer_dir` holds the model file; TOKENIZER_DIR names it by default."""
     pieces = Pieces.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), pieces)
-    return decode_texts(encoded, pieces)
+    return encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), pieces, decoded=True)

@@ -173,7 +173,26 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
             .select("word", F.expr(packed).alias("path")))
 
 
-def _assemble(names: list[str], ids_by_number: np.ndarray):
+class Speller:
+    """What lists of ids spell."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        spelled = dict(zip(pieces.ids, (t.encode() for t in pieces.texts), strict=True)) | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
+        self.size = np.zeros(max(spelled, default=0) + 2, np.int64)
+        for i, text in spelled.items():
+            self.size[i] = len(text)
+        self.data = np.frombuffer(b"".join(spelled[i] for i in sorted(spelled)), np.uint8)
+        self.first = np.cumsum(self.size) - self.size
+
+    def texts(self, ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        """One text for each list, of which `ids` has all items; without the space that encoding puts in front."""
+        ids = np.where((ids >= 0) & (ids < len(self.size)), ids, len(self.size) - 1)
+        chars = self.data[_ragged(self.first[ids], self.size[ids])].tobytes()
+        ends = np.concatenate([[0], np.cumsum(self.size[ids])])[np.concatenate([[0], np.cumsum(lengths)])].tolist()
+        return pa.array([chars[a:b].removeprefix(b" ").decode(errors="replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+
+
+def _assemble(names: list[str], ids_by_number: np.ndarray, speller: Speller | None):
     """A block's texts from its words' pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,19 +209,23 @@ def _assemble(names: list[str], ids_by_number: np.ndarray):
                 first = np.cumsum(sizes) - sizes
                 word = 0
                 # In parts, as the encoding can be larger than the texts.
-                for at in range(0, len(docs), 1_000):
-                    part = counts[at : at + 1_000]
+                for at in range(0, len(docs), 500):
+                    part = counts[at : at + 500]
                     mine = numbers[word : word + part.sum()]
                     word += len(mine)
                     ends = np.concatenate([[0], np.cumsum(sizes[mine])])[np.concatenate([[0], np.cumsum(part)])]
-                    lists = list_column(ids[_ragged(first[mine], sizes[mine])], np.diff(ends))
-                    yield pa.RecordBatch.from_arrays([*docs.slice(at, len(part)).columns, lists], [*names, "pieces"])
+                    out = ids[_ragged(first[mine], sizes[mine])]
+                    columns = [*docs.slice(at, len(part)).columns, list_column(out, np.diff(ends))]
+                    if speller:
+                        columns.append(speller.texts(out, np.diff(ends)))
+                    yield pa.RecordBatch.from_arrays(columns, [*names, "pieces", *(["text"] if speller else [])])
 
     return run
 
 
-def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
+def encode_texts(docs: DataFrame, pieces: Pieces, *, decoded: bool = False) -> DataFrame:
     """`docs` with `pieces`, the ids that encode each whole text, in place of `text`.
+    With `decoded`, `text` holds what these ids decode to.
 
     Every row gets a list; that of NULL and of the empty text is empty. A column `pieces` is replaced."""
     shared_dir(docs.sparkSession)
@@ -217,18 +240,14 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     numbered = words.join(encode_words(distinct, pieces), "word").select("block", "number", "path", F.lit(None).cast(kind).alias("rows"))
     blocked = texts.mapInArrow(_word_blocks(joined, True), f"block long, number int, path binary, rows {kind}")
     return (numbered.union(blocked).repartition("block").sortWithinPartitions("block", "number")
-            .mapInArrow(_assemble(names, pieces.numbered), schema_with(rest, "pieces array<int>")))
+            .mapInArrow(_assemble(names, pieces.numbered, Speller(pieces) if decoded else None),
+                        schema_with(rest, "pieces array<int>" + ", text string" * decoded)))
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """`encoded` with `text`, what its `pieces` spell. Ids that the model lacks spell nothing; bytes
     that form no character are replaced by U+FFFD."""
-    spelled = dict(zip(pieces.ids, (t.encode() for t in pieces.texts), strict=True)) | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
-    size = np.zeros(max(spelled, default=0) + 2, np.int64)
-    for i, text in spelled.items():
-        size[i] = len(text)
-    data = np.frombuffer(b"".join(spelled[i] for i in sorted(spelled)), np.uint8)
-    first = np.cumsum(size) - size
+    speller = Speller(pieces)
     rest = encoded.drop("text")
     names = [*rest.columns, "text"]
 
@@ -238,11 +257,6 @@ def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
                 rows = batch.slice(at, 500)
                 lists = rows["pieces"].fill_null([])
                 ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-                ids = np.where((ids >= 0) & (ids < len(size)), ids, len(size) - 1)
-                chars = data[_ragged(first[ids], size[ids])].tobytes()
-                ends = np.concatenate([[0], np.cumsum(size[ids])])[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])]
-                # Without the space that encoding puts in front.
-                texts = [chars[a:b].removeprefix(b" ").decode(errors="replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names)
+                yield pa.RecordBatch.from_arrays([*rows.columns, speller.texts(ids, lists.value_lengths().to_numpy())], names)
 
     return rest.mapInArrow(decode, schema_with(rest, "text string"))

@@ -19,7 +19,7 @@ from caskmart.llm.line_dedup import drop_repeated_lines
 from caskmart.llm.near_duplicates import near_duplicates
 from caskmart.llm.quality_network import score_quality, train_quality_network
 from caskmart.llm.queries import PIECE_MODEL, QUALITY_SAMPLE, read
-from caskmart.llm.sentence_pieces import Pieces, decode_texts, encode_texts
+from caskmart.llm.sentence_pieces import Pieces, encode_texts
 from caskmart.session import new_run_dir
 
 
@@ -49,7 +49,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as ids of SentencePiece pieces, with the text that these decode to."""
     pieces = Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return decode_texts(encode_texts(docs, pieces), pieces)
+    return encode_texts(docs, pieces, decoded=True)
 
 
 STAGES = [
