@@ -22,13 +22,13 @@ from caskmart.llm.components import connected_components
 from caskmart.llm.text_arrays import LOWER, SPACE, SpanHasher, Texts, blocks, fixed_width, list_column, mixed, whole_groups
 from caskmart.session import shared_dir
 
-BANDS, ROWS = 20, 6
+HASHES = 120
 #: Members of a band's cell that meet in one group; larger cells meet block by block.
 BLOCK = 512
 
 _random = np.random.default_rng(20)
-FACTORS = _random.integers(0, 1 << 63, BANDS * ROWS, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-TERMS = _random.integers(0, 1 << 63, BANDS * ROWS, np.int64).astype(np.uint64)
+FACTORS = _random.integers(0, 1 << 63, HASHES, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+TERMS = _random.integers(0, 1 << 63, HASHES, np.int64).astype(np.uint64)
 
 
 def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,9 +50,16 @@ def shingles(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[kept], np.searchsorted(text[kept], np.arange(len(texts) + 1))
 
 
-def _sketches(size: int):
+def band_rows(similarity: float) -> int:
+    """Minima a band: the most with which sets this similar share no band in one of ten thousand cases at most."""
+    return next(r for r in (8, 6, 5, 4, 3, 2, 1) if r == 1 or (1 - similarity**r) ** (HASHES // r) <= 1e-4)
+
+
+def _sketches(size: int, rows: int):
     """One row a document: its set's fingerprint and size, hash minima (a byte each) and band keys."""
 
+    bands_each = HASHES // rows
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in blocks(batch["text"]):
@@ -60,16 +67,16 @@ def _sketches(size: int):
                 full = np.flatnonzero(np.diff(first))
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(sets + np.uint64(77)))])
                 node = mixed(np.diff(sums[first]) + np.diff(first).astype(np.uint64))
-                minima = np.empty((len(full), BANDS * ROWS), np.uint64)
+                minima = np.empty((len(full), HASHES), np.uint64)
                 for j, (factor, term) in enumerate(zip(FACTORS, TERMS, strict=True)):
                     if len(full):
                         minima[:, j] = np.minimum.reduceat(sets * factor + term, first[full])
                 minima = mixed(minima)
-                places = np.arange(1, ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                bands = mixed((minima.reshape(-1, BANDS, ROWS) * (places | np.uint64(1))).sum(2) + np.arange(BANDS, dtype=np.uint64))
+                places = np.arange(1, rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                bands = mixed((minima.reshape(-1, bands_each, rows) * (places | np.uint64(1))).sum(2) + np.arange(bands_each, dtype=np.uint64))
                 signature, keys = np.full(len(texts), None, object), np.zeros(len(texts), int)
                 signature[full] = [x.tobytes() for x in minima.astype(np.uint8)]
-                keys[full] = BANDS
+                keys[full] = bands_each
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(texts.row, len(texts)), batch["text_hash"].slice(texts.row, len(texts)),
                      pa.array(np.diff(first)), pa.array(node.view(np.int64)), pa.array(signature, pa.binary()),
@@ -81,7 +88,7 @@ def _sketches(size: int):
 
 def _enough(similarity: float) -> float:
     """Minima that two signatures share at least if their sets are this similar, but for one pair in a million."""
-    n = BANDS * ROWS
+    n = HASHES
     return n * similarity - 4.8 * (n * similarity * (1 - similarity)) ** 0.5
 
 
@@ -94,7 +101,7 @@ def _similar(x: np.ndarray, y: np.ndarray, similarity: float) -> bool:
 def _likely(rows: pa.Table, bounds: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of each cell, from different groups and sides, that share enough minima: (later, earlier, minima shared)."""
     group, side = rows["root"].to_numpy(), rows["side"].to_numpy()
-    minima = fixed_width(rows["signature"], np.uint8, BANDS * ROWS)
+    minima = fixed_width(rows["signature"], np.uint8, HASHES)
     place = np.arange(len(group)) - np.repeat(bounds[:-1], np.diff(bounds))
     for step in range(1, int(np.diff(bounds).max())):
         later = np.flatnonzero(place >= step)
@@ -184,7 +191,7 @@ def _cells(members: DataFrame, *more: str) -> DataFrame:
             .repartition("cell").sortWithinPartitions("cell", "node"))
 
 
-def near_duplicates(docs: DataFrame, *, similarity: float = 0.85, words: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, *, similarity: float = 0.8, words: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of `docs` (doc_id, text); other columns are ignored.
 
     Documents are linked if their sets of `words`-word shingles have at least this
@@ -196,7 +203,7 @@ def near_duplicates(docs: DataFrame, *, similarity: float = 0.85, words: int = 5
     shared_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    rows = texts.mapInArrow(_sketches(words), f"doc_id {kind}, text_hash long, n_shingles long, node long, signature binary, bands array<long>").checkpoint()
+    rows = texts.mapInArrow(_sketches(words, band_rows(similarity)), f"doc_id {kind}, text_hash long, n_shingles long, node long, signature binary, bands array<long>").checkpoint()
     nodes = (rows.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_hash")).alias("row"),
                   F.first("signature").alias("signature"), F.first("bands").alias("bands")))
