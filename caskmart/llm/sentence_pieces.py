@@ -9,6 +9,8 @@ itself exactly.
 
 Documents refer to words by numbers that hold within a block of texts. Only those
 numbers, each block's distinct words and their pieces are shuffled, never a text.
+Words that many blocks share are encoded once, up front, and every task gets their
+pieces; which words these are changes what is shuffled, not the result.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskmart.llm.text_arrays import SpanHasher, Texts, blocks, list_column, schema_with, whole_groups
@@ -31,6 +33,9 @@ MAX_WORD = 64
 PIECE = 1 << 24
 MAX_PIECES = 1 << 18
 BLOCK_BYTES = 8 << 20
+#: Words whose pieces every task gets, at most, and the share of texts (one in so many) that they are chosen by.
+COMMON_WORDS = 1 << 18
+COMMON_SHARE = 8
 SPACE = ord(" ")
 
 
@@ -72,6 +77,31 @@ class Pieces:
         return spark.createDataFrame(rows).select(F.xxhash64("piece").alias("hash"), "number")
 
 
+@dataclass
+class CommonWords:
+    """Words that many blocks share, numbered from 0, with their pieces' ids one word after the other."""
+
+    hashes: np.ndarray
+    ids: np.ndarray
+    sizes: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.order = np.argsort(self.hashes).astype(np.int32)
+        self.hashes = self.hashes[self.order]
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Each word's number, or -1."""
+        place = np.searchsorted(self.hashes, hashes)
+        found = (place < len(self)) & (np.append(self.hashes, np.uint64(0))[place] == hashes)
+        return np.where(found, np.append(self.order, -1)[place], -1)
+
+
+NO_WORDS = CommonWords(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int64))
+
+
 def _ragged(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """first[i], first[i] + 1, ... for size[i] numbers, one i after the other."""
     ends = np.cumsum(size)
@@ -94,8 +124,9 @@ def cut_words(texts: Texts, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return data, start[:-1], start[1:], np.searchsorted(offsets, start[:-1], "right") - 1
 
 
-def _word_blocks(joined: np.ndarray, with_texts: bool):
-    """Each block's distinct words with their numbers, the frequent ones first; or each block's texts as such numbers."""
+def _word_blocks(joined: np.ndarray, common: CommonWords, with_texts: bool):
+    """Each block's distinct words but the common ones, with their numbers, the frequent ones first;
+    or each block's texts as such numbers. The common words' numbers come before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = 0
@@ -118,24 +149,26 @@ def _word_blocks(joined: np.ndarray, with_texts: bool):
                 order = np.argsort(hashes)
                 hashes = hashes[order]
                 head = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(order)]
-                first = order[head]  # an occurrence of each distinct word
+                number = common.numbers(hashes[head])
                 del hashes
-                rank = np.empty(len(first), np.uint32)
-                rank[np.argsort(-np.diff(np.append(np.flatnonzero(head), len(order))), kind="stable")] = np.arange(len(first))
+                own = np.flatnonzero(number < 0)
+                uses = np.diff(np.append(np.flatnonzero(head), len(order)))[own]
+                number[own[np.argsort(-uses, kind="stable")]] = len(common) + np.arange(len(own))
                 if with_texts:
                     numbers = np.empty(len(order), np.uint32)
-                    numbers[order] = rank[np.cumsum(head) - 1]
+                    numbers[order] = number[np.cumsum(head) - 1]
                     # Byte by byte: the higher bytes of most numbers are 0 and compress well.
                     numbers = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T).tobytes()
                     rows = pa.RecordBatch.from_arrays(batch.slice(large.row, len(large)).columns[2:], batch.schema.names[2:]).to_struct_array()
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([block]), pa.array([-1], pa.int32()), pa.array([np.concatenate(counts).tobytes() + numbers], pa.binary()), list_column(rows, np.array([len(rows)]))],
                         ["block", "number", "path", "rows"])
-                elif len(first):
+                elif len(own):
+                    first = order[head][own]  # an occurrence of each word
                     start, size = np.concatenate(starts)[first], np.concatenate(sizes)[first].astype(np.int32)
                     ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                     words = pa.StringArray.from_buffers(len(first), pa.py_buffer(ends), pa.py_buffer(np.concatenate(chars)[_ragged(start, size)]))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block)), pa.array(rank.view(np.int32)), words], ["block", "number", "word"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block)), pa.array(number[own].astype(np.int32)), words], ["block", "number", "word"])
 
     return run
 
@@ -192,7 +225,35 @@ class Speller:
         return pa.array([chars[a:b].removeprefix(b" ").decode(errors="replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
 
-def _assemble(names: list[str], ids_by_number: np.ndarray, speller: Speller | None):
+def _unpacked(paths: pa.Array, ids_by_number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of packed paths, one path after the other, and how many each path has."""
+    packed = np.frombuffer(b"".join(paths.to_pylist()), np.uint8).reshape(-1, 3).astype(np.int32)
+    sizes = np.diff(np.frombuffer(paths.buffers()[1], np.int32)[paths.offset : paths.offset + len(paths) + 1]) // 3
+    return ids_by_number[(packed[:, 0] << 16) + (packed[:, 1] << 8) + packed[:, 2]], sizes
+
+
+def common_words(texts: DataFrame, pieces: Pieces) -> CommonWords:
+    """The words that most blocks of a share of `texts` (part, text) have, at most COMMON_WORDS, with their pieces."""
+    spark, groups = texts.sparkSession, 256
+    share = texts.where(F.pmod(F.xxhash64("text"), F.lit(COMMON_SHARE)) == 0).select("part", "text")
+    # Each group of words gives its own best, so that no task ranks all words.
+    best = Window.partitionBy(F.pmod(F.xxhash64("word"), F.lit(groups))).orderBy(F.desc("blocks"), "number", "word")
+    words = (share.mapInArrow(_word_blocks(pieces.joined(), NO_WORDS, False), "block long, number int, word string")
+             .groupBy("word").agg(F.count("*").alias("blocks"), F.min("number").alias("number"))
+             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= COMMON_WORDS // groups)
+             .select("word", "place").toArrow().sort_by("place"))
+    if not len(words):
+        return NO_WORDS
+    # A lattice is far more work than its word's size tells: dealt out to a fixed number of tasks.
+    dealt = spark.createDataFrame(words).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "word")
+    encoded = encode_words(dealt.select("word"), pieces).join(dealt, "word").select("word", "place", "path").toArrow().sort_by("place").combine_chunks()
+    ids, sizes = _unpacked(encoded["path"].chunk(0), pieces.numbered)
+    spelled = [w.encode() for w in encoded["word"].to_pylist()]
+    ends = np.cumsum([len(w) for w in spelled])
+    return CommonWords(SpanHasher(np.frombuffer(b"".join(spelled), np.uint8))(np.append(0, ends[:-1]), ends), ids, sizes)
+
+
+def _assemble(names: list[str], ids_by_number: np.ndarray, common: CommonWords, speller: Speller | None):
     """A block's texts from its words' pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,9 +264,7 @@ def _assemble(names: list[str], ids_by_number: np.ndarray, speller: Speller | No
                 docs = pa.RecordBatch.from_struct_array(group["rows"].chunk(0)[0].values)
                 counts = np.frombuffer(texts, np.int32, len(docs))
                 numbers = np.frombuffer(texts, np.uint8, offset=4 * len(docs)).reshape(4, -1).T.copy().view(np.uint32).reshape(-1)
-                packed = np.frombuffer(b"".join(words.to_pylist()), np.uint8).reshape(-1, 3).astype(np.int32)
-                ids = ids_by_number[(packed[:, 0] << 16) + (packed[:, 1] << 8) + packed[:, 2]]
-                sizes = np.diff(np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]) // 3
+                ids, sizes = map(np.concatenate, zip((common.ids, common.sizes), _unpacked(words, ids_by_number), strict=True))
                 first = np.cumsum(sizes) - sizes
                 word = 0
                 # In parts, as the encoding can be larger than the texts.
@@ -234,13 +293,14 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, decoded: bool = False) -> D
     # Both passes read the same columns, so that their blocks are the same.
     texts = docs.select(F.spark_partition_id().alias("part"), "text", *names)
     kind = f"array<{rest.schema.simpleString()}>"
-    words = texts.mapInArrow(_word_blocks(joined, False), "block long, number int, word string").repartition("word")
+    common = common_words(texts, pieces)
+    words = texts.mapInArrow(_word_blocks(joined, common, False), "block long, number int, word string").repartition("word")
     # With a use of all columns, so that the words are dealt out once for both sides of the join.
     distinct = words.groupBy("word").agg(F.max(F.struct("block", "number")).alias("last")).where("last is not null").select("word")
     numbered = words.join(encode_words(distinct, pieces), "word").select("block", "number", "path", F.lit(None).cast(kind).alias("rows"))
-    blocked = texts.mapInArrow(_word_blocks(joined, True), f"block long, number int, path binary, rows {kind}")
+    blocked = texts.mapInArrow(_word_blocks(joined, common, True), f"block long, number int, path binary, rows {kind}")
     return (numbered.union(blocked).repartition("block").sortWithinPartitions("block", "number")
-            .mapInArrow(_assemble(names, pieces.numbered, Speller(pieces) if decoded else None),
+            .mapInArrow(_assemble(names, pieces.numbered, common, Speller(pieces) if decoded else None),
                         schema_with(rest, "pieces array<int>" + ", text string" * decoded)))
 
 
