@@ -7,6 +7,9 @@ window) come from the newest successful row of `build_runs`, so an ad-hoc
 run reproduces the scheduled build. Jobs that store tables write them under
 a fresh folder inside the cluster's shared checkpoint folder and return what
 they stored, read back.
+
+`build_mart` can store the mart in a folder of your choice, `mart_dir`. Jobs that
+accept `mart_dir` too then read its tables instead of building them from raw lines.
 """
 
 from __future__ import annotations
@@ -111,10 +114,16 @@ def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.health_report(staged_lines(spark, data_dir, p), p.as_of)
 
 
-def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole build into a fresh folder; rows written per table."""
+def build_mart(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Run the whole build; rows written per table. The tables in `mart_dir`
+    are replaced one by one, each whole; without it a fresh folder is used."""
     p = load_params(spark, data_dir)
-    return build.build_mart(spark, readers.invoice_lines(spark, data_dir), new_run_dir(spark, "mart"), p)
+    return build.build_mart(spark, readers.invoice_lines(spark, data_dir), mart_dir or new_run_dir(spark, "mart"), p)
+
+
+def stored(spark: SparkSession, mart_dir: str, table: str) -> DataFrame:
+    """A table of the mart that `build_mart` stored in `mart_dir`."""
+    return tables.read_table(spark, build.MartPaths(mart_dir)[table])
 
 
 FACT_RANGE = (dt.date(2024, 3, 10), dt.date(2024, 6, 20))
@@ -138,17 +147,20 @@ def fact_line_rows(spark: SparkSession, data_dir: str, params: BuildParams | Non
     return dashboard.fact_lines(staged_lines(spark, data_dir, params))
 
 
-def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_overview(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     p = load_params(spark, data_dir)
-    return dashboard.kpi_overview(fact_line_rows(spark, data_dir, p), p.markup)
+    lines = stored(spark, mart_dir, "sales_fact") if mart_dir else fact_line_rows(spark, data_dir, p)
+    return dashboard.kpi_overview(lines, p.markup)
 
 
-def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.sales_trend(wide_rows(spark, data_dir), "year_month")
+def sales_trend(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    wide = stored(spark, mart_dir, "sales_wide") if mart_dir else wide_rows(spark, data_dir)
+    return dashboard.sales_trend(wide, "year_month")
 
 
-def profit_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.profit_breakdown(wide_rows(spark, data_dir), "product_category")
+def profit_breakdown(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    wide = stored(spark, mart_dir, "sales_wide") if mart_dir else wide_rows(spark, data_dir)
+    return dashboard.profit_breakdown(wide, "product_category")
 
 
 def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +214,9 @@ def store_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_commit(spark, tables.write_by_month(summary, path, "order_date"))
 
 
-def store_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_tier_summary(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    if mart_dir:
+        return dashboard.store_tier_summary(stored(spark, mart_dir, "store_dim"))
     p = load_params(spark, data_dir)
     return dashboard.store_tier_summary(marts.store_dim(staged_lines(spark, data_dir, p), p))
 

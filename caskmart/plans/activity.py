@@ -53,19 +53,29 @@ def store_rolling_revenue(lines: DataFrame, days: int = 28) -> DataFrame:
 def store_abc_class(lines: DataFrame, a_share: float = 0.80, b_share: float = 0.95) -> DataFrame:
     """ABC classes by place in the cumulative revenue distribution.
 
-    The ranking is global, so it runs as one ordered window over the
-    per-store aggregate: one row per store, bounded by the store count.
+    Stores are ranked within bands of similar revenue, side by side; each band
+    starts from the totals of the bands above it. Bands are sixteenths of a
+    power of two, so their number does not grow with the stores.
     """
     per = lines.where(F.col("store_id").isNotNull()).groupBy(
-        F.col("store_id").alias("store_number")).agg(F.sum(REV).alias("revenue"))
-    order = Window.orderBy(F.col("revenue").desc(), F.col("store_number").asc())
+        F.col("store_id").alias("store_number")).agg(F.sum(REV).alias("revenue")).withColumn(
+        "_band", F.floor(16 * F.log2("revenue")))
+    above = Window.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bands = per.groupBy("_band").agg(F.count(F.lit(1)).alias("_n"), F.sum("revenue").alias("_sum")).select(
+        "_band",
+        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_stores_above"),
+        F.coalesce(F.sum("_sum").over(above), F.lit(0.0)).alias("_above"),
+        F.sum("_sum").over(every).alias("_total"),
+    )
+    order = Window.partitionBy("_band").orderBy(F.col("revenue").desc(), F.col("store_number").asc())
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per.select(
+    ranked = per.join(F.broadcast(bands), "_band").select(
         "store_number",
-        F.row_number().over(order).cast("long").alias("rank"),
+        (F.col("_stores_above") + F.row_number().over(order)).cast("long").alias("rank"),
         "revenue",
-        F.coalesce(F.sum("revenue").over(before), F.lit(0.0)).alias("_before"),
-        F.sum("revenue").over(Window.partitionBy(F.lit(1))).alias("_total"),
+        (F.col("_above") + F.coalesce(F.sum("revenue").over(before), F.lit(0.0))).alias("_before"),
+        "_total",
     )
     share = F.try_divide(F.col("_before"), F.col("_total"))
     return ranked.select(

@@ -3,11 +3,11 @@
 A stored table is a folder:
 
     <path>/_data/<version>/...        Parquet files written by one run
-    <path>/_commits/                  one small Parquet record per commit
+    <path>/_commits/version=<version> one small Parquet record per commit
 
 A run writes its files into a fresh version folder and, only after Spark has
 committed that write, appends a commit record naming it. Readers resolve the
-newest commit, so they never see a half-written table, and a run that stops
+newest commit by its name and read that one record, so they never see a half-written table, and a run that stops
 part way leaves only an unreferenced folder: running it again publishes the
 same table. Old versions stay on storage for rollback; their retention is an
 operations choice, so nothing here deletes data.
@@ -128,25 +128,22 @@ def commit_log(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def latest_commit(spark: SparkSession, path: str) -> Commit | None:
-    """The newest commit of a table, or None if it has none yet. Reads one
-    row of the commit log, whose size grows with runs, not with data."""
+    """The newest commit of a table, or None if it has none yet. Versions sort
+    by time, so it is found among the file names and only its record is read."""
     log = commit_log(spark, path)
-    if log is None:
+    versions = [f.rsplit("/version=", 1)[1].split("/")[0] for f in log.inputFiles()] if log is not None else []
+    if not versions:
         return None
-    try:
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-    except Exception as exc:
-        if _is_missing(exc):
-            return None
-        raise
-    return Commit.from_record(path, rows[0].asDict()) if rows else None
+    commits = _commits_path(path)
+    newest = spark.read.schema(COMMIT_SCHEMA).option("basePath", commits).parquet(f"{commits}/version={max(versions)}")
+    return Commit.from_record(path, newest.first().asDict())
 
 
 def _append_commit(spark: SparkSession, commit: Commit) -> Commit:
     record = [(commit.version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), commit.partition_col,
                commit.parts, commit.schema.json(), commit.note, commit.rows)]
     (spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(_commits_path(commit.path)))
+     .write.mode("append").partitionBy("version").parquet(_commits_path(commit.path)))
     return commit
 
 
