@@ -79,11 +79,9 @@ class Pieces:
 
 @dataclass
 class CommonWords:
-    """Words that many blocks share, numbered from 0, with their pieces' ids one word after the other."""
+    """Words that many blocks share, numbered from 0 in the order given."""
 
     hashes: np.ndarray
-    ids: np.ndarray
-    sizes: np.ndarray
 
     def __post_init__(self) -> None:
         self.order = np.argsort(self.hashes).astype(np.int32)
@@ -99,7 +97,7 @@ class CommonWords:
         return np.where(found, np.append(self.order, -1)[place], -1)
 
 
-NO_WORDS = CommonWords(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int64))
+NO_WORDS = CommonWords(np.zeros(0, np.uint64))
 
 
 def _ragged(first: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -227,13 +225,14 @@ class Speller:
 
 def _unpacked(paths: pa.Array, ids_by_number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of packed paths, one path after the other, and how many each path has."""
-    packed = np.frombuffer(b"".join(paths.to_pylist()), np.uint8).reshape(-1, 3).astype(np.int32)
-    sizes = np.diff(np.frombuffer(paths.buffers()[1], np.int32)[paths.offset : paths.offset + len(paths) + 1]) // 3
-    return ids_by_number[(packed[:, 0] << 16) + (packed[:, 1] << 8) + packed[:, 2]], sizes
+    ends = np.frombuffer(paths.buffers()[1], np.int32)[paths.offset : paths.offset + len(paths) + 1]
+    packed = np.frombuffer(paths.buffers()[2], np.uint8)[ends[0] : ends[-1]].reshape(-1, 3).astype(np.int32)
+    return ids_by_number[(packed[:, 0] << 16) + (packed[:, 1] << 8) + packed[:, 2]], np.diff(ends) // 3
 
 
-def common_words(texts: DataFrame, pieces: Pieces) -> CommonWords:
-    """The words that most blocks of a share of `texts` (part, text) have, at most COMMON_WORDS, with their pieces."""
+def common_words(texts: DataFrame, pieces: Pieces) -> tuple[CommonWords, np.ndarray, np.ndarray]:
+    """The words that most blocks of a share of `texts` (part, text) have, at most COMMON_WORDS;
+    their pieces' ids, one word after the other; and how many ids each word has."""
     spark, groups = texts.sparkSession, 256
     share = texts.where(F.pmod(F.xxhash64("text"), F.lit(COMMON_SHARE)) == 0).select("part", "text")
     # Each group of words gives its own best, so that no task ranks all words.
@@ -243,17 +242,16 @@ def common_words(texts: DataFrame, pieces: Pieces) -> CommonWords:
              .withColumn("place", F.row_number().over(best)).where(F.col("place") <= COMMON_WORDS // groups)
              .select("word", "place").toArrow().sort_by("place"))
     if not len(words):
-        return NO_WORDS
+        return NO_WORDS, np.zeros(0, np.int32), np.zeros(0, np.int32)
     # A lattice is far more work than its word's size tells: dealt out to a fixed number of tasks.
     dealt = spark.createDataFrame(words).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "word")
     encoded = encode_words(dealt.select("word"), pieces).join(dealt, "word").select("word", "place", "path").toArrow().sort_by("place").combine_chunks()
     ids, sizes = _unpacked(encoded["path"].chunk(0), pieces.numbered)
-    spelled = [w.encode() for w in encoded["word"].to_pylist()]
-    ends = np.cumsum([len(w) for w in spelled])
-    return CommonWords(SpanHasher(np.frombuffer(b"".join(spelled), np.uint8))(np.append(0, ends[:-1]), ends), ids, sizes)
+    hashes = [SpanHasher(part.data)(part.offsets[:-1], part.offsets[1:]) for part in blocks(encoded["word"].chunk(0), 1 << 18)]
+    return CommonWords(np.concatenate(hashes)), ids, sizes
 
 
-def _assemble(names: list[str], ids_by_number: np.ndarray, common: CommonWords, speller: Speller | None):
+def _assemble(names: list[str], ids_by_number: np.ndarray, common: tuple[np.ndarray, np.ndarray], speller: Speller | None):
     """A block's texts from its words' pieces."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,7 +262,7 @@ def _assemble(names: list[str], ids_by_number: np.ndarray, common: CommonWords,
                 docs = pa.RecordBatch.from_struct_array(group["rows"].chunk(0)[0].values)
                 counts = np.frombuffer(texts, np.int32, len(docs))
                 numbers = np.frombuffer(texts, np.uint8, offset=4 * len(docs)).reshape(4, -1).T.copy().view(np.uint32).reshape(-1)
-                ids, sizes = map(np.concatenate, zip((common.ids, common.sizes), _unpacked(words, ids_by_number), strict=True))
+                ids, sizes = map(np.concatenate, zip(common, _unpacked(words, ids_by_number), strict=True))
                 first = np.cumsum(sizes) - sizes
                 word = 0
                 # In parts, as the encoding can be larger than the texts.
@@ -293,14 +291,14 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, decoded: bool = False) -> D
     # Both passes read the same columns, so that their blocks are the same.
     texts = docs.select(F.spark_partition_id().alias("part"), "text", *names)
     kind = f"array<{rest.schema.simpleString()}>"
-    common = common_words(texts, pieces)
+    common, ids, sizes = common_words(texts, pieces)
     words = texts.mapInArrow(_word_blocks(joined, common, False), "block long, number int, word string").repartition("word")
     # With a use of all columns, so that the words are dealt out once for both sides of the join.
     distinct = words.groupBy("word").agg(F.max(F.struct("block", "number")).alias("last")).where("last is not null").select("word")
     numbered = words.join(encode_words(distinct, pieces), "word").select("block", "number", "path", F.lit(None).cast(kind).alias("rows"))
     blocked = texts.mapInArrow(_word_blocks(joined, common, True), f"block long, number int, path binary, rows {kind}")
     return (numbered.union(blocked).repartition("block").sortWithinPartitions("block", "number")
-            .mapInArrow(_assemble(names, pieces.numbered, common, Speller(pieces) if decoded else None),
+            .mapInArrow(_assemble(names, pieces.numbered, (ids, sizes), Speller(pieces) if decoded else None),
                         schema_with(rest, "pieces array<int>" + ", text string" * decoded)))
 
 
