@@ -7,14 +7,20 @@ occurs once rules out all strings around it. Where surroundings of an anchor are
 as a whole, a hash says so. The other surroundings are cut from the texts and brought
 together by anchor. There, each arriving batch gets a sorted index of its suffixes,
 which is scanned against the existing levels; levels of equal size are merged.
+
+An index holds all strings around its anchor. Where an anchor has very many surroundings,
+the fingerprints of their strings are dealt out and sorted instead, so that equal ones are
+neighbours and no task has to hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +29,10 @@ from caskmart.session import shared_dir
 
 #: Bytes that an anchor covers.
 ANCHOR = 32
+#: Surroundings that an anchor's index holds, at most; the strings of more are dealt out one by one.
+HELD = 1 << 14
+#: Strings that are dealt out at a time.
+DEALT = 1 << 18
 
 
 def anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -110,20 +120,79 @@ def _find_anchors(length: int):
     return find
 
 
+def _dealt(anchor: np.ndarray, around: np.ndarray, place: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+    """Strings by fingerprint. Of equal ones, one goes to meet those of other tasks; the others are
+    known to stand twice and go anywhere, so that no fingerprint is too frequent for a task."""
+    _, first, number, n = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+    meets = np.zeros(len(prints), bool)
+    meets[first] = True
+    prints = np.where(meets, prints, mixed(around + place.astype(np.uint64)))
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(x.view(np.int64)) for x in (anchor, around, prints)), pa.array(place.astype(np.int32)), pa.array(n[number] > 1), pa.nulls(len(prints), pa.binary())],
+        ["anchor", "around", "print", "place", "twice", "string"])
+
+
 def _cut(length: int):
-    """The bytes of each wanted surrounding."""
+    """The bytes of each wanted surrounding, or all its strings' fingerprints where its anchor has many."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held, n_held = [], 0
             for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
                 data = text.as_buffer().to_pybytes()
                 wanted = pa.RecordBatch.from_struct_array(wanted.values)
-                strings = [data[a : a + n + length - 1] for a, n in zip(wanted["first"].to_pylist(), wanted["count"].to_pylist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([wanted["anchor"], wanted["around"], pa.array(strings, pa.binary())], ["anchor", "around", "string"])
+                many = wanted.filter(wanted["many"])
+                if len(many):
+                    anchor, around = (many[x].to_numpy().view(np.uint64) for x in ("anchor", "around"))
+                    count = many["count"].to_numpy().astype(np.int64)
+                    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                    start = place + np.repeat(many["first"].to_numpy(), count)
+                    anchor = np.repeat(anchor, count)
+                    prints = mixed(SpanHasher(np.frombuffer(data, np.uint8))(start, start + length) + anchor)
+                    held.append((anchor, np.repeat(around, count), place, prints))
+                    n_held += len(place)
+                    if n_held >= DEALT:
+                        yield _dealt(*map(np.concatenate, zip(*held, strict=True)))
+                        held, n_held = [], 0
+                few = wanted.filter(pc.invert(wanted["many"]))
+                strings = [data[a : a + n + length - 1] for a, n in zip(few["first"].to_pylist(), few["count"].to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [few["anchor"], few["around"], *(pa.nulls(len(few), x) for x in (pa.int64(), pa.int32(), pa.bool_())), pa.array(strings, pa.binary())],
+                    ["anchor", "around", "print", "place", "twice", "string"])
+            if held:
+                yield _dealt(*map(np.concatenate, zip(*held, strict=True)))
 
     return cut
 
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which dealt-out strings stand twice, from rows sorted by fingerprint and anchor."""
+    last = None  # the row before, which may equal the next one
+
+    def results(rows: pa.Table, twice: np.ndarray) -> pa.RecordBatch:
+        rows = rows.filter(pa.array(twice)).combine_chunks()
+        place = rows["place"].to_numpy()
+        runs = pa.StructArray.from_arrays([pa.array(place), pa.array(place + np.int32(1))], ["first", "end"])
+        columns = [pa.array(rows[x].to_numpy()) for x in ("anchor", "around")]
+        return pa.RecordBatch.from_arrays([*columns, list_column(runs, np.ones(len(rows), int))], ["anchor", "around", "runs"])
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch] if last is None else [last[0], batch])
+        prints, anchor = rows["print"].to_numpy(), rows["anchor"].to_numpy()
+        twice = rows["twice"].to_numpy().copy()
+        if last is not None:
+            twice[0] = last[1]
+        same = (prints[1:] == prints[:-1]) & (anchor[1:] == anchor[:-1])
+        twice[1:] |= same
+        twice[:-1] |= same
+        yield results(rows.slice(0, len(rows) - 1), twice[:-1])
+        last = batch.slice(len(batch) - 1), twice[-1]
+    if last is not None:
+        yield results(pa.Table.from_batches([last[0]]), np.array([last[1]]))
+
+
 def _match(length: int):
     """Which strings of each surrounding stand in another surrounding of the anchor too."""
 
@@ -134,7 +203,13 @@ def _match(length: int):
             rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
             return pa.RecordBatch.from_arrays([rows["anchor"], rows["around"], _runs(levels.repeated, np.concatenate(bounds))], ["anchor", "around", "runs"])
 
+        dealt = []
         for batch in batches:
+            # Surroundings come first, then strings that were dealt out.
+            whole = batch["print"].null_count
+            if whole < len(batch):
+                dealt.append(batch.slice(whole))
+            batch = batch.slice(0, whole)
             keys = batch["anchor"].to_numpy(zero_copy_only=False)
             # Up to the last anchor's first row, all surroundings of each anchor have come.
             cuts = [0, int(np.searchsorted(keys, keys[-1])), len(keys)] if len(keys) else []
@@ -153,8 +228,12 @@ def _match(length: int):
                 bounds.append(ends + len(levels.repeated))
                 levels.add(mixed(SpanHasher(texts.data)(start, start + length) + anchor))
                 held.append(part.select(["anchor", "around"]))
+            if dealt:
+                break
         if held:
             yield results()
+        del levels, held, bounds
+        yield from _neighbours(chain(dealt, batches))
 
     return match
 
@@ -198,14 +277,15 @@ def remove_repeated_passages(docs: DataFrame, *, length: int = 200) -> DataFrame
 
     place = F.struct("key", "check", "first", "count")
     around = found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(place).alias("place"))
-    differ = around.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    wanted = (around.join(differ, "anchor").select("place.*", "anchor", "around")
-              .groupBy("key", "check").agg(F.collect_list(F.struct("anchor", "around", "first", "count")).alias("wanted")))
+    differ = around.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > HELD).alias("many"))
+    wanted = (around.join(differ, "anchor").select("place.*", "anchor", "around", "many")
+              .groupBy("key", "check").agg(F.collect_list(F.struct("anchor", "around", "first", "count", "many")).alias("wanted")))
     # With all columns, so that the texts are dealt out once for both joins.
     strings = keyed.join(wanted.select(F.col("key").alias("_key"), F.col("check").alias("_check"), "wanted"), ["_key", "_check"])
-    matched = (strings.mapInArrow(_cut(length), "anchor long, around long, string binary")
-               .repartition("anchor").sortWithinPartitions("anchor")
-               .mapInArrow(_match(length), "anchor long, around long, runs array<struct<first: int, end: int>>"))
+    matched = (strings.mapInArrow(_cut(length), "anchor long, around long, print long, place int, twice boolean, string binary")
+               .repartition(F.coalesce("print", "anchor")).sortWithinPartitions(F.asc_nulls_first("print"), "anchor")
+               .mapInArrow(_match(length), "anchor long, around long, runs array<struct<first: int, end: int>>")
+               .groupBy("anchor", "around").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
     all_of_it = F.array(F.struct(F.col("first"), (F.col("first") + F.col("count")).alias("end")))
     some_of_it = F.transform("runs", lambda x: F.struct((F.col("first") + x["first"]).alias("first"), (F.col("first") + x["end"]).alias("end")))
