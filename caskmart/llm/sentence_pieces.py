@@ -7,6 +7,10 @@ the best path: the fewest pieces, and among these paths the lowest sum of their
 Characters that no piece has are spelled in byte pieces, so every text decodes to
 itself exactly.
 
+Parts of more than 64 characters, such as long links or scripts without spaces, are
+cut every 64 characters, also where a piece spans the cut. Each stretch gets its best
+path, but the whole part may have a better one.
+
 Documents refer to words by numbers that hold within a block of texts. Only those
 numbers, each block's distinct words and their pieces are shuffled, never a text.
 Words that many blocks share are encoded once, up front, and every task gets their
