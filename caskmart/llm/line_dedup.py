@@ -59,7 +59,8 @@ def repeated_lines(docs: DataFrame, *, min_documents: int, keep_first: bool) ->
             .groupBy("doc_id", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("part", "bits"))).alias("dropped")))
 
 
-def drop_repeated_lines(docs: DataFrame, *, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, min_documents: int = 10, keep_first: bool = False,
+                        whole_above: float = 1.0) -> DataFrame:
     """`docs` with `text` freed from lines that `min_documents` or more documents share.
 
     All their occurrences go, or with `keep_first` all but the first by id and
@@ -67,7 +68,9 @@ def drop_repeated_lines(docs: DataFrame, *, min_documents: int = 10, keep_first:
     blank lines stay. `n_lines` counts a text's lines, `n_dropped` those gone;
     columns of these names are replaced. Every row stays: NULL reads as the
     empty text, which is one blank line. Rows equal in id and text are one
-    document, and lose the same lines.
+    document, and lose the same lines. A text that would lose more than the share
+    `whole_above` of its characters stays whole: it is a copy rather than a text
+    with borrowed lines.
     """
     found = repeated_lines(docs, min_documents=min_documents, keep_first=keep_first)
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("dropped").alias("_dropped"))
@@ -79,6 +82,8 @@ def drop_repeated_lines(docs: DataFrame, *, min_documents: int = 10, keep_first:
         return F.getbit(bits, F.pmod(i, F.lit(64))) == 0
 
     rest = F.when(F.col("_dropped").isNull(), lines).otherwise(F.filter(lines, kept))
+    if whole_above < 1:
+        rest = F.when(F.length(F.array_join(rest, "\n")) >= (1 - whole_above) * F.length("text"), rest).otherwise(lines)
     joined = docs.drop("n_lines", "n_dropped").join(found, here, "left")
     return (joined.withColumns({"_rest": rest, "n_lines": F.size(lines).cast("long")})
             .withColumns({"text": F.array_join("_rest", "\n"), "n_dropped": F.col("n_lines") - F.size("_rest")})

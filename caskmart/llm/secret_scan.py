@@ -26,6 +26,7 @@ from caskmart.llm.text_arrays import LOWER, Texts, blocks, byte_table, list_colu
 BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 HEX = byte_table(b"0123456789abcdef")
 HEX_RUN = re.compile(rb"[0-9a-f]+")
+TOKEN_RUN = re.compile(rb"eyJ[A-Za-z0-9_-]*")
 
 
 def _crc_suffix(match: re.Match) -> bool:
@@ -107,6 +108,8 @@ def secrets_in(texts: Texts) -> list[tuple[int, int, int, int]]:
             after[kind] = match.end()
             if holds(match):
                 found.append((text, match.start(), numbers[kind], match.end()))
+        elif kind == "web_token" and (run := TOKEN_RUN.match(data, place, int(texts.offsets[text + 1]))):
+            after[kind] = run.end()  # every start in this run ends at the same place, and so fails too
     return sorted(found)
 
 
