@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskmart.functions.calendar import day_spine
-from caskmart.functions.columns import invoice_of, month_start, upper_trim
+from caskmart.functions.columns import exact_sum, invoice_of, month_start, upper_trim
 from caskmart.plans.dashboard import BOTTLES, REV
 
 
@@ -55,17 +55,18 @@ def store_abc_class(lines: DataFrame, a_share: float = 0.80, b_share: float = 0.
 
     Stores are ranked within bands of similar revenue, side by side; each band
     starts from the totals of the bands above it. Bands are sixteenths of a
-    power of two, so their number does not grow with the stores.
+    power of two, so their number does not grow with the stores. All totals are
+    exact sums: equal revenues tie in any row order.
     """
     per = lines.where(F.col("store_id").isNotNull()).groupBy(
-        F.col("store_id").alias("store_number")).agg(F.sum(REV).alias("revenue")).withColumn(
+        F.col("store_id").alias("store_number")).agg(exact_sum(REV).alias("revenue")).withColumn(
         "_band", F.floor(16 * F.log2("revenue")))
     above = Window.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = per.groupBy("_band").agg(F.count(F.lit(1)).alias("_n"), F.sum("revenue").alias("_sum")).select(
         "_band",
         F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_stores_above"),
-        F.coalesce(F.sum("_sum").over(above), F.lit(0.0)).alias("_above"),
+        F.coalesce(F.sum("_sum").over(above), F.lit(0)).alias("_above"),
         F.sum("_sum").over(every).alias("_total"),
     )
     order = Window.partitionBy("_band").orderBy(F.col("revenue").desc(), F.col("store_number").asc())
@@ -73,11 +74,11 @@ def store_abc_class(lines: DataFrame, a_share: float = 0.80, b_share: float = 0.
     ranked = per.join(F.broadcast(bands), "_band").select(
         "store_number",
         (F.col("_stores_above") + F.row_number().over(order)).cast("long").alias("rank"),
-        "revenue",
-        (F.col("_above") + F.coalesce(F.sum("revenue").over(before), F.lit(0.0))).alias("_before"),
+        F.col("revenue").cast("double").alias("revenue"),
+        (F.col("_above") + F.coalesce(F.sum("revenue").over(before), F.lit(0))).alias("_before"),
         "_total",
     )
-    share = F.try_divide(F.col("_before"), F.col("_total"))
+    share = F.try_divide(F.col("_before").cast("double"), F.col("_total").cast("double"))
     return ranked.select(
         "store_number", "rank", "revenue", share.alias("prior_share"),
         F.when(share < a_share, "A").when(share < b_share, "B").otherwise("C").alias("abc_class"))

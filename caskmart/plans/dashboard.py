@@ -110,11 +110,11 @@ def top_stores_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
     merge of k rows per partition, so no task ever holds all stores.
     """
     per_store = lines.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(
-        F.sum(REV).alias("revenue"), F.count(F.lit(1)).cast("long").alias("lines"))
+        exact_sum(REV).alias("revenue"), F.count(F.lit(1)).cast("long").alias("lines"))
     top = per_store.orderBy(F.col("revenue").desc(), F.col("store_id").asc()).limit(k)
     w = Window.orderBy(F.col("revenue").desc(), F.col("store_id").asc())
     return top.select(F.row_number().over(w).cast("long").alias("rank"),
-                      F.col("store_id").alias("store_number"), "revenue", "lines")
+                      F.col("store_id").alias("store_number"), F.col("revenue").cast("double").alias("revenue"), "lines")
 
 
 def top_products_per_category(lines: DataFrame, k: int = 5) -> DataFrame:
@@ -125,10 +125,10 @@ def top_products_per_category(lines: DataFrame, k: int = 5) -> DataFrame:
     per = (lines.where(F.col("product_id").isNotNull() & F.col("product_category").isNotNull()
                        & (cat != ""))
            .groupBy(cat.alias("category"), F.col("product_id").alias("item_number"))
-           .agg(F.sum(REV).alias("revenue"), F.sum(BOTTLES).cast("long").alias("bottles")))
+           .agg(exact_sum(REV).alias("revenue"), F.sum(BOTTLES).cast("long").alias("bottles")))
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc(), F.col("item_number").asc())
     ranked = per.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= k)
-    return ranked.select("category", "rank", "item_number", "revenue", "bottles")
+    return ranked.select("category", "rank", "item_number", F.col("revenue").cast("double").alias("revenue"), "bottles")
 
 
 def vendor_market_share(lines: DataFrame) -> DataFrame:
@@ -162,11 +162,12 @@ def county_revenue_rank(lines: DataFrame) -> DataFrame:
     share of the month's revenue over named counties."""
     per = (lines.where(F.col("store_county").isNotNull())
            .groupBy(month_start("order_date").alias("month"), upper_trim("store_county").alias("county_key"))
-           .agg(F.sum(REV).alias("revenue")))
+           .agg(exact_sum(REV).alias("_exact"))
+           .withColumn("revenue", F.col("_exact").cast("double")))
     by_month = Window.partitionBy("month")
     return per.select(
         "month", "county_key", "revenue",
-        F.dense_rank().over(by_month.orderBy(F.col("revenue").desc())).cast("long").alias("revenue_rank"),
+        F.dense_rank().over(by_month.orderBy(F.col("_exact").desc())).cast("long").alias("revenue_rank"),
         F.try_divide(F.col("revenue"), F.sum("revenue").over(by_month)).alias("month_share"),
     )
 

@@ -175,15 +175,15 @@ SELECT upper(trim(county)) AS county_key, CAST(date_trunc('month', date) AS DATE
 FROM fl GROUP BY 1, 2"""
 
 TOP_STORES_BY_REVENUE = BASE + """
-SELECT row_number() OVER (ORDER BY revenue DESC, store_number ASC)::BIGINT AS rank, store_number, revenue, lines
-FROM (SELECT store_number, sum(sale_dollars) AS revenue, count(*)::BIGINT AS lines
+SELECT row_number() OVER (ORDER BY revenue DESC, store_number ASC)::BIGINT AS rank, store_number, revenue::DOUBLE AS revenue, lines
+FROM (SELECT store_number, sum(TRY_CAST(sale_dollars AS DECIMAL(28,4))) AS revenue, count(*)::BIGINT AS lines
       FROM fl WHERE store_number IS NOT NULL GROUP BY store_number)
 QUALIFY rank <= 10"""
 
 TOP_PRODUCTS_PER_CATEGORY = BASE + """
 SELECT category, row_number() OVER (PARTITION BY category ORDER BY revenue DESC, item_number ASC)::BIGINT AS rank,
-       item_number, revenue, bottles
-FROM (SELECT upper(trim(category_name)) AS category, item_number, sum(sale_dollars) AS revenue,
+       item_number, revenue::DOUBLE AS revenue, bottles
+FROM (SELECT upper(trim(category_name)) AS category, item_number, sum(TRY_CAST(sale_dollars AS DECIMAL(28,4))) AS revenue,
              sum(bottles_sold)::BIGINT AS bottles
       FROM fl WHERE item_number IS NOT NULL AND category_name IS NOT NULL AND trim(category_name) <> ''
       GROUP BY 1, 2)
@@ -207,11 +207,11 @@ SELECT dayofweek(date) IN (0, 6) AS is_weekend, count(*)::BIGINT AS lines, sum(s
 FROM fl GROUP BY 1"""
 
 COUNTY_REVENUE_RANK = BASE + """
-SELECT month, county_key, revenue,
+SELECT month, county_key, revenue::DOUBLE AS revenue,
        dense_rank() OVER (PARTITION BY month ORDER BY revenue DESC)::BIGINT AS revenue_rank,
        revenue / sum(revenue) OVER (PARTITION BY month) AS month_share
 FROM (SELECT CAST(date_trunc('month', date) AS DATE) AS month, upper(trim(county)) AS county_key,
-             sum(sale_dollars) AS revenue
+             sum(TRY_CAST(sale_dollars AS DECIMAL(28,4))) AS revenue
       FROM fl WHERE county IS NOT NULL GROUP BY 1, 2)"""
 
 YEAR_TO_DATE_REVENUE = BASE + f"""
@@ -265,12 +265,12 @@ SELECT store_number, order_date, day_revenue,
 FROM daily"""
 
 STORE_ABC_CLASS = BASE + """
-SELECT store_number, rank, revenue, prior_share,
+SELECT store_number, rank, revenue::DOUBLE AS revenue, prior_share,
        CASE WHEN prior_share < 0.80 THEN 'A' WHEN prior_share < 0.95 THEN 'B' ELSE 'C' END AS abc_class
 FROM (SELECT store_number, row_number() OVER w::BIGINT AS rank, revenue,
              coalesce(sum(revenue) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
                / sum(revenue) OVER () AS prior_share
-      FROM (SELECT store_number, sum(sale_dollars) AS revenue FROM fl WHERE store_number IS NOT NULL GROUP BY 1)
+      FROM (SELECT store_number, sum(TRY_CAST(sale_dollars AS DECIMAL(28,4))) AS revenue FROM fl WHERE store_number IS NOT NULL GROUP BY 1)
       WINDOW w AS (ORDER BY revenue DESC, store_number ASC))"""
 
 STORE_COHORT_RETENTION = BASE + """,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from caskmart.llm.decontamination import mark_leaks
 from caskmart.llm.labelled import labelled_sample
-from caskmart.llm.line_dedup import WHITE, drop_repeated_lines
+from caskmart.llm.line_dedup import drop_repeated_lines
 from caskmart.llm.near_duplicates import near_duplicates
 from caskmart.llm.quality_network import score_quality, train_quality_network
 from caskmart.llm.queries import PIECE_MODEL, QUALITY_SAMPLE, read
@@ -32,9 +32,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with each line that ten or more of them share in the first one only.
 
-    A document that loses all its text so is left out: every line of it stands in another one."""
-    cleaned = drop_repeated_lines(docs, min_documents=10, keep_first=True)
-    cleaned = cleaned.where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(WHITE)) != ""))
+    A document that consists mainly of such lines stays whole, since it is a copy of another
+    one: the next stage compares it as it was, and keeps one whole text of each group. No row
+    goes; NULL texts become empty."""
+    cleaned = drop_repeated_lines(docs, min_documents=10, keep_first=True, whole_above=0.5)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -157,3 +157,19 @@ def test_trend_periods_reconcile(spark, staged, period):
     assert sum(r.lines for r in rows) == 8
     keys = [r[0] for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_equal_revenues_tie_in_any_row_order(spark):
+    """Three lines of 0.1, 0.2 and 0.3 dollars add up to different doubles in different orders."""
+    from caskmart.plans import activity
+
+    rows = []
+    for store, county, item, amounts in [("s2", "LINN", "p2", (0.1, 0.2, 0.3)), ("s1", "POLK", "p1", (0.3, 0.2, 0.1))]:
+        for i, dollars in enumerate(amounts):
+            rows.append(line(f"INV-{store}{i}", "2024-05-06", store, store, county, item, "Rye", "GIN", "V1", "Acme", 1.0, 2.0, 1, dollars))
+    raw = spark.createDataFrame(rows, SOURCE_SCHEMA).coalesce(1)
+    lines = dashboard.fact_lines(marts.stage_sales(raw, PARAMS.since))
+    assert [r.revenue_rank for r in dashboard.county_revenue_rank(lines).collect()] == [1, 1]
+    assert [r.store_number for r in dashboard.top_stores_by_revenue(lines).orderBy("rank").collect()] == ["s1", "s2"]
+    assert [r.item_number for r in dashboard.top_products_per_category(lines).orderBy("rank").collect()] == ["p1", "p2"]
+    assert [(r.store_number, r.prior_share) for r in activity.store_abc_class(lines).orderBy("rank").collect()] == [("s1", 0.0), ("s2", 0.5)]
