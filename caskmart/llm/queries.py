@@ -16,6 +16,7 @@ from caskmart.llm.quality_network import score_quality, train_quality_network
 from caskmart.llm.quality_rules import apply_quality_rules
 from caskmart.llm.secret_scan import BASE_KINDS, find_secrets
 from caskmart.llm.sentence_pieces import Pieces, encode_texts
+from caskmart.llm.simhash import simhash_groups
 from caskmart.llm.suffix_index import remove_repeated_passages
 from caskmart.llm.toxic_segments import fit_toxicity, score_toxicity
 
@@ -95,6 +96,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of documents that nearly equal ones link it with."""
+    found = simhash_groups(read(spark, data_dir, "documents"), bits=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 200 bytes or more that stand elsewhere too are removed."""
     cleaned = remove_repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"), length=200)
