@@ -17,15 +17,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskmart.operators import quality, sketches
 from caskmart.params import BuildParams, params_from_runs
-from caskmart.plans import activity, build, dashboard, history, maintenance, marts, modeling, runs
+from caskmart.plans import activity, build, dashboard, history, maintenance, marts, modeling, refresh, runs
 from caskmart.plans import deliveries as dlv
 from caskmart.plans.reads import read_fact_range
 from caskmart.sources.schemas import FACT_CONTRACT
 from caskmart.session import new_run_dir
-from caskmart.sources import readers, tables
+from caskmart.sources import readers, releases, tables
 
 
 def load_params(spark: SparkSession, data_dir: str) -> BuildParams:
@@ -115,15 +116,44 @@ def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_mart(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
-    """Run the whole build; rows written per table. The tables in `mart_dir`
-    are replaced one by one, each whole; without it a fresh folder is used."""
+    """Run the whole build; rows written per table. Readers of the mart in `mart_dir`
+    are switched to all new tables at once; without it a fresh folder is used."""
     p = load_params(spark, data_dir)
     return build.build_mart(spark, readers.invoice_lines(spark, data_dir), mart_dir or new_run_dir(spark, "mart"), p)
 
 
 def stored(spark: SparkSession, mart_dir: str, table: str) -> DataFrame:
-    """A table of the mart that `build_mart` stored in `mart_dir`."""
-    return tables.read_table(spark, build.MartPaths(mart_dir)[table])
+    """A table of the mart in `mart_dir`, as `build_mart` or `mart_refresh` last left it."""
+    release = releases.current_release(spark, mart_dir)
+    if release is None:
+        raise FileNotFoundError(f"no mart at {mart_dir}")
+    return release.read(spark, table)
+
+
+def mart_refresh(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Apply all deliveries to the mart in `mart_dir`, which is built first if there is none;
+    rows and revenue per table before and after. Without `mart_dir` a fresh folder is used."""
+    p = load_params(spark, data_dir)
+    root = mart_dir or new_run_dir(spark, "mart")
+    base, feed = readers.invoice_lines(spark, data_dir), readers.line_deliveries(spark, data_dir)
+    if releases.current_release(spark, root) is None:
+        refresh.refresh_mart(spark, root, base, feed.limit(0), p)
+    before = refresh.mart_totals(spark, root)
+    refresh.refresh_mart(spark, root, base, feed, p)
+    after = refresh.mart_totals(spark, root)
+    return before.select("table_name", F.col("row_count").alias("rows_before"), F.col("revenue").alias("revenue_before")).join(
+        after.select("table_name", F.col("row_count").alias("rows_after"), F.col("revenue").alias("revenue_after")), "table_name",
+    ).select("table_name", "rows_before", "rows_after", "revenue_before", "revenue_after")
+
+
+def fact_months_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact, apply the deliveries to it, and list its months with their rows and whether they were rewritten."""
+    p = load_params(spark, data_dir)
+    path = new_run_dir(spark, "sales_fact")
+    base = readers.invoice_lines(spark, data_dir)
+    before = build.publish_fact(dlv.fact_of(base, p), path)
+    maintenance.apply_deliveries_to_fact(spark, path, base, readers.line_deliveries(spark, data_dir), p)
+    return maintenance.stored_months(spark, before, tables.latest_commit(spark, path))
 
 
 FACT_RANGE = (dt.date(2024, 3, 10), dt.date(2024, 6, 20))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -12,25 +11,16 @@ from pyspark.sql import types as T
 from caskmart.params import BuildParams
 from caskmart.plans import marts
 from caskmart.sources import tables
+from caskmart.sources.releases import publish_release, table_path
 from caskmart.sources.schemas import FACT_CONTRACT
 
 # Stored tables in build order; the staging view is published, not stored.
 TABLES = ["sales_fact", "date_dim", "store_dim", "product_dim", "vendor_dim", "sales_wide", "health_report"]
 
 
-@dataclass(frozen=True)
-class MartPaths:
-    """Where each table of one mart lives."""
-
-    root: str
-
-    def __getitem__(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-
-def publish_fact(fact: DataFrame, path: str) -> tables.Commit:
+def publish_fact(fact: DataFrame, path: str, note: str | None = None) -> tables.Commit:
     """Store the fact by month of order_date after checking its contract."""
-    return tables.write_by_month(fact, path, "order_date", contract=FACT_CONTRACT)
+    return tables.write_by_month(fact, path, "order_date", contract=FACT_CONTRACT, note=note)
 
 
 def publish_store_dim(stores: DataFrame, path: str) -> tables.Commit:
@@ -55,9 +45,11 @@ def run_concurrently(steps: dict[str, Callable[[], tables.Commit]], workers: int
     return {name: f.result() for name, f in futures.items()}
 
 
-def publish_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: BuildParams) -> dict[str, tables.Commit]:
-    """Build and publish the mart from raw lines; return each table's commit
-    (the staging view's row count is under `stage_sales`).
+def write_mart_tables(spark: SparkSession, raw: DataFrame, out_root: str, params: BuildParams, *,
+                      store_fact: Callable[[str], tables.Commit] | None = None) -> dict[str, tables.Commit]:
+    """Build the mart's tables from raw lines; return each table's commit
+    (the staging view's row count is under `stage_sales`). `store_fact` may bring
+    the fact at its path up to date in another way.
 
     Staging is published as a temporary view. The fact, the dimensions and
     the health report each read staging through their own pruned scan of the
@@ -65,15 +57,16 @@ def publish_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: Bui
     materialising all 25 staged columns) and are written concurrently. The
     wide table then reads the stored fact and dimensions back, so no step
     recomputes another's plan. Row counts are observed while each table
-    is written. Every table is published whole (see `caskmart.sources.tables`),
+    is written. Every table is written whole (see `caskmart.sources.tables`),
     so a build that stops part way and is run again ends with the same tables.
     """
-    paths = MartPaths(out_root)
+    paths = {name: table_path(out_root, name) for name in TABLES}
+    store_fact = store_fact or (lambda path: publish_fact(marts.sales_fact(staged, params.markup), path))
     staged = marts.stage_sales(raw, params.since)
     tables.publish_view(staged, marts.STAGING_VIEW)
 
     independent = {
-        "sales_fact": lambda: publish_fact(marts.sales_fact(staged, params.markup), paths["sales_fact"]),
+        "sales_fact": lambda: store_fact(paths["sales_fact"]),
         "date_dim": lambda: tables.write_table(marts.calendar(spark, params), paths["date_dim"]),
         "store_dim": lambda: publish_store_dim(marts.store_dim(staged, params), paths["store_dim"]),
         "product_dim": lambda: tables.write_table(marts.product_dim(staged), paths["product_dim"]),
@@ -95,6 +88,13 @@ def publish_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: Bui
     return commits
 
 
+def publish_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: BuildParams) -> dict[str, tables.Commit]:
+    """Build the mart and switch its readers to all new tables at once; return each table's commit."""
+    commits = write_mart_tables(spark, raw, out_root, params)
+    publish_release(spark, out_root, {name: commits[name] for name in TABLES})
+    return commits
+
+
 def build_mart(spark: SparkSession, raw: DataFrame, out_root: str, params: BuildParams) -> DataFrame:
     """Build and publish the mart; return the rows written per table."""
     commits = publish_mart(spark, raw, out_root, params)

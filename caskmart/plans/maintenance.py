@@ -51,7 +51,7 @@ def pending(spark: SparkSession, path: str, deliveries: DataFrame) -> tuple[Data
 
 
 def apply_deliveries_to_fact(spark: SparkSession, fact_path: str, base: DataFrame, deliveries: DataFrame,
-                             params: BuildParams) -> list[int]:
+                             params: BuildParams, note: dict | None = None) -> list[int]:
     """Merge pending deliveries into the stored month-partitioned fact, so that
     it equals the fact rebuilt from the merged lines.
 
@@ -60,7 +60,7 @@ def apply_deliveries_to_fact(spark: SparkSession, fact_path: str, base: DataFram
     version in the whole feed enters it, so deliveries may be applied in any order.
     A row without id enters once, unless the base or an applied delivery has it.
     Only months whose rows really change are rewritten; the commit records the
-    applied deliveries. Returns the delivery ids applied by this call.
+    applied deliveries, and `note` with them. Returns the delivery ids applied by this call.
     """
     todo, ids, applied = pending(spark, fact_path, deliveries)
     if not ids:
@@ -82,12 +82,24 @@ def apply_deliveries_to_fact(spark: SparkSession, fact_path: str, base: DataFram
             .join(touched, F.col("sales_id") == F.col("_id"), "left_anti"))
     entering = added.where(month_start("order_date").cast("string").isin(months))
     tables.write_by_month(keep.unionByName(entering.select(*keep.columns)), fact_path, "order_date", contract=FACT_CONTRACT,
-                          months=months, note=json.dumps({APPLIED: applied}))
+                          months=months, note=json.dumps({**(note or {}), APPLIED: applied}))
     added.unpersist()
     leaving.unpersist()
     return ids
 
 
+def stored_months(spark: SparkSession, before: tables.Commit, after: tables.Commit) -> DataFrame:
+    """(month, row_count, rewritten) for each month that a month-partitioned table has in its version `after`.
+
+    A month was rewritten if the two versions keep it in different folders. Rows are counted
+    where they are stored; the folder names give the month, so no column is read."""
+    rewritten = [(month, (before.parts or {}).get(month) != version) for month, version in (after.parts or {}).items()]
+    months = spark.createDataFrame(rewritten, "month string, rewritten boolean")
+    month = F.regexp_extract(F.input_file_name(), f"{after.partition_col}=([^/]+)", 1)
+    counts = tables.read_commit(spark, after).select(month.alias("month")).groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.join(F.broadcast(months), "month").select(F.col("month").cast("date").alias("month"), "row_count", "rewritten")
+
+
 def refresh_store_dim(spark: SparkSession, store_path: str, base: DataFrame, deliveries: DataFrame,
                       params: BuildParams) -> list[int]:
     """Recompute the stored store dimension for the stores the pending

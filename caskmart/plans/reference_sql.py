@@ -479,7 +479,8 @@ TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in SRC.split(", "))
 MERGED = DEDUP + f""",
 latest AS (SELECT {SRC} FROM dd WHERE invoice_and_item_number IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY invoice_and_item_number
-                                      ORDER BY delivered_at DESC, delivery_id DESC, {TIE_BREAK}) = 1),
+                                      ORDER BY delivered_at DESC, date DESC NULLS LAST, sale_dollars DESC NULLS LAST,
+                                               delivery_id DESC, {TIE_BREAK}) = 1),
 merged AS (
     SELECT {SRC} FROM invoice_lines
     WHERE invoice_and_item_number IS NULL
@@ -521,6 +522,27 @@ SELECT m.month, coalesce(b.n, 0)::BIGINT AS rows_before, coalesce(a.n, 0)::BIGIN
        coalesce(b.r, 0.0) AS revenue_before, coalesce(a.r, 0.0) AS revenue_after
 FROM months m LEFT JOIN b USING (month) LEFT JOIN a USING (month)"""
 
+FACT_MONTHS_AFTER_UPSERT = CHANGED_FACT_MONTHS.rsplit("SELECT m.month", 1)[0] + """
+SELECT a.month, a.n AS row_count, m.month IS NOT NULL AS rewritten FROM a LEFT JOIN months m USING (month)"""
+
+
+def mart_totals(lines: str) -> str:
+    """Rows and revenue per table of a mart built from `lines`."""
+    staged = f"staged AS (SELECT * FROM {lines} WHERE date >= (SELECT since FROM p))"
+    return with_(PARAMS, MERGED, staged, FACT_LINES) + """
+SELECT 'sales_fact' AS table_name, count(*) AS n, sum(sale_dollars) AS revenue FROM fl
+UNION ALL SELECT 'sales_wide', count(*), sum(sale_dollars) FROM fl
+UNION ALL SELECT 'store_dim', count(DISTINCT coalesce(store_number, '')), sum(sale_dollars) FROM staged
+UNION ALL SELECT 'product_dim', count(DISTINCT coalesce(item_number, '')), NULL FROM staged
+UNION ALL SELECT 'vendor_dim', count(DISTINCT coalesce(vendor_number, '')), NULL FROM staged
+UNION ALL SELECT 'health_report', 1, NULL
+UNION ALL SELECT 'date_dim', date_diff('day', calendar_start, as_of) + 1, NULL FROM p"""
+
+
+MART_REFRESH = f"""
+SELECT table_name, b.n AS rows_before, a.n AS rows_after, b.revenue AS revenue_before, a.revenue AS revenue_after
+FROM ({mart_totals("invoice_lines")}) b JOIN ({mart_totals("merged")}) a USING (table_name)"""
+
 DELIVERY_PROFILE = "WITH " + DEDUP + """,
 ids AS (SELECT DISTINCT delivery_id, delivered_at, invoice_and_item_number FROM dd
         WHERE invoice_and_item_number IS NOT NULL),
@@ -552,7 +574,8 @@ t AS (SELECT invoice_and_item_number, count(DISTINCT delivery_id)::BIGINT AS tim
 f AS (SELECT invoice_and_item_number, bottles_sold AS final_bottles, sale_dollars AS final_revenue FROM dd
       WHERE invoice_and_item_number IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY invoice_and_item_number
-                                 ORDER BY delivered_at DESC, delivery_id DESC, {TIE_BREAK}) = 1)
+                                 ORDER BY delivered_at DESC, date DESC NULLS LAST, sale_dollars DESC NULLS LAST,
+                                               delivery_id DESC, {TIE_BREAK}) = 1)
 SELECT invoice_and_item_number, times_restated, original_bottles, final_bottles, original_revenue, final_revenue,
        final_revenue - original_revenue AS revenue_change, final_bottles = 0 AS cancelled
 FROM b JOIN t USING (invoice_and_item_number) JOIN f USING (invoice_and_item_number)"""

@@ -72,6 +72,11 @@ class Commit:
         return Commit(path, r["version"], r["partition_col"], dict(r["parts"]) if r["parts"] else None,
                       T.StructType.fromJson(json.loads(r["schema_json"])), r["note"], r.get("rows"))
 
+    def record(self) -> tuple:
+        """The values of a commit record, dated now."""
+        return (self.version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), self.partition_col,
+                self.parts, self.schema.json(), self.note, self.rows)
+
 
 def new_version() -> str:
     # Sorts by time; the random tail keeps concurrent writers apart.
@@ -140,9 +145,7 @@ def latest_commit(spark: SparkSession, path: str) -> Commit | None:
 
 
 def _append_commit(spark: SparkSession, commit: Commit) -> Commit:
-    record = [(commit.version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), commit.partition_col,
-               commit.parts, commit.schema.json(), commit.note, commit.rows)]
-    (spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
+    (spark.createDataFrame([commit.record()], COMMIT_SCHEMA).coalesce(1)
      .write.mode("append").partitionBy("version").parquet(_commits_path(commit.path)))
     return commit
 

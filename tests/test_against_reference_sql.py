@@ -79,6 +79,8 @@ CASES = {
     "store_dim_after_deliveries": (jobs.store_dim_after_deliveries, sql.STORE_DIM_AFTER_DELIVERIES),
     "delivery_profile": (jobs.delivery_profile, sql.DELIVERY_PROFILE),
     "restatement_audit": (jobs.restatement_audit, sql.RESTATEMENT_AUDIT),
+    "mart_refresh": (jobs.mart_refresh, sql.MART_REFRESH),
+    "fact_months_after_upsert": (jobs.fact_months_after_upsert, sql.FACT_MONTHS_AFTER_UPSERT),
     "changed_fact_months": (jobs.changed_fact_months, sql.CHANGED_FACT_MONTHS),
     "streaming_fact_ingest": (stream_jobs.streaming_fact_ingest, sql.STREAMING_FACT_INGEST),
     "streaming_daily_delivered_revenue": (stream_jobs.streaming_daily_delivered_revenue,

@@ -119,7 +119,7 @@ def test_build_restart_gives_same_tables(spark):
     first = build.publish_mart(spark, raw, root, p)
     again = build.publish_mart(spark, raw, root, p)
     for name in build.TABLES:
-        assert bag(tables.read_commit(spark, first[name])) == bag(tables.read_table(spark, f"{root}/{name}"))
+        assert bag(tables.read_commit(spark, first[name])) == bag(jobs.stored(spark, root, name))
         assert again[name].rows == first[name].rows
 
 
