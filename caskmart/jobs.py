@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from caskmart.operators import quality, sketches
 from caskmart.params import BuildParams, params_from_runs
-from caskmart.plans import activity, build, dashboard, history, maintenance, marts, modeling, refresh, runs
+from caskmart.plans import activity, build, dashboard, history, maintenance, market, marts, modeling, refresh, runs
 from caskmart.plans import deliveries as dlv
 from caskmart.plans.reads import read_fact_range
 from caskmart.sources.schemas import FACT_CONTRACT
@@ -251,6 +251,26 @@ def store_tier_summary(spark: SparkSession, data_dir: str, mart_dir: str | None
     return dashboard.store_tier_summary(marts.store_dim(staged_lines(spark, data_dir, p), p))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
+    """Total the stored wide table for every choice of dashboard filters; store the cube in place of the last one."""
+    wide = stored(spark, mart_dir, "sales_wide") if mart_dir else sales_wide(spark, data_dir)
+    path = releases.table_path(mart_dir or new_run_dir(spark, "mart"), "dashboard_cube")
+    return tables.read_commit(spark, tables.write_table(dashboard.dashboard_cube(wide), path))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return market.revenue_change_drivers(fact_line_rows(spark, data_dir, p), p.since, p.as_of)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.products_bought_together(fact_line_rows(spark, data_dir))
+
+
+def store_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.store_competition(fact_line_rows(spark, data_dir))
+
+
 # ---------------------------------------------------------------- activity
 
 
@@ -357,6 +377,11 @@ def store_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.store_status_changes(statuses, schedule)
 
 
+def revenue_as_known_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.revenue_as_known_by_run(readers.invoice_lines(spark, data_dir), readers.line_deliveries(spark, data_dir),
+                                        readers.build_runs(spark, data_dir))
+
+
 # ---------------------------------------------------------------- estimates
 
 

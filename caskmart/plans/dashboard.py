@@ -219,3 +219,23 @@ def store_tier_summary(stores: DataFrame) -> DataFrame:
     return stores.groupBy("store_tier", "store_status").agg(
         F.count(F.lit(1)).cast("long").alias("stores"),
         F.sum("total_wholesale_revenue").alias("revenue"))
+
+
+CUBE_FILTERS = {"by_month": "year_month", "by_category": "product_category", "by_status": "store_status"}
+
+
+def dashboard_cube(wide: DataFrame) -> DataFrame:
+    """The key measures for every choice of the month, category and status filters: eight levels of detail.
+
+    A row is split by an attribute where its `by_` column is true, and totalled over it
+    otherwise; so a NULL value is told from a total. Lines are first summed per store, so
+    that the eight levels, and their distinct stores, come from that much smaller table.
+    """
+    sums = {"revenue": REV, "profit": PROFIT, "estimated_retail": "estimated_retail_revenue_dollars", "liters": LITERS}
+    per_store = wide.groupBy(*CUBE_FILTERS.values(), "store_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(BOTTLES).alias("bottles"), *[exact_sum(c).alias(name) for name, c in sums.items()])
+    totals = per_store.cube(*CUBE_FILTERS.values()).agg(
+        *[(F.grouping(c) == 0).alias(name) for name, c in CUBE_FILTERS.items()],
+        F.sum("lines").alias("lines"), F.count_distinct("store_id").alias("stores"), F.sum("bottles").alias("bottles"),
+        *[F.sum(name).cast("double").alias(name) for name in sums])
+    return totals.select(*CUBE_FILTERS, *CUBE_FILTERS.values(), "lines", "stores", "revenue", "profit", "estimated_retail", "bottles", "liters")

@@ -580,6 +580,77 @@ SELECT invoice_and_item_number, times_restated, original_bottles, final_bottles,
        final_revenue - original_revenue AS revenue_change, final_bottles = 0 AS cancelled
 FROM b JOIN t USING (invoice_and_item_number) JOIN f USING (invoice_and_item_number)"""
 
+REVENUE_AS_KNOWN_BY_RUN = "WITH " + DEDUP + f""",
+ok AS (SELECT *, lag(run_id) OVER (ORDER BY as_of, run_id) AS previous FROM build_runs WHERE status = 'succeeded'),
+seen AS (SELECT ok.run_id, dd.* FROM ok JOIN dd ON dd.delivered_at < ok.started_at),
+latest AS (SELECT * FROM seen WHERE invoice_and_item_number IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY run_id, invoice_and_item_number
+                                      ORDER BY delivered_at DESC, date DESC NULLS LAST, sale_dollars DESC NULLS LAST) = 1),
+known AS (
+    SELECT ok.run_id, l.date, l.sale_dollars FROM ok CROSS JOIN invoice_lines l
+    WHERE NOT EXISTS (FROM latest v WHERE v.run_id = ok.run_id AND v.invoice_and_item_number = l.invoice_and_item_number)
+    UNION ALL SELECT run_id, date, sale_dollars FROM latest
+    UNION ALL SELECT run_id, date, sale_dollars FROM (
+        SELECT DISTINCT run_id, {SRC} FROM seen WHERE invoice_and_item_number IS NULL
+        EXCEPT SELECT run_id, {SRC} FROM ok CROSS JOIN invoice_lines WHERE invoice_and_item_number IS NULL)),
+m AS (SELECT run_id, previous, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS lines, sum(sale_dollars) AS revenue
+      FROM known JOIN ok USING (run_id) WHERE date BETWEEN since AND as_of AND sale_dollars > 0 GROUP BY 1, 2, 3)
+SELECT m.run_id, m.month, m.lines, m.revenue, round(m.revenue - b.revenue, 4) AS revenue_change
+FROM m LEFT JOIN m b ON b.run_id = m.previous AND b.month = m.month"""
+
+DASHBOARD_CUBE = f"""
+SELECT grouping(year_month) = 0 AS by_month, grouping(product_category) = 0 AS by_category, grouping(store_status) = 0 AS by_status,
+       year_month, product_category, store_status, count(*) AS lines, count(DISTINCT store_id) AS stores,
+       sum(wholesale_revenue_dollars) AS revenue, sum(wholesale_profit_dollars) AS profit,
+       sum(estimated_retail_revenue_dollars) AS estimated_retail, sum(wholesale_bottles_sold)::BIGINT AS bottles,
+       sum(volume_sold_liters) AS liters
+FROM ({SALES_WIDE}) GROUP BY CUBE (year_month, product_category, store_status)"""
+
+REVENUE_CHANGE_DRIVERS = BASE + """,
+s AS (SELECT year(date) * 4 + quarter(date) - 1 AS q, category, item_number, sum(sale_dollars) AS r, sum(bottles_sold) AS b
+      FROM fl GROUP BY 1, 2, 3),
+x AS (SELECT coalesce(n.q, o.q + 4) AS q, coalesce(n.category, o.category) AS category, coalesce(n.item_number, o.item_number) AS item,
+             coalesce(n.r, 0) AS r, coalesce(o.r, 0) AS r0, coalesce(n.b, 0) AS b, coalesce(o.b, 0) AS b0
+      FROM s n FULL JOIN s o ON n.q = o.q + 4 AND n.category IS NOT DISTINCT FROM o.category
+                             AND n.item_number IS NOT DISTINCT FROM o.item_number),
+k AS (SELECT *, item IS NOT NULL AND b > 0 AND b0 > 0 AS kept FROM x WHERE q BETWEEN 2024 * 4 AND 2025 * 4 + 1)
+SELECT (q // 4)::VARCHAR || '-Q' || (q % 4 + 1)::VARCHAR AS year_quarter, category, sum(r) AS revenue, sum(r0) AS prior_revenue,
+       round(coalesce(sum((b - b0) * r0 / b0) FILTER (kept), 0), 4) AS volume_effect,
+       round(coalesce(sum((r / b - r0 / b0) * b) FILTER (kept), 0), 4) AS price_effect,
+       round(coalesce(sum(r - r0) FILTER (NOT kept), 0), 4) AS assortment_effect
+FROM k GROUP BY q, category"""
+
+PRODUCTS_BOUGHT_TOGETHER = BASE + """,
+i AS (SELECT DISTINCT left(invoice_and_item_number, length(invoice_and_item_number) - 5) AS invoice, item_number AS p
+      FROM fl WHERE item_number IS NOT NULL AND regexp_full_match(invoice_and_item_number, 'INV-[0-9]{6,}')),
+n AS (SELECT p, count(*) AS n FROM i GROUP BY p),
+pairs AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS invoices
+          FROM i a JOIN i b ON a.invoice = b.invoice AND a.p < b.p GROUP BY 1, 2 HAVING count(*) >= 10)
+SELECT product_a, product_b, invoices, a.n AS invoices_a, b.n AS invoices_b,
+       invoices * (SELECT count(DISTINCT invoice) FROM i) / (a.n * b.n) AS lift
+FROM pairs JOIN n a ON a.p = product_a JOIN n b ON b.p = product_b"""
+
+STORE_COMPETITION = BASE + r""",
+pt AS (SELECT *, regexp_extract(store_location, '^\s*(?i:POINT)\s*\(\s*([-+]?(?:\d+\.?\d*|\.\d+))\s+([-+]?(?:\d+\.?\d*|\.\d+))\s*\)\s*$',
+                                ['lon', 'lat']) AS pos FROM fl WHERE store_number IS NOT NULL),
+place AS (SELECT store_number, radians(pos.lon::DOUBLE) AS lon, radians(pos.lat::DOUBLE) AS lat FROM pt
+          WHERE pos.lon <> '' AND abs(pos.lon::DOUBLE) <= 180 AND abs(pos.lat::DOUBLE) <= 90
+          QUALIFY row_number() OVER (PARTITION BY store_number ORDER BY date DESC, store_location) = 1),
+s AS (SELECT place.*, revenue FROM place
+      JOIN (SELECT store_number, sum(sale_dollars) AS revenue FROM fl GROUP BY 1) USING (store_number)),
+d AS (SELECT a.store_number, b.store_number AS other, b.revenue,
+             2 * 6371 * asin(least(1, sqrt(sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.lon - a.lon) / 2) ** 2))) AS km
+      FROM s a JOIN s b ON a.store_number <> b.store_number),
+n AS (SELECT store_number, min({'km': km, 'other': other}) AS nearest, count(*) FILTER (km <= 20) AS stores_nearby,
+             coalesce(sum(revenue) FILTER (km <= 20), 0) AS nearby FROM d GROUP BY 1)
+SELECT store_number, revenue, nearest.other AS nearest_store, nearest.km AS nearest_km, coalesce(stores_nearby, 0) AS stores_nearby,
+       coalesce(nearby, 0.0) AS revenue_nearby, revenue / (revenue + coalesce(nearby, 0)) AS local_share
+FROM s LEFT JOIN n USING (store_number)"""
+
+STREAMING_MONTHLY_REVENUE = with_(PARAMS, MERGED) + """
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS lines, sum(sale_dollars) AS revenue
+FROM merged WHERE date >= (SELECT since FROM p) AND sale_dollars > 0 GROUP BY 1"""
+
 # ------------------------------------------------------------------ streaming results (batch equivalents)
 
 STREAM_ROWS = """sr AS (SELECT DISTINCT * FROM line_deliveries WHERE date >= (SELECT since FROM p))"""

@@ -10,11 +10,13 @@ plus a term bounded by runs x days or runs x stores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from functools import reduce
 
-from caskmart.functions.columns import EXACT, activity_status, revenue_tier
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from caskmart.functions.columns import EXACT, activity_status, month_start, revenue_tier
+from caskmart.plans.deliveries import ID, delivery_dedup
 
 
 def succeeded_runs(runs: DataFrame) -> DataFrame:
@@ -136,3 +138,53 @@ def store_status_changes(statuses: DataFrame, runs: DataFrame) -> DataFrame:
     return both.where((F.col("store_tier") != F.col("old_tier")) | (F.col("store_status") != F.col("old_status"))) \
         .select("run_id", "store_number", "old_tier", F.col("store_tier").alias("new_tier"),
                 "old_status", F.col("store_status").alias("new_status"))
+
+
+def revenue_as_known_by_run(base: DataFrame, deliveries: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each month's lines and revenue as every successful run knew them, and the change from the run before.
+
+    A run knows the source with the deliveries that arrived before it started. Each version
+    of a delivered line is valid from the first run that knows it to the first that knows a
+    later one. Versions only add to or take from a day's totals at these runs, so lines are
+    never joined to runs: what is joined has one row per day and run at most.
+    """
+    ok = succeeded_runs(runs)
+    starts = sorted(r[0] for r in ok.select("started_at").distinct().collect())  # one value per run
+    known_by = F.size(F.filter(F.array(*[F.lit(str(s)).cast("timestamp_ntz") for s in starts]).cast("array<timestamp_ntz>"),
+                               lambda start: start <= F.col("delivered_at")))
+    versions = delivery_dedup(deliveries).withColumn("run", known_by)
+    version = F.struct("delivered_at", "date", "sale_dollars")
+    lasting = versions.where(F.col(ID).isNotNull()).groupBy(ID, "run").agg(F.max(version).alias("v"))
+    until = F.lead("run").over(Window.partitionBy(ID).orderBy("run"))
+    lasting = lasting.withColumn("until", until)
+    first = lasting.groupBy(F.col(ID).alias("_id")).agg(F.min("run").alias("run"))
+
+    columns = [c for c in base.columns if c != ID]
+    no_id = versions.where(F.col(ID).isNull()).groupBy(*columns).agg(F.min("run").alias("run"))
+    there = base.where(F.col(ID).isNull()).select(*[F.col(c).alias(f"_{c}") for c in columns])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+
+    def event(rows: DataFrame, sign: int, run: str | Column = "run", prefix: str = "") -> DataFrame:
+        return rows.select(F.col(f"{prefix}date").alias("date"), F.col(f"{prefix}sale_dollars").alias("dollars"),
+                           (F.col(run) if isinstance(run, str) else run).alias("run"), F.lit(sign).alias("sign"))
+
+    events = [event(base, 1, F.lit(0)), event(base.join(first, base[ID] == first["_id"]), -1),
+              event(lasting, 1, prefix="v."), event(lasting.where(F.col("until").isNotNull()), -1, "until", "v."),
+              event(no_id.join(there, same, "left_anti"), 1)]
+    days = (reduce(DataFrame.unionByName, events).where(F.col("date").isNotNull() & (F.col("dollars") > 0)).groupBy("date", "run")
+            .agg(F.sum("sign").alias("lines"), F.sum(F.col("dollars").try_cast(EXACT) * F.col("sign")).alias("revenue")))
+    by_day = Window.partitionBy("date").orderBy("run")
+    standing = days.select("date", F.col("run").alias("from_run"), F.lead("run").over(by_day).alias("to_run"),
+                           F.sum("lines").over(by_day).alias("lines"), F.sum("revenue").over(by_day).alias("revenue"))
+
+    place = F.array_position(F.array(*[F.lit(str(s)) for s in starts]).cast("array<timestamp_ntz>"), F.col("started_at")) - 1
+    order = Window.orderBy("as_of", "run_id")
+    schedule = ok.select("run_id", "since", "as_of", place.alias("place"), F.lag("run_id").over(order).alias("previous"))
+    known = standing.join(F.broadcast(schedule), F.col("date").between(F.col("since"), F.col("as_of"))
+                          & (F.col("place") >= F.col("from_run")) & (F.col("to_run").isNull() | (F.col("place") < F.col("to_run"))))
+    months = (known.groupBy("run_id", "previous", month_start("date").alias("month"))
+              .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")).where(F.col("lines") > 0))
+    before = months.select(F.col("run_id").alias("previous"), "month", F.col("revenue").alias("revenue_before"))
+    return months.join(before, ["previous", "month"], "left").select(
+        "run_id", "month", "lines", F.col("revenue").cast("double").alias("revenue"),
+        (F.col("revenue") - F.col("revenue_before")).cast("double").alias("revenue_change"))

@@ -17,7 +17,7 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,30 +29,37 @@ EVENT_TIME = "_event_time"
 BATCH = "batch_id"
 
 
-def read_delivery_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The delivery feed as a stream, replays removed.
+def read_feed(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The delivery feed as a stream, as delivered.
 
     `path` is the feed folder; a single local Parquet file is read through
-    its folder with a file-name filter. A row counts once however late its
-    copies come.
+    its folder with a file-name filter.
     """
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if "://" not in path and os.path.isfile(path):
         folder, name = os.path.split(os.path.abspath(path))
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def row_hashes(columns: list[str]) -> tuple[Column, Column]:
+    """Two independent hashes of a row. The pattern of NULLs is hashed too, since hashing skips them."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.xxhash64(nulls, *columns), F.hash(*columns)
+
+
+def read_delivery_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The delivery feed as a stream, replays removed. A row counts once however late its copies come."""
+    stream = read_feed(spark, path, max_files)
     # The delivery time has no zone; read its fields as UTC so event time, and
     # the day windows built on it, do not depend on the session's time zone.
     d = F.col("delivered_at")
     event_time = F.make_timestamp_ltz(F.year(d), F.month(d), F.dayofmonth(d), F.hour(d), F.minute(d),
                                       F.second(d), F.lit("UTC"))
-    # xxhash64 skips NULLs, so the pattern of NULLs is hashed with the values.
-    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in stream.columns])
-    hashed = stream.withColumns({EVENT_TIME: event_time, "_row": F.xxhash64(nulls, *stream.columns),
-                                 "_check": F.hash(*stream.columns)})
+    row, check = row_hashes(stream.columns)
+    hashed = stream.withColumns({EVENT_TIME: event_time, "_row": row, "_check": check})
     return hashed.dropDuplicates(["delivery_id", "_row", "_check"]).drop("_row", "_check")
 
 
@@ -81,7 +88,7 @@ def start_fact_ingest(stream: DataFrame, params: BuildParams, out_path: str, che
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _last_batch(spark: SparkSession, path: str) -> int:
+def last_batch(spark: SparkSession, path: str) -> int:
     commit = tables.latest_commit(spark, path)
     if commit is None or not commit.note:
         return -1
@@ -91,7 +98,7 @@ def _last_batch(spark: SparkSession, path: str) -> int:
 def _publish_once(df: DataFrame, path: str, batch_id: int, extra: dict | None = None) -> bool:
     """Replace the table at `path` with `df` unless this batch was already
     published there (a replay after a restart). Returns whether it wrote."""
-    if _last_batch(df.sparkSession, path) >= batch_id:
+    if last_batch(df.sparkSession, path) >= batch_id:
         return False
     tables.write_table(df, path, note=json.dumps({BATCH: batch_id, **(extra or {})}))
     return True
@@ -171,7 +178,7 @@ def start_late_line_cutoff(stream: DataFrame, params: BuildParams, out_path: str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty() or _last_batch(spark, out_path) >= batch_id:
+        if batch.isEmpty() or last_batch(spark, out_path) >= batch_id:
             return
         commit = tables.latest_commit(spark, out_path)
         seen = json.loads(commit.note).get("delivery_times", []) if commit and commit.note else []
@@ -192,7 +199,7 @@ def start_late_line_cutoff(stream: DataFrame, params: BuildParams, out_path: str
             on_time = (stored.unionByName(on_time).groupBy("order_date")
                        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")))
         result = on_time.select("order_date", F.col("lines").cast("long").alias("lines"), "revenue")
-        if _last_batch(spark, late_path) < batch_id:
+        if last_batch(spark, late_path) < batch_id:
             tables.append_partition(late_rows, late_path, "batch", str(batch_id),
                                     note=json.dumps({BATCH: batch_id}))
         tables.write_table(result, out_path, note=json.dumps(

@@ -12,11 +12,12 @@ stream stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caskmart.jobs import load_params
 from caskmart.session import new_run_dir
 from caskmart.sources import readers, tables
-from caskmart.streaming import delivered
+from caskmart.streaming import corrections, delivered
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +59,11 @@ def streaming_health(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "streaming_health")
     delivered.start_health(_feed(spark, data_dir), p, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return tables.read_table(spark, f"{root}/table")
+
+
+def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    root = new_run_dir(spark, "monthly_revenue")
+    feed = delivered.read_feed(spark, readers.table_path(data_dir, "line_deliveries"))
+    corrections.start_monthly_revenue(feed, readers.invoice_lines(spark, data_dir), p, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return tables.read_table(spark, f"{root}/table").withColumn("revenue", F.col("revenue").cast("double"))

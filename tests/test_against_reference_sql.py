@@ -79,12 +79,18 @@ CASES = {
     "store_dim_after_deliveries": (jobs.store_dim_after_deliveries, sql.STORE_DIM_AFTER_DELIVERIES),
     "delivery_profile": (jobs.delivery_profile, sql.DELIVERY_PROFILE),
     "restatement_audit": (jobs.restatement_audit, sql.RESTATEMENT_AUDIT),
+    "dashboard_cube": (jobs.dashboard_cube, sql.DASHBOARD_CUBE),
+    "revenue_change_drivers": (jobs.revenue_change_drivers, sql.REVENUE_CHANGE_DRIVERS),
+    "products_bought_together": (jobs.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
+    "store_competition": (jobs.store_competition, sql.STORE_COMPETITION),
+    "revenue_as_known_by_run": (jobs.revenue_as_known_by_run, sql.REVENUE_AS_KNOWN_BY_RUN),
     "mart_refresh": (jobs.mart_refresh, sql.MART_REFRESH),
     "fact_months_after_upsert": (jobs.fact_months_after_upsert, sql.FACT_MONTHS_AFTER_UPSERT),
     "changed_fact_months": (jobs.changed_fact_months, sql.CHANGED_FACT_MONTHS),
     "streaming_fact_ingest": (stream_jobs.streaming_fact_ingest, sql.STREAMING_FACT_INGEST),
     "streaming_daily_delivered_revenue": (stream_jobs.streaming_daily_delivered_revenue,
                                           sql.STREAMING_DAILY_DELIVERED_REVENUE),
+    "streaming_monthly_revenue": (stream_jobs.streaming_monthly_revenue, sql.STREAMING_MONTHLY_REVENUE),
     "late_line_cutoff": (stream_jobs.late_line_cutoff, sql.LATE_LINE_CUTOFF),
     "streaming_health": (stream_jobs.streaming_health, sql.STREAMING_HEALTH),
 }

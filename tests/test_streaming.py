@@ -14,8 +14,8 @@ import pytest
 
 from caskmart import jobs
 from caskmart.plans import reference_sql as sql
-from caskmart.sources import tables
-from caskmart.streaming import delivered
+from caskmart.sources import readers, tables
+from caskmart.streaming import corrections, delivered
 from tests.conftest import assert_same_rows, data_root, duck_rows, spark_rows
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -42,7 +42,7 @@ def feed_parts(scale):
     return paths
 
 
-def run_in_two_parts(spark, parts, start):
+def run_in_two_parts(spark, parts, start, read=delivered.read_delivery_stream):
     """Feed the first half, stop, then feed the rest and restart."""
     feed = tempfile.mkdtemp(prefix="caskmart-feed-")
     root = tempfile.mkdtemp(prefix="caskmart-stream-")
@@ -50,7 +50,7 @@ def run_in_two_parts(spark, parts, start):
     for chunk in (parts[:half], parts[half:]):
         for p in chunk:
             os.link(p, os.path.join(feed, os.path.basename(p)))
-        stream = delivered.read_delivery_stream(spark, feed, max_files=1)
+        stream = read(spark, feed, max_files=1)
         start(stream, root).awaitTermination()
     return root
 
@@ -87,6 +87,17 @@ def test_health_survives_restart(spark, feed_parts, params, scale):
     assert_same_rows(spark_rows(tables.read_table(spark, f"{root}/table")), expected(sql.STREAMING_HEALTH, scale))
 
 
+def test_corrected_monthly_revenue_survives_restart_in_any_order(spark, feed_parts, params, scale):
+    base = readers.invoice_lines(spark, os.path.join(data_root(), scale))
+    mixed = feed_parts[::-1]  # later deliveries come first
+    root = run_in_two_parts(spark, mixed, lambda s, r: corrections.start_monthly_revenue(
+        s, base, params, f"{r}/table", f"{r}/checkpoint"), delivered.read_feed)
+    totals = tables.read_table(spark, f"{root}/table")
+    assert_same_rows(spark_rows(totals), expected(sql.STREAMING_MONTHLY_REVENUE, scale))
+    # A batch that comes again after its commit changes nothing.
+    assert delivered.last_batch(spark, f"{root}/table") >= 1
+
+
 def test_late_lines_survive_restart(spark, feed_parts, params, scale):
     root = run_in_two_parts(spark, feed_parts, lambda s, r: delivered.start_late_line_cutoff(
         s, params, f"{r}/table", f"{r}/late", f"{r}/checkpoint"))
