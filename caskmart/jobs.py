@@ -19,9 +19,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskmart.functions.calendar import day_spine
 from caskmart.operators import quality, sketches
 from caskmart.params import BuildParams, params_from_runs
-from caskmart.plans import activity, build, dashboard, history, maintenance, market, marts, modeling, refresh, runs
+from caskmart.plans import activity, build, changelog, dashboard, history, maintenance, market, marts, modeling, refresh, runs
 from caskmart.plans import deliveries as dlv
 from caskmart.plans.reads import read_fact_range
 from caskmart.sources.schemas import FACT_CONTRACT
@@ -271,6 +272,16 @@ def store_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.store_competition(fact_line_rows(spark, data_dir))
 
 
+def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return market.assortment_gaps(fact_line_rows(spark, data_dir, p), p.as_of)
+
+
+def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = load_params(spark, data_dir)
+    return market.price_change_effects(fact_line_rows(spark, data_dir, p), p.since, p.as_of)
+
+
 # ---------------------------------------------------------------- activity
 
 
@@ -402,9 +413,23 @@ def sampled_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.sampled_lines(dlv.fact_of(sketches.sampled_rows(readers.invoice_lines(spark, data_dir), 0.01, 7), p))
 
 
+def stores_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary of each day's stores, then answer from it for the 7, 28 and 180 days up to each calendar day."""
+    p = load_params(spark, data_dir)
+    path = new_run_dir(spark, "store_sketches")
+    commit = tables.write_by_month(sketches.daily_store_sketches(fact_line_rows(spark, data_dir, p)), path, "order_date")
+    days = day_spine(spark, p.since, p.as_of).withColumnRenamed("date_id", "range_end")
+    ranges = days.withColumn("range_days", F.explode(F.array(*[F.lit(n).cast("long") for n in (7, 28, 180)])))
+    return sketches.stores_in_ranges(tables.read_commit(spark, commit), ranges)
+
+
 # ---------------------------------------------------------------- quality
 
 
+def unusable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unusable_amounts(readers.invoice_lines(spark, data_dir))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_keys(readers.invoice_lines(spark, data_dir), "invoice_and_item_number")
 
@@ -490,6 +515,14 @@ def merged_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_commit(spark, tables.write_table(merged, path))
 
 
+def line_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the source in parts by line id, apply the deliveries to it, and return the log of the lines they changed."""
+    root = new_run_dir(spark, "source")
+    changelog.store_source(spark, root, readers.invoice_lines(spark, data_dir))
+    changelog.apply_and_log(spark, root, readers.line_deliveries(spark, data_dir))
+    return releases.current_release(spark, root).read(spark, changelog.LOG)
+
+
 def incremental_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact from the source, then apply the deliveries to it in
     place, rewriting only the months they change."""

@@ -213,3 +213,18 @@ def rejected_lines(staged: DataFrame) -> DataFrame:
     rows = staged.where(rev.isNull() | (rev <= 0))
     return rows.select("sales_id", "order_date", "store_id", F.col("wholesale_revenue_dollars").alias("sale_dollars"),
                        F.when(rev.isNull(), "null_revenue").otherwise("non_positive_revenue").alias("reason"))
+
+
+def unusable_amounts(source: DataFrame) -> DataFrame:
+    """Per floating-point column, how many values no total can include, and how many it can. One pass for all columns.
+
+    An amount of 10^14 or more is too large to be right to the cent. NULLs count nowhere."""
+    def counts(c: str) -> Column:
+        value = F.col(c)
+        infinite, large = F.abs(value) == float("inf"), F.abs(value) >= 1e14
+        kinds = {"not_a_number": F.isnan(value), "infinite": infinite, "too_large": large & ~infinite & ~F.isnan(value),
+                 "usable": ~F.isnan(value) & ~large}
+        return F.struct(F.lit(c).alias("column_name"), *[F.count_if(holds).alias(name) for name, holds in kinds.items()])
+
+    columns = [f.name for f in source.schema if isinstance(f.dataType, T.DoubleType)]
+    return source.agg(F.array(*map(counts, columns)).alias("columns")).select(F.inline("columns"))

@@ -7,11 +7,13 @@ summaries for quantiles, and Bernoulli sampling in the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskmart.functions.columns import month_start
-
+from caskmart.sources import tables
 
 
 def approx_stores_by_month(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -62,3 +64,31 @@ def sampled_lines(sample: DataFrame) -> DataFrame:
     """The sampled fact lines' columns for exploration."""
     return sample.select("sales_id", "order_date", F.col("store_id").alias("store_number"),
                          F.col("wholesale_revenue_dollars").alias("sale_dollars"))
+
+
+#: Size of a day's sketch of stores, as a power of two: a standard error of 0.8 %.
+SKETCH_SIZE = 14
+
+
+def daily_store_sketches(lines: DataFrame) -> DataFrame:
+    """(order_date, stores): one mergeable distinct-count sketch of the ordering stores per day."""
+    return lines.where(F.col("store_id").isNotNull()).groupBy("order_date").agg(
+        F.hll_sketch_agg("store_id", F.lit(SKETCH_SIZE)).alias("stores"))
+
+
+def replace_days(spark: SparkSession, path: str, lines: DataFrame, days: list[dt.date]) -> tables.Commit:
+    """Store the summaries of these days anew from `lines`, which hold all lines of these days; others stay as they are."""
+    months = sorted({str(day.replace(day=1)) for day in days})
+    changed = F.col("order_date").isin(days)
+    kept = tables.read_months(spark, path, only=months).where(~changed)
+    return tables.write_by_month(kept.unionByName(daily_store_sketches(lines.where(changed))), path, "order_date", months=months)
+
+
+def stores_in_ranges(sketches: DataFrame, ranges: DataFrame) -> DataFrame:
+    """`ranges` (range_end, range_days) with `stores_estimate`: about how many distinct stores ordered in the
+    range_days days up to range_end. Reads one small summary per day, however many lines there are."""
+    day = F.explode(F.sequence(F.date_sub("range_end", F.col("range_days").cast("int") - 1), "range_end"))
+    merged = ranges.withColumn("order_date", day).join(sketches, "order_date").groupBy("range_end", "range_days").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("stores")).cast("double").alias("stores_estimate"))
+    return ranges.join(merged, ["range_end", "range_days"], "left").select(
+        "range_end", "range_days", F.coalesce("stores_estimate", F.lit(0.0)).alias("stores_estimate"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskmart.functions.columns import exact_sum, invoice_of, point_lat, point_lon
+from caskmart.functions.columns import exact_sum, invoice_of, point_lat, point_lon, strip_ws
 from caskmart.plans.dashboard import BOTTLES, REV
 from caskmart.session import shared_dir
 
@@ -142,3 +142,61 @@ def store_competition(lines: DataFrame, km: float = 20.0) -> DataFrame:
         F.col("nearest.km").alias("nearest_km"), F.coalesce("stores_nearby", F.lit(0)).alias("stores_nearby"),
         nearby.cast("double").alias("revenue_nearby"),
         F.try_divide(F.col("revenue").cast("double"), (F.col("revenue") + nearby).cast("double")).alias("local_share")))
+
+
+def assortment_gaps(lines: DataFrame, as_of: dt.date, days: int = 180, most: int = 10) -> DataFrame:
+    """For each active store, the `most` products that most other stores of its county order and it doesn't.
+
+    A county's products have one order of popularity for all its stores. The first gaps of a
+    store with m products are among the first m + `most` of them, so only these are looked up.
+    """
+    recent = lines.where(F.col("order_date").between(F.lit(as_of - dt.timedelta(days)), F.lit(as_of))
+                         & F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
+    county = F.upper(strip_ws("store_county"))
+    latest = F.min(F.when(county.isNotNull(), F.struct(-F.unix_date("order_date"), county.alias("county"))))["county"]
+    homes = recent.groupBy("store_id").agg(latest.alias("county")).where(F.col("county").isNotNull())
+    ordered = recent.groupBy("store_id", "product_id").agg(exact_sum(REV).alias("revenue")).join(homes, "store_id")
+    popular = ordered.groupBy("county", "product_id").agg(F.count("*").alias("stores_ordering"), F.sum("revenue").alias("revenue"))
+    by_county = Window.partitionBy("county").orderBy(F.desc("stores_ordering"), "product_id")
+    popular = popular.withColumn("place", F.row_number().over(by_county))
+    looked_up = ordered.groupBy("store_id", "county").agg(F.count("*").alias("m")).select(
+        "store_id", "county", F.explode(F.sequence(F.lit(1), (F.col("m") + most).cast("int"))).alias("place"))
+    gaps = looked_up.join(popular, ["county", "place"]).join(ordered, ["store_id", "product_id"], "left_anti")
+    position = F.row_number().over(Window.partitionBy("store_id").orderBy("place")).cast("long")
+    return gaps.withColumn("position", position).where(F.col("position") <= most).select(
+        F.col("store_id").alias("store_number"), "position", F.col("product_id").alias("item_number"), "stores_ordering",
+        (F.col("revenue").cast("double") / F.col("stores_ordering")).alias("typical_revenue"))
+
+
+def price_change_effects(lines: DataFrame, since: dt.date, as_of: dt.date, days: int = 90) -> DataFrame:
+    """Bottles sold in the `days` days before and after each change of a product's bottle price, beside those of
+    the rest of its category. A product's price is its highest of the day.
+
+    Windows run over daily sums of a product or category, never over lines."""
+    sold = lines.where(F.col("order_date") <= F.lit(as_of))
+    daily = sold.groupBy("product_id", F.col("product_category_code").alias("category"), "order_date").agg(
+        F.coalesce(F.sum(BOTTLES), F.lit(0)).alias("bottles"), F.max("wholesale_bottle_retail").alias("price"))
+
+    def around(rows: DataFrame, *keys: str) -> DataFrame:
+        """Per key and day, the bottles of the days before it and of those from it on."""
+        sums = rows.groupBy(*keys, "order_date").agg(F.sum("bottles").alias("bottles"))
+        by_day = Window.partitionBy(*keys).orderBy(F.unix_date("order_date"))
+        return sums.select(*keys, "order_date", *[F.coalesce(F.sum("bottles").over(by_day.rangeBetween(*span)), F.lit(0)).alias(name)
+                                                  for name, span in (("before", (-days, -1)), ("after", (0, days - 1)))])
+
+    products = daily.where(F.col("product_id").isNotNull())
+    prices = products.groupBy("product_id", "order_date").agg(F.max("price").alias("new_price"), F.min("category").alias("category"))
+    old = F.lag("new_price").over(Window.partitionBy("product_id").orderBy("order_date"))
+    changes = prices.where(F.col("new_price").isNotNull()).withColumn("old_price", old).where(
+        (F.col("old_price") != F.col("new_price"))
+        & F.col("order_date").between(F.lit(since + dt.timedelta(days)), F.lit(as_of - dt.timedelta(days - 1))))
+    own = around(products, "product_id").withColumnsRenamed({"before": "bottles_before", "after": "bottles_after"})
+    inside = around(products.where(F.col("category").isNotNull()), "product_id", "category")
+    whole = around(daily.where(F.col("category").isNotNull()), "category").withColumnsRenamed({"before": "all_before", "after": "all_after"})
+    met = (changes.join(own, ["product_id", "order_date"]).join(inside, ["product_id", "category", "order_date"], "left")
+           .join(whole, ["category", "order_date"], "left")
+           .withColumns({f"rest_{side}": F.coalesce(F.col(f"all_{side}") - F.col(side), F.lit(0)) for side in ("before", "after")}))
+    sums = [F.col(c) for c in ("bottles_before", "bottles_after", "rest_before", "rest_after")]
+    change = (sums[1] / sums[0]) / (sums[3] / sums[2]) - 1
+    return met.select(F.col("product_id").alias("item_number"), F.col("order_date").alias("change_date"), "old_price", "new_price", "category",
+                      *sums, F.when(F.least(*sums) > 0, change).alias("relative_change"))

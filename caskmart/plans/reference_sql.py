@@ -543,6 +543,23 @@ MART_REFRESH = f"""
 SELECT table_name, b.n AS rows_before, a.n AS rows_after, b.revenue AS revenue_before, a.revenue AS revenue_after
 FROM ({mart_totals("invoice_lines")}) b JOIN ({mart_totals("merged")}) a USING (table_name)"""
 
+# Columns in which a replaced row (o.r) differs from the new one (v.r).
+DIFFERS = "[" + ", ".join(f"CASE WHEN bool_or(o.id IS NOT NULL AND o.r.{c} IS DISTINCT FROM v.r.{c}) THEN '{c}' END" for c in SRC.split(", ")) + "]"
+
+LINE_CHANGE_LOG = f"""
+WITH v AS (SELECT delivered_at, invoice_and_item_number AS id, line_deliveries AS r FROM line_deliveries WHERE invoice_and_item_number IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY delivered_at, id ORDER BY date DESC NULLS LAST, sale_dollars DESC NULLS LAST, {TIE_BREAK}) = 1),
+w AS (SELECT *, lag(delivered_at) OVER (PARTITION BY id ORDER BY delivered_at) AS before FROM v),
+o AS (SELECT w.delivered_at, w.id, struct_pack({", ".join(f"{c} := l.{c}" for c in SRC.split(", "))}) AS r FROM w JOIN invoice_lines l
+      ON l.invoice_and_item_number = w.id WHERE w.before IS NULL
+      UNION ALL SELECT w.delivered_at, w.id, struct_pack({", ".join(f"{c} := p.r.{c}" for c in SRC.split(", "))}) FROM w JOIN v p
+      ON p.id = w.id AND p.delivered_at = w.before)
+SELECT v.delivered_at, v.id AS invoice_and_item_number, CASE WHEN count(o.id) = 0 THEN 'insert' ELSE 'update' END AS change,
+       count(o.id) AS rows_before, list_filter({DIFFERS}, lambda x: x IS NOT NULL) AS changed_columns,
+       sum(o.r.sale_dollars) AS revenue_before, any_value(v.r.sale_dollars) AS revenue_after
+FROM v LEFT JOIN o ON o.delivered_at = v.delivered_at AND o.id = v.id GROUP BY 1, 2
+HAVING rows_before <> 1 OR len(changed_columns) > 0"""
+
 DELIVERY_PROFILE = "WITH " + DEDUP + """,
 ids AS (SELECT DISTINCT delivery_id, delivered_at, invoice_and_item_number FROM dd
         WHERE invoice_and_item_number IS NOT NULL),
@@ -647,6 +664,45 @@ SELECT store_number, revenue, nearest.other AS nearest_store, nearest.km AS near
        coalesce(nearby, 0.0) AS revenue_nearby, revenue / (revenue + coalesce(nearby, 0)) AS local_share
 FROM s LEFT JOIN n USING (store_number)"""
 
+ASSORTMENT_GAPS = BASE + """,
+r AS (SELECT * FROM fl WHERE date BETWEEN (SELECT as_of FROM p) - 180 AND (SELECT as_of FROM p)
+                         AND store_number IS NOT NULL AND item_number IS NOT NULL),
+home AS (SELECT store_number, upper(regexp_replace(county, '^\\s+|\\s+$', '', 'g')) AS county FROM r WHERE county IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY store_number ORDER BY date DESC, 2) = 1),
+o AS (SELECT store_number, home.county, item_number, sum(sale_dollars) AS revenue FROM r JOIN home USING (store_number) GROUP BY ALL)
+SELECT h.store_number, row_number() OVER (PARTITION BY h.store_number ORDER BY count(*) DESC, o.item_number) AS position,
+       o.item_number, count(*) AS stores_ordering, sum(o.revenue) / count(*) AS typical_revenue
+FROM home h JOIN o ON o.county = h.county AND NOT EXISTS (FROM o mine WHERE mine.store_number = h.store_number AND mine.item_number = o.item_number)
+GROUP BY h.store_number, o.item_number QUALIFY position <= 10"""
+
+PRICE_CHANGE_EFFECTS = BASE + """,
+f AS (SELECT * FROM fl WHERE date <= (SELECT as_of FROM p)),
+prices AS (SELECT item_number, date, max(state_bottle_retail) AS price, min(category) AS category FROM f
+           WHERE item_number IS NOT NULL GROUP BY 1, 2 HAVING price IS NOT NULL),
+c AS (SELECT *, lag(price) OVER (PARTITION BY item_number ORDER BY date) AS old_price FROM prices
+      QUALIFY old_price <> price AND date BETWEEN (SELECT since FROM p) + 90 AND (SELECT as_of FROM p) - 89),
+x AS (SELECT c.item_number, c.date AS change_date, old_price, price AS new_price, c.category,
+             coalesce(sum(bottles_sold) FILTER (f.item_number = c.item_number AND f.date < c.date), 0)::BIGINT AS bottles_before,
+             coalesce(sum(bottles_sold) FILTER (f.item_number = c.item_number AND f.date >= c.date), 0)::BIGINT AS bottles_after,
+             coalesce(sum(bottles_sold) FILTER (f.category = c.category AND f.item_number IS DISTINCT FROM c.item_number AND f.date < c.date), 0)::BIGINT AS rest_before,
+             coalesce(sum(bottles_sold) FILTER (f.category = c.category AND f.item_number IS DISTINCT FROM c.item_number AND f.date >= c.date), 0)::BIGINT AS rest_after
+      FROM c JOIN f ON f.date BETWEEN c.date - 90 AND c.date + 89 AND (f.item_number = c.item_number OR f.category = c.category) GROUP BY ALL)
+SELECT *, CASE WHEN least(bottles_before, bottles_after, rest_before, rest_after) > 0
+               THEN (bottles_after / bottles_before) / (rest_after / rest_before) - 1 END AS relative_change FROM x"""
+
+UNUSABLE_AMOUNTS = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, count(*) FILTER (isnan({c})) AS not_a_number, count(*) FILTER (isinf({c})) AS infinite,
+       count(*) FILTER (isfinite({c}) AND abs({c}) >= 1e14) AS too_large, count(*) FILTER (isfinite({c}) AND abs({c}) < 1e14) AS usable
+FROM invoice_lines""" for c in ["state_bottle_cost", "state_bottle_retail", "sale_dollars", "volume_sold_liters", "volume_sold_gallons"])
+
+# The exact counts that estimates must be near.
+STORES_IN_DATE_RANGE = BASE + """,
+e AS (SELECT unnest(generate_series(since, as_of, INTERVAL 1 DAY))::DATE AS range_end FROM p),
+r AS (SELECT range_end, unnest([7, 28, 180])::BIGINT AS range_days FROM e),
+d AS (SELECT DISTINCT date, store_number FROM fl WHERE store_number IS NOT NULL)
+SELECT range_end, range_days, count(DISTINCT store_number)::DOUBLE AS stores_estimate
+FROM r LEFT JOIN d ON d.date BETWEEN range_end - (range_days::INT - 1) AND range_end GROUP BY 1, 2"""
+
 STREAMING_MONTHLY_REVENUE = with_(PARAMS, MERGED) + """
 SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS lines, sum(sale_dollars) AS revenue
 FROM merged WHERE date >= (SELECT since FROM p) AND sale_dollars > 0 GROUP BY 1"""

@@ -30,7 +30,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,47 +185,45 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], *,
     return write_table(clustered, path, contract=contract, note=note)
 
 
-def write_by_month(df: DataFrame, path: str, date_col: str, *,
-                   contract: T.StructType | None = None,
-                   months: Iterable[str] | None = None,
-                   note: str | None = None) -> Commit:
-    """Store `df` partitioned by the first day of the month of `date_col`.
+def write_parts(df: DataFrame, path: str, part_col: str, part: Column, *, contract: T.StructType | None = None,
+                only: Iterable[str] | None = None, previous: Commit | None = None, note: str | None = None) -> Commit:
+    """Store `df` in parts, one for each value of `part`.
 
-    With `months=None` the whole table is replaced and months no longer
-    present disappear. With a list of months (ISO first days), only those
-    months are replaced by the rows of `df` (which must lie in them); months
-    that end up empty are dropped and all other months are kept as stored.
+    With `only=None` the whole table is replaced and parts no longer present
+    disappear. With a list of parts, only those are replaced in the version
+    `previous` by the rows of `df` (which must lie in them); parts that end up
+    empty are dropped and all others are kept as stored.
 
-    Rows are rebalanced on the month before writing: adaptive execution
-    splits a large month across several tasks and packs small months
-    together, so files stay near the advisory size at any scale.
+    Rows are rebalanced on the part before writing: adaptive execution splits
+    a large part across several tasks and packs small ones together, so files
+    stay near the advisory size at any scale.
     """
     if contract is not None:
         check_contract(df, contract)
-    spark = df.sparkSession
     version = new_version()
-    folder = _data_path(path, version)
-    part_col = f"{date_col}_month"
-    obs = Observation(f"months_{version}")
-    rebalanced = df.withColumn(part_col, F.trunc(F.col(date_col), "month")).hint("rebalance", part_col)
+    obs = Observation(f"parts_{version}")
+    rebalanced = df.withColumn(part_col, part).hint("rebalance", part_col)
     # Observed after the shuffle, in the writing tasks themselves: metrics of a
     # map stage could count twice if a lost executor forces it to run again.
     observed = rebalanced.observe(
         obs, F.count(F.lit(1)).alias("rows"),
-        F.collect_set(F.coalesce(F.col(part_col).cast("string"), F.lit(NULL_PARTITION))).alias("months"))
-    observed.write.mode("errorifexists").partitionBy(part_col).parquet(folder)
+        F.collect_set(F.coalesce(F.col(part_col).cast("string"), F.lit(NULL_PARTITION))).alias("parts"))
+    observed.write.mode("errorifexists").partitionBy(part_col).parquet(_data_path(path, version))
     metrics = obs.get
-    written = {m: version for m in metrics["months"]}
-    if months is None:
-        parts = written
-    else:
-        previous = latest_commit(spark, path)
-        parts = dict(previous.parts or {}) if previous else {}
-        for m in months:
-            parts.pop(m, None)
-        parts.update(written)
-    rows = None if months is not None else int(metrics["rows"])
-    return _append_commit(spark, Commit(path, version, part_col, parts, df.schema, note, rows))
+    kept = {} if only is None or previous is None else {p: v for p, v in (previous.parts or {}).items() if p not in set(only)}
+    rows = None if only is not None else int(metrics["rows"])
+    return _append_commit(df.sparkSession, Commit(path, version, part_col, kept | {p: version for p in metrics["parts"]}, df.schema, note, rows))
+
+
+def write_by_month(df: DataFrame, path: str, date_col: str, *,
+                   contract: T.StructType | None = None,
+                   months: Iterable[str] | None = None,
+                   note: str | None = None) -> Commit:
+    """Store `df` partitioned by the first day of the month of `date_col`, as a whole or,
+    with a list of months (ISO first days), in the table's current version."""
+    previous = None if months is None else latest_commit(df.sparkSession, path)
+    return write_parts(df, path, f"{date_col}_month", F.trunc(F.col(date_col), "month"), contract=contract,
+                       only=months, previous=previous, note=note)
 
 
 def append_partition(df: DataFrame, path: str, part_col: str, value: str, *,

@@ -84,6 +84,10 @@ CASES = {
     "products_bought_together": (jobs.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
     "store_competition": (jobs.store_competition, sql.STORE_COMPETITION),
     "revenue_as_known_by_run": (jobs.revenue_as_known_by_run, sql.REVENUE_AS_KNOWN_BY_RUN),
+    "assortment_gaps": (jobs.assortment_gaps, sql.ASSORTMENT_GAPS),
+    "price_change_effects": (jobs.price_change_effects, sql.PRICE_CHANGE_EFFECTS),
+    "unusable_amounts": (jobs.unusable_amounts, sql.UNUSABLE_AMOUNTS),
+    "line_change_log": (jobs.line_change_log, sql.LINE_CHANGE_LOG),
     "mart_refresh": (jobs.mart_refresh, sql.MART_REFRESH),
     "fact_months_after_upsert": (jobs.fact_months_after_upsert, sql.FACT_MONTHS_AFTER_UPSERT),
     "changed_fact_months": (jobs.changed_fact_months, sql.CHANGED_FACT_MONTHS),

@@ -105,3 +105,26 @@ def test_later_deliveries_never_change_what_a_run_knew(spark):
         return sorted((r.run_id, r.month, r.lines, r.revenue) for r in rows)
 
     assert known(feed) == known(feed.where(F.col("delivered_at") < F.lit(cut))) != known(feed.limit(0))
+
+
+def test_new_days_replace_only_their_own_summaries(spark, tmp_path):
+    from caskmart.operators import sketches
+    from caskmart.sources import tables
+
+    def sold(days):
+        return lines(spark, [{"date": dt.date(2024, 5, d), "store_number": f"s{s}"} for d, s in days])
+
+    path = str(tmp_path / "days")
+    tables.write_by_month(sketches.daily_store_sketches(sold([(1, 1), (1, 2), (2, 2), (3, 3)])), path, "order_date")
+    sketches.replace_days(spark, path, sold([(1, 9), (2, 4), (2, 5), (2, 5)]), [dt.date(2024, 5, 2)])
+    ranges = spark.createDataFrame([(dt.date(2024, 5, d), n) for d, n in [(1, 1), (2, 1), (3, 1), (3, 3), (9, 2)]], "range_end date, range_days long")
+    found = {(r.range_end.day, r.range_days): round(r.stores_estimate) for r in sketches.stores_in_ranges(tables.read_table(spark, path), ranges).collect()}
+    assert found == {(1, 1): 2, (2, 1): 2, (3, 1): 1, (3, 3): 5, (9, 2): 0}
+
+
+def test_unusable_amounts_are_counted_by_kind(spark):
+    from caskmart.operators import quality
+
+    amounts = spark.createDataFrame([(math.nan,), (math.inf,), (-math.inf,), (-2e14,), (1e14,), (0.0,), (-5.0,), (None,)], "sale_dollars double")
+    assert [tuple(r) for r in quality.unusable_amounts(amounts).collect()] == [("sale_dollars", 1, 2, 2, 2)]
+    assert [tuple(r) for r in quality.unusable_amounts(amounts.limit(0)).collect()] == [("sale_dollars", 0, 0, 0, 0)]
