@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from caskmart.functions.calendar import day_spine
 from caskmart.operators import quality, sketches
 from caskmart.params import BuildParams, params_from_runs
-from caskmart.plans import activity, build, changelog, dashboard, history, maintenance, market, marts, modeling, refresh, runs
+from caskmart.plans import activity, build, changelog, dashboard, history, maintenance, market, marts, modeling, refresh, runs, withdrawal
 from caskmart.plans import deliveries as dlv
 from caskmart.plans.reads import read_fact_range
 from caskmart.sources.schemas import FACT_CONTRACT
@@ -523,6 +523,18 @@ def line_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return releases.current_release(spark, root).read(spark, changelog.LOG)
 
 
+def delivery_withdrawal(spark: SparkSession, data_dir: str, withdrawn: int = 2) -> DataFrame:
+    """Store source and fact with all deliveries applied, withdraw one, and return what became of its lines."""
+    p = load_params(spark, data_dir)
+    root = new_run_dir(spark, "source")
+    base, feed = readers.invoice_lines(spark, data_dir), readers.line_deliveries(spark, data_dir)
+    changelog.store_source(spark, root, base)
+    changelog.apply_and_log(spark, root, feed)
+    withdrawal.store_fact(spark, root, p)
+    withdrawal.withdraw_delivery(spark, root, base, feed, withdrawn, p)
+    return releases.current_release(spark, root).read(spark, withdrawal.OUTCOMES)
+
+
 def incremental_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact from the source, then apply the deliveries to it in
     place, rewriting only the months they change."""

@@ -19,19 +19,19 @@ from caskmart.session import shared_dir
 from caskmart.sources import releases, tables
 from caskmart.sources.schemas import DELIVERY_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA
 
-SOURCE, LOG, PARTS = "invoice_lines", "line_changes", "parts"
+SOURCE, LOG, PARTS, WITHDRAWN = "invoice_lines", "line_changes", "parts", "withdrawn"
 LOG_SCHEMA = ("delivered_at timestamp_ntz, invoice_and_item_number string, change string, rows_before long, "
               "changed_columns array<string>, revenue_before double, revenue_after double")
 
 
-def _part(parts: int) -> Column:
+def part_of(parts: int) -> Column:
     """The part a line belongs to: by its id, or by its whole content if it has none."""
     return F.pmod(F.coalesce(F.when(F.col(ID).isNotNull(), F.xxhash64(ID)), F.xxhash64(*SOURCE_COLUMNS)), F.lit(parts)).cast("int")
 
 
 def store_source(spark: SparkSession, root: str, base: DataFrame, parts: int = 64) -> releases.Release:
     """Store the source in this many parts, with an empty log. On a large cluster, take parts of about a gigabyte."""
-    source = tables.write_parts(base, releases.table_path(root, SOURCE), "part", _part(parts), contract=SOURCE_SCHEMA)
+    source = tables.write_parts(base, releases.table_path(root, SOURCE), "part", part_of(parts), contract=SOURCE_SCHEMA)
     log = tables.write_parts(spark.createDataFrame([], LOG_SCHEMA), releases.table_path(root, LOG), "run", F.lit(0))
     return releases.publish_release(spark, root, {SOURCE: source, LOG: log}, json.dumps({APPLIED: [], PARTS: parts}))
 
@@ -74,7 +74,7 @@ def apply_and_log(spark: SparkSession, root: str, deliveries: DataFrame) -> list
     note = json.loads(release.note)
     # One row per delivery batch, not per line.
     times = {r[0]: r[1] for r in deliveries.groupBy("delivery_id").agg(F.max("delivered_at")).collect()}
-    todo = sorted(set(times) - set(note[APPLIED]))
+    todo = sorted(set(times) - set(note[APPLIED]) - set(note.get(WITHDRAWN, [])))
     if not todo:
         return []
     if any(times[old] > min(times[new] for new in todo) for old in note[APPLIED] if old in times):
@@ -82,7 +82,7 @@ def apply_and_log(spark: SparkSession, root: str, deliveries: DataFrame) -> list
     shared_dir(spark)
     arrived = deliveries.where(F.col("delivery_id").isin(todo))
     versions = _versions(arrived).checkpoint()
-    source, part = release.commits[SOURCE], _part(note[PARTS])
+    source, part = release.commits[SOURCE], part_of(note[PARTS])
     stored = tables.read_commit(spark, source)
     ids = versions.where("last").select("id")
     run = len(note[APPLIED]) + len(todo)
@@ -100,5 +100,5 @@ def apply_and_log(spark: SparkSession, root: str, deliveries: DataFrame) -> list
         kept = tables.read_commit(spark, source, only=touched).join(changed.withColumnRenamed(ID, "id"), F.col(ID) == F.col("id"), "left_anti")
         source = tables.write_parts(kept.unionByName(new).unionByName(added), source.path, "part", part, contract=SOURCE_SCHEMA,
                                     only=touched, previous=source)
-    releases.publish_release(spark, root, {SOURCE: source, LOG: log}, json.dumps({**note, APPLIED: sorted([*note[APPLIED], *todo])}))
+    releases.publish_release(spark, root, {**release.commits, SOURCE: source, LOG: log}, json.dumps({**note, APPLIED: sorted([*note[APPLIED], *todo])}))
     return todo

@@ -30,10 +30,10 @@ def delivery_dedup(deliveries: DataFrame) -> DataFrame:
 def latest_delivered(deliveries: DataFrame) -> DataFrame:
     """Per non-NULL id, its version with the latest delivered_at (all 26
     columns). Of several, the one with the latest date, then the highest
-    revenue stands, NULLs lowest; further ties are broken by the other columns.
+    revenue stands, NULLs lowest; further ties are broken by the other columns in table order.
     One aggregate over a struct, combined map-side."""
     order = F.struct("delivered_at", "date", "sale_dollars")
-    row = F.struct("delivery_id", *[c for c in deliveries.columns if c != "delivery_id"])
+    row = F.struct(*[c for c in deliveries.columns if c != "delivery_id"], "delivery_id")
     best = F.max(F.struct(order.alias("order"), row.alias("row")))
     latest = deliveries.where(F.col(ID).isNotNull()).groupBy(F.col(ID).alias("_id")).agg(best.alias("_v"))
     return latest.select(*[F.col(f"_v.row.{c}").alias(c) for c in deliveries.columns])

@@ -480,7 +480,7 @@ MERGED = DEDUP + f""",
 latest AS (SELECT {SRC} FROM dd WHERE invoice_and_item_number IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY invoice_and_item_number
                                       ORDER BY delivered_at DESC, date DESC NULLS LAST, sale_dollars DESC NULLS LAST,
-                                               delivery_id DESC, {TIE_BREAK}) = 1),
+                                               {TIE_BREAK}, delivery_id DESC) = 1),
 merged AS (
     SELECT {SRC} FROM invoice_lines
     WHERE invoice_and_item_number IS NULL
@@ -560,6 +560,20 @@ SELECT v.delivered_at, v.id AS invoice_and_item_number, CASE WHEN count(o.id) =
 FROM v LEFT JOIN o ON o.delivered_at = v.delivered_at AND o.id = v.id GROUP BY 1, 2
 HAVING rows_before <> 1 OR len(changed_columns) > 0"""
 
+#: Delivery 2 withdrawn.
+DELIVERY_WITHDRAWAL = f"""
+WITH ids AS (SELECT DISTINCT invoice_and_item_number FROM line_deliveries WHERE delivery_id = 2 AND invoice_and_item_number IS NOT NULL),
+b AS (FROM (WITH {MERGED} SELECT * FROM merged) WHERE invoice_and_item_number IN (FROM ids)),
+a AS (FROM (WITH {MERGED.replace("FROM line_deliveries", "FROM line_deliveries WHERE delivery_id <> 2")} SELECT * FROM merged)
+      WHERE invoice_and_item_number IN (FROM ids)),
+changed AS (SELECT invoice_and_item_number FROM ((FROM a EXCEPT ALL FROM b) UNION ALL (FROM b EXCEPT ALL FROM a))),
+n AS (SELECT invoice_and_item_number, count(*) AS rows_after, sum(sale_dollars) AS revenue_after FROM a GROUP BY 1),
+o AS (SELECT invoice_and_item_number, sum(sale_dollars) AS revenue_before FROM b GROUP BY 1)
+SELECT invoice_and_item_number, CASE WHEN rows_after IS NULL THEN 'removed'
+       WHEN invoice_and_item_number NOT IN (FROM changed) THEN 'kept' ELSE 'restored' END AS outcome,
+       coalesce(rows_after, 0) AS rows_after, revenue_before, revenue_after
+FROM ids LEFT JOIN n USING (invoice_and_item_number) LEFT JOIN o USING (invoice_and_item_number)"""
+
 DELIVERY_PROFILE = "WITH " + DEDUP + """,
 ids AS (SELECT DISTINCT delivery_id, delivered_at, invoice_and_item_number FROM dd
         WHERE invoice_and_item_number IS NOT NULL),
@@ -592,7 +606,7 @@ f AS (SELECT invoice_and_item_number, bottles_sold AS final_bottles, sale_dollar
       WHERE invoice_and_item_number IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY invoice_and_item_number
                                  ORDER BY delivered_at DESC, date DESC NULLS LAST, sale_dollars DESC NULLS LAST,
-                                               delivery_id DESC, {TIE_BREAK}) = 1)
+                                               {TIE_BREAK}, delivery_id DESC) = 1)
 SELECT invoice_and_item_number, times_restated, original_bottles, final_bottles, original_revenue, final_revenue,
        final_revenue - original_revenue AS revenue_change, final_bottles = 0 AS cancelled
 FROM b JOIN t USING (invoice_and_item_number) JOIN f USING (invoice_and_item_number)"""

@@ -88,6 +88,7 @@ CASES = {
     "price_change_effects": (jobs.price_change_effects, sql.PRICE_CHANGE_EFFECTS),
     "unusable_amounts": (jobs.unusable_amounts, sql.UNUSABLE_AMOUNTS),
     "line_change_log": (jobs.line_change_log, sql.LINE_CHANGE_LOG),
+    "delivery_withdrawal": (jobs.delivery_withdrawal, sql.DELIVERY_WITHDRAWAL),
     "mart_refresh": (jobs.mart_refresh, sql.MART_REFRESH),
     "fact_months_after_upsert": (jobs.fact_months_after_upsert, sql.FACT_MONTHS_AFTER_UPSERT),
     "changed_fact_months": (jobs.changed_fact_months, sql.CHANGED_FACT_MONTHS),

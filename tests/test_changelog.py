@@ -70,3 +70,26 @@ def test_only_parts_with_changed_lines_are_rewritten(spark, given):
         ("update", ["sale_dollars"], 12345.0)]
     with pytest.raises(ValueError, match="older"):
         changelog.apply_and_log(spark, root, arrived.unionByName(feed))
+
+
+def test_withdrawn_delivery_leaves_no_trace_and_stays_out(spark, given):
+    from caskmart import jobs
+    from caskmart.plans import withdrawal
+    from caskmart.plans.deliveries import fact_of
+
+    base, feed = given
+    params = jobs.load_params(spark, os.path.join(data_root(), DATA))
+    root = tempfile.mkdtemp(prefix="caskmart-source-")
+    faulty = feed.groupBy("delivery_id").agg(F.count_if(F.col(changelog.ID).isNull()).alias("n")).orderBy(F.desc("n"), "delivery_id").first()[0]
+    changelog.store_source(spark, root, base, parts=8)
+    changelog.apply_and_log(spark, root, feed)
+    before = withdrawal.store_fact(spark, root, params)
+    assert withdrawal.withdraw_delivery(spark, root, base, feed, faulty, params)
+    assert not withdrawal.withdraw_delivery(spark, root, base, feed, faulty, params)
+    assert changelog.apply_and_log(spark, root, feed) == []
+    after = releases.current_release(spark, root)
+    expected = merged_invoice_lines(base, feed.where(F.col("delivery_id") != faulty))
+    assert bag(after.read(spark, changelog.SOURCE)) == bag(expected)
+    assert bag(after.read(spark, withdrawal.FACT)) == bag(fact_of(expected, params))
+    old, new = (r.commits[withdrawal.FACT].parts for r in (before, after))
+    assert 0 < sum(old.get(m) != new.get(m) for m in old) < len(old)
