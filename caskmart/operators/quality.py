@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caskmart.session import shared_dir
 from caskmart.sources.tables import contract_report
 
 
@@ -113,10 +114,11 @@ def line_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (accepted, quarantined). A line fails for a NULL
     id, a NULL store, or an id carried by more than one row (every copy
     fails). Quarantined rows keep id, date and store, plus the sorted
-    reasons. Repeated ids are found by an aggregate and joined back, which
-    adaptive execution broadcasts while the set of repeated ids is small."""
+    reasons. Repeated ids are found by one aggregate, kept for both results, and
+    joined back, which adaptive execution broadcasts while they are few."""
+    shared_dir(raw.sparkSession)
     dups = duplicate_keys(raw, "invoice_and_item_number").select(
-        F.col("invoice_and_item_number").alias("_dup_id"), F.lit(True).alias("_dup"))
+        F.col("invoice_and_item_number").alias("_dup_id"), F.lit(True).alias("_dup")).checkpoint()
     # NULL ids cannot be repeated ids; they skip the join instead of sharing
     # one shuffle partition.
     keyed = raw.where(F.col("invoice_and_item_number").isNotNull())
