@@ -288,7 +288,13 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, decoded: bool = False) -> D
     """`docs` with `pieces`, the ids that encode each whole text, in place of `text`.
     With `decoded`, `text` holds what these ids decode to.
 
-    Every row gets a list; that of NULL and of the empty text is empty. A column `pieces` is replaced."""
+    The ids are those of each word's path with the fewest pieces, then the lowest ranks. They always
+    decode to the text, but are not always those that the model's own encoder would choose. Words of
+    more than MAX_WORD characters are encoded in parts.
+
+    `docs` is read twice and must give the same rows in the same order both times, as a stored table
+    or a checkpoint does. Every row gets a list; that of NULL and of the empty text is empty. A column
+    `pieces` is replaced."""
     shared_dir(docs.sparkSession)
     rest = docs.drop("text", "pieces")
     names, joined = rest.columns, pieces.joined()
