@@ -7,9 +7,8 @@ the best path: the fewest pieces, and among these paths the lowest sum of their
 Characters that no piece has are spelled in byte pieces, so every text decodes to
 itself exactly.
 
-Parts of more than 64 characters, such as long links or scripts without spaces, are
-cut every 64 characters, also where a piece spans the cut. Each stretch gets its best
-path, but the whole part may have a better one.
+Long parts, such as links or scripts without spaces, would need a row for each of very
+many edges. The task that reads them finds their best path instead, by the same rule.
 
 Documents refer to words by numbers that hold within a block of texts. Only those
 numbers, each block's distinct words and their pieces are shuffled, never a text.
@@ -19,6 +18,7 @@ pieces; which words these are changes what is shuffled, not the result.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,10 +31,12 @@ from pyspark.sql import functions as F
 from caskmart.llm.text_arrays import SpanHasher, Texts, blocks, list_column, schema_with, whole_groups
 from caskmart.session import shared_dir
 
-#: Longer words are cut, so that a word's lattice stays small.
+#: Bytes of the longest words whose lattice is joined with the piece table; `LongWords` takes those above.
 MAX_WORD = 64
 #: What each piece of a path costs besides its rank: more than the ranks of a whole word.
 PIECE = 1 << 24
+#: The rank of a character that no piece has.
+UNKNOWN = (1 << 20) - 1
 MAX_PIECES = 1 << 18
 BLOCK_BYTES = 8 << 20
 #: Words whose pieces every task gets, at most, and the share of texts (one in so many) that they are chosen by.
@@ -81,6 +83,40 @@ class Pieces:
         return spark.createDataFrame(rows).select(F.xxhash64("piece").alias("hash"), "number")
 
 
+class LongWords:
+    """Best paths of single words of any length, in linear time and two bytes a character."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        self.numbers = {text: number for number, text in reversed([*enumerate(pieces.texts)])}
+        self.longest = max(map(len, pieces.texts), default=1)
+        self.first_byte = len(pieces.texts)
+
+    def path(self, word: bytes) -> bytes:
+        """As `encode_words` gives it: the fewest pieces, then the lowest ranks, then the longest last piece."""
+        text, find = word.decode(errors="surrogateescape"), self.numbers.get
+        piece = UNKNOWN * (len(text) + 1)
+        costs = [0]  # of the best paths to the last places
+        sizes = array("H", [0])  # of each best path's last piece
+        for end in range(1, len(text) + 1):
+            size = 1
+            cost = costs[-1] + find(text[end - 1], UNKNOWN)
+            for more in range(2, len(costs) + 1):
+                number = find(text[end - more : end])
+                if number is not None and costs[-more] + number <= cost:
+                    cost, size = costs[-more] + number, more
+            costs.append(cost + piece)
+            if len(costs) > self.longest:
+                del costs[0]
+            sizes.append(size)
+        path, at = [], len(text)
+        while at:
+            part = text[at - sizes[at] : at]
+            at -= sizes[at]
+            number = find(part)
+            path += [number] if number is not None else [self.first_byte + b for b in reversed(part.encode(errors="surrogateescape"))]
+        return b"".join(number.to_bytes(3) for number in reversed(path))
+
+
 @dataclass
 class CommonWords:
     """Words that many blocks share, numbered from 0 in the order given."""
@@ -119,16 +155,13 @@ def cut_words(texts: Texts, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     cut[1:-1] = ~joined[data[:-1].astype(np.uint16) * 256 + data[1:]]
     cut[offsets] = True
     start = np.flatnonzero(cut)
-    long = np.flatnonzero(np.diff(start) > MAX_WORD)
-    if len(long):
-        more = [np.flatnonzero(data[a:b] & 0xC0 != 0x80)[MAX_WORD::MAX_WORD] + a for a, b in zip(start[long], start[long + 1], strict=True)]
-        start = np.sort(np.concatenate([start, *more]))
     return data, start[:-1], start[1:], np.searchsorted(offsets, start[:-1], "right") - 1
 
 
-def _word_blocks(joined: np.ndarray, common: CommonWords, with_texts: bool):
-    """Each block's distinct words but the common ones, with their numbers, the frequent ones first;
-    or each block's texts as such numbers. The common words' numbers come before."""
+def _word_blocks(joined: np.ndarray, common: CommonWords, long_words: LongWords | None = None):
+    """Each block's distinct words but the common and the long ones, with their numbers, the frequent ones first;
+    or, given `long_words`, each block's texts as such numbers, and the paths of its long words.
+    The common words' numbers come before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = 0
@@ -137,26 +170,33 @@ def _word_blocks(joined: np.ndarray, common: CommonWords, with_texts: bool):
                 block = (batch["part"][0].as_py() << 32) + done
                 done += 1
                 hashes, counts, starts, sizes, chars = [], [], [], [], []
+                long: dict[int, bytes | None] = {}
                 read = 0
                 for texts in blocks(batch["text"].slice(large.row, len(large))):
                     data, start, end, text = cut_words(texts, joined)
                     hashes.append(SpanHasher(data)(start, end))
                     counts.append(np.bincount(text, minlength=len(texts)).astype(np.int32))
-                    if not with_texts:
+                    for i in np.flatnonzero(end - start > MAX_WORD):
+                        if (key := int(hashes[-1][i])) not in long:
+                            long[key] = long_words and long_words.path(data[start[i] : end[i]].tobytes())
+                    if not long_words:
                         starts.append((start + read).astype(np.int32))
-                        sizes.append((end - start).astype(np.int16))
+                        sizes.append((end - start).astype(np.int32))
                         chars.append(data)
                         read += len(data)
                 hashes = np.concatenate(hashes)
                 order = np.argsort(hashes)
                 hashes = hashes[order]
                 head = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(order)]
-                number = common.numbers(hashes[head])
+                distinct = hashes[head]
+                number = common.numbers(distinct)
                 del hashes
                 own = np.flatnonzero(number < 0)
                 uses = np.diff(np.append(np.flatnonzero(head), len(order)))[own]
                 number[own[np.argsort(-uses, kind="stable")]] = len(common) + np.arange(len(own))
-                if with_texts:
+                if long:
+                    own = own[~np.isin(distinct[own], np.array([*long], np.uint64))]
+                if long_words:
                     numbers = np.empty(len(order), np.uint32)
                     numbers[order] = number[np.cumsum(head) - 1]
                     # Byte by byte: the higher bytes of most numbers are 0 and compress well.
@@ -165,9 +205,14 @@ def _word_blocks(joined: np.ndarray, common: CommonWords, with_texts: bool):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([block]), pa.array([-1], pa.int32()), pa.array([np.concatenate(counts).tobytes() + numbers], pa.binary()), list_column(rows, np.array([len(rows)]))],
                         ["block", "number", "path", "rows"])
+                    if long:
+                        keys = np.searchsorted(distinct, np.array([*long], np.uint64))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(long), block)), pa.array(number[keys].astype(np.int32)), pa.array(long.values(), pa.binary()),
+                             pa.nulls(len(long), pa.list_(rows.type))], ["block", "number", "path", "rows"])
                 elif len(own):
                     first = order[head][own]  # an occurrence of each word
-                    start, size = np.concatenate(starts)[first], np.concatenate(sizes)[first].astype(np.int32)
+                    start, size = np.concatenate(starts)[first], np.concatenate(sizes)[first]
                     ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                     words = pa.StringArray.from_buffers(len(first), pa.py_buffer(ends), pa.py_buffer(np.concatenate(chars)[_ragged(start, size)]))
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), block)), pa.array(number[own].astype(np.int32)), words], ["block", "number", "word"])
@@ -176,20 +221,19 @@ def _word_blocks(joined: np.ndarray, common: CommonWords, with_texts: bool):
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """(word, path) for each distinct `word`: its best path as numbers in `pieces.numbered`, three bytes each.
+    """(word, path) for each distinct `word` of at most MAX_WORD bytes: its best path as numbers in `pieces.numbered`, three bytes each.
 
     An edge of the lattice is one integer of three parts: the place where it ends, its cost
     (PIECE for the piece, plus its rank), and the place where it starts, in 7 bits. The best path
     to a place is one integer too: its cost, and the start of its last edge."""
     table = pieces.table(words.sparkSession)
     longest = max(map(len, pieces.texts), default=1)
-    unknown = (1 << 20) - 1  # a character that no piece has
     edges = (words.select("word", F.explode(F.expr("sequence(1, length(word))")).alias("start"))
              .select("word", "start", F.explode(F.expr(f"sequence(start, least(length(word), start + {longest - 1}))")).alias("end"))
              .withColumn("hash", F.expr("xxhash64(substring(word, start, end - start + 1))"))
              # The model's piece table: MAX_PIECES rows at most.
              .join(F.broadcast(table), "hash", "left").where("number is not null or start = end")
-             .select("word", F.expr(f"shiftleft(cast(end as bigint), 34) + shiftleft({PIECE} + coalesce(number, {unknown}), 7) + start").alias("edge")))
+             .select("word", F.expr(f"shiftleft(cast(end as bigint), 34) + shiftleft({PIECE} + coalesce(number, {UNKNOWN}), 7) + start").alias("edge")))
     # paths[k] is the best path to place k; edges come by the place where they end.
     reached = f"(get(paths, cast(x & 127 as int) - 1) & -128) + (x & {(1 << 34) - 1})"
     paths = f"""aggregate(array_sort(collect_list(edge)), array(0L), (paths, x) ->
@@ -203,7 +247,7 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     character = "hex(substring(word, x.start, 1))"
     spelled = f"""array_join(transform(sequence(1, length({character}), 2), i ->
         lpad(hex({len(pieces.ids)} + cast(conv(substring({character}, i, 2), 16, 10) as bigint)), 6, '0')), '')"""
-    packed = f"unhex(array_join(transform(path, x -> if(x.number = {unknown}, {spelled}, lpad(hex(x.number), 6, '0'))), ''))"
+    packed = f"unhex(array_join(transform(path, x -> if(x.number = {UNKNOWN}, {spelled}, lpad(hex(x.number), 6, '0'))), ''))"
     return (edges.groupBy("word").agg(F.expr(paths).alias("paths")).select("word", F.expr(back).alias("path"))
             .select("word", F.expr(packed).alias("path")))
 
@@ -241,7 +285,7 @@ def common_words(texts: DataFrame, pieces: Pieces) -> tuple[CommonWords, np.ndar
     share = texts.where(F.pmod(F.xxhash64("text"), F.lit(COMMON_SHARE)) == 0).select("part", "text")
     # Each group of words gives its own best, so that no task ranks all words.
     best = Window.partitionBy(F.pmod(F.xxhash64("word"), F.lit(groups))).orderBy(F.desc("blocks"), "number", "word")
-    words = (share.mapInArrow(_word_blocks(pieces.joined(), NO_WORDS, False), "block long, number int, word string")
+    words = (share.mapInArrow(_word_blocks(pieces.joined(), NO_WORDS), "block long, number int, word string")
              .groupBy("word").agg(F.count("*").alias("blocks"), F.min("number").alias("number"))
              .withColumn("place", F.row_number().over(best)).where(F.col("place") <= COMMON_WORDS // groups)
              .select("word", "place").toArrow().sort_by("place"))
@@ -289,8 +333,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, decoded: bool = False) -> D
     With `decoded`, `text` holds what these ids decode to.
 
     The ids are those of each word's path with the fewest pieces, then the lowest ranks. They always
-    decode to the text, but are not always those that the model's own encoder would choose. Words of
-    more than MAX_WORD characters are encoded in parts.
+    decode to the text, but are not always those that the model's own encoder would choose.
 
     `docs` is read twice and must give the same rows in the same order both times, as a stored table
     or a checkpoint does. Every row gets a list; that of NULL and of the empty text is empty. A column
@@ -302,11 +345,11 @@ def encode_texts(docs: DataFrame, pieces: Pieces, *, decoded: bool = False) -> D
     texts = docs.select(F.spark_partition_id().alias("part"), "text", *names)
     kind = f"array<{rest.schema.simpleString()}>"
     common, ids, sizes = common_words(texts, pieces)
-    words = texts.mapInArrow(_word_blocks(joined, common, False), "block long, number int, word string").repartition("word")
+    words = texts.mapInArrow(_word_blocks(joined, common), "block long, number int, word string").repartition("word")
     # With a use of all columns, so that the words are dealt out once for both sides of the join.
     distinct = words.groupBy("word").agg(F.max(F.struct("block", "number")).alias("last")).where("last is not null").select("word")
     numbered = words.join(encode_words(distinct, pieces), "word").select("block", "number", "path", F.lit(None).cast(kind).alias("rows"))
-    blocked = texts.mapInArrow(_word_blocks(joined, common, True), f"block long, number int, path binary, rows {kind}")
+    blocked = texts.mapInArrow(_word_blocks(joined, common, LongWords(pieces)), f"block long, number int, path binary, rows {kind}")
     return (numbered.union(blocked).repartition("block").sortWithinPartitions("block", "number")
             .mapInArrow(_assemble(names, pieces.numbered, (ids, sizes), Speller(pieces) if decoded else None),
                         schema_with(rest, "pieces array<int>" + ", text string" * decoded)))
