@@ -1,8 +1,8 @@
 """Toxicity: maximal-scoring passages over token log-odds.
 
 Tokens get the log-odds of standing in toxic rather than clean text, smoothed by
-a Dirichlet prior; all other tokens cost a little. One linear scan then finds
-every maximal passage of a text. A passage counts by how much it exceeds what
+a Dirichlet prior and drawn towards zero by their own uncertainty. Tokens that are not
+toxic cost a little more than that. One linear scan then finds every maximal passage of a text. A passage counts by how much it exceeds what
 the best passage of a clean text of that length reaches by chance, which has an
 extreme-value distribution.
 """
@@ -28,7 +28,7 @@ PASSAGES = "passages array<struct<start: int, end: int, score: double>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of the toxic tokens by sorted hash; `cost` of any other token.
+    """Weights of the telling tokens by sorted hash, below zero for those of clean text; `cost` of any other token.
 
     `decay` is the rate at which chance passages get rarer with their score."""
 
@@ -46,12 +46,11 @@ class ToxicityModel:
             return spans, []
         hashes = SpanHasher(LOWER[texts.data])(spans.start, spans.end)
         at = np.minimum(np.searchsorted(self.tokens, hashes), len(self.tokens) - 1)
-        hits = np.flatnonzero(self.tokens[at] == hashes)
-        owner = np.searchsorted(spans.first, hits, "right") - 1
+        scores = np.where(self.tokens[at] == hashes, self.weights[at], -self.cost)
         found = []
-        for text in np.unique(owner):
-            mine = hits[owner == text]
-            found += [(int(text), a, b, s) for a, b, s in maximal_segments(mine, self.weights[at[mine]], self.cost)]
+        for text in np.unique(spans.text[scores > 0]).tolist():
+            first = int(spans.first[text])
+            found += [(text, first + a, first + b, s) for a, b, s in maximal_segments(scores[first : spans.first[text + 1]])]
         return spans, found
 
     def evidence(self, texts: Texts) -> tuple[np.ndarray, list[tuple[int, int, int, float]], Spans]:
@@ -66,10 +65,10 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.shift, -500, 500)))
 
 
-def maximal_segments(places: np.ndarray, weights: np.ndarray, cost: float) -> list[tuple[int, int, float]]:
-    """All maximal-scoring runs of a sequence where `places` (ascending) carry positive
-    `weights` and every other place costs `cost`: (first, last, score), in linear time."""
-    total = np.cumsum(weights) - cost * (places - np.arange(len(places)))
+def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
+    """All maximal-scoring runs of a sequence: (first, last, score), in linear time."""
+    places = np.flatnonzero(scores > 0)
+    weights, total = scores[places], np.cumsum(scores)[places]
     runs: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum after, last run with a lower sum before
     for place, after, weight in zip(places.tolist(), total.tolist(), weights.tolist(), strict=True):
         first, before = place, after - weight
@@ -109,25 +108,26 @@ def _token_counts(sample: DataFrame) -> DataFrame:
             .groupBy("token").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def fit_toxicity(sample: DataFrame, *, prior: float = 1.0, max_tokens: int = 10_000) -> ToxicityModel:
+def fit_toxicity(sample: DataFrame, *, prior: float = 1.0, errors: float = 2.5, cost: float = 0.5) -> ToxicityModel:
     """Fit on a bounded sample of (text, label), label 1 for toxic.
 
-    A token's weight is the lower end (two standard errors) of its log-odds under
-    a Dirichlet prior of `prior` occurrences a token; those above zero are kept,
-    at most the `max_tokens` best. Without toxic rows nothing scores as toxic."""
+    A token's weight is its log-odds under a Dirichlet prior of `prior` occurrences a token,
+    drawn towards zero by that many standard `errors`. Every token whose weight is not above
+    zero costs `cost` more. Without toxic rows nothing scores as toxic."""
     counts = _token_counts(sample)
     size, n_toxic, n_clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not n_toxic:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), shift=-5.0)
     a, b = F.col("toxic") + prior, F.coalesce("clean", F.lit(0)) + prior
     odds = (F.log(a / (n_toxic + prior * size - a)) - F.log(b / ((n_clean or 0) + prior * size - b)))
-    best = (counts.where("toxic > 2").select("token", (odds - 2 * F.sqrt(1 / a + 1 / b)).alias("weight"), b.alias("clean"))
-            .where("weight > 0").orderBy(F.desc("weight"), "token").limit(max_tokens).toPandas())
-    tokens = best["token"].to_numpy(np.int64).view(np.uint64)
+    certain = F.signum(odds) * (F.abs(odds) - errors * F.sqrt(1 / a + 1 / b))
+    telling = (counts.select("token", F.when(F.signum(odds) * certain > 0, certain).alias("weight"), b.alias("clean"))
+               .dropna().orderBy("token").toPandas())  # at most the sample's own tokens
+    tokens, weights = telling["token"].to_numpy(np.int64).view(np.uint64), telling["weight"].to_numpy(float)
     order = np.argsort(tokens)
-    model = ToxicityModel(tokens[order], best["weight"].to_numpy(float)[order])
-    chance = best["clean"].to_numpy(float)[order] / ((n_clean or 0) + prior * size)
-    model = replace(model, decay=_decay(model.weights, chance, model.cost))
+    weights = np.where(weights > 0, weights, weights - cost)[order]
+    chance = telling["clean"].to_numpy(float)[order] / ((n_clean or 0) + prior * size)
+    model = ToxicityModel(tokens[order], weights, cost, _decay(weights, chance, cost))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
