@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caskmart.operators.key_match import rows_with_keys, split_by_hash
 from caskmart.session import shared_dir
 from caskmart.sources.tables import contract_report
 
 
-
 def duplicate_keys(df: DataFrame, col: str) -> DataFrame:
     """Non-NULL values of `col` that occur in more than one row, with counts.
     A hash aggregate: hot values are combined before the shuffle."""
@@ -114,17 +114,16 @@ def line_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (accepted, quarantined). A line fails for a NULL
     id, a NULL store, or an id carried by more than one row (every copy
     fails). Quarantined rows keep id, date and store, plus the sorted
-    reasons. Repeated ids are found by one aggregate, kept for both results, and
-    joined back, which adaptive execution broadcasts while they are few."""
+    reasons. Repeated ids are found by one aggregate, kept for both results;
+    only lines that may carry one are joined with them, so that the others,
+    nearly all, are written where they were read."""
     shared_dir(raw.sparkSession)
     dups = duplicate_keys(raw, "invoice_and_item_number").select(
         F.col("invoice_and_item_number").alias("_dup_id"), F.lit(True).alias("_dup")).checkpoint()
-    # NULL ids cannot be repeated ids; they skip the join instead of sharing
-    # one shuffle partition.
-    keyed = raw.where(F.col("invoice_and_item_number").isNotNull())
-    tagged = keyed.join(dups, keyed["invoice_and_item_number"] == dups["_dup_id"], "left").unionByName(
-        raw.where(F.col("invoice_and_item_number").isNull())
-        .withColumns({"_dup_id": F.lit(None).cast("string"), "_dup": F.lit(None).cast("boolean")}))
+    line_id = F.when(F.col("invoice_and_item_number").isNotNull(), F.xxhash64("invoice_and_item_number"))
+    possible, others = split_by_hash(raw, line_id, dups, F.xxhash64("_dup_id"))
+    tagged = possible.join(dups, F.col("invoice_and_item_number") == F.col("_dup_id"), "left").unionByName(
+        others.withColumns({"_dup_id": F.lit(None).cast("string"), "_dup": F.lit(None).cast("boolean")}))
     reasons = F.array_compact(F.array(
         F.when(F.col("_dup"), F.lit("duplicate_id")),
         F.when(F.col("invoice_and_item_number").isNull(), F.lit("null_id")),
@@ -174,8 +173,9 @@ def duplicate_line_report(raw: DataFrame) -> DataFrame:
     only rows carrying them are then grouped by the whole row (NULLs group
     together), so the wide grouping shuffles the few repeated rows rather
     than the whole source."""
-    dups = duplicate_keys(raw, "invoice_and_item_number").select(F.col("invoice_and_item_number").alias("_id"))
-    rows = raw.join(dups, raw["invoice_and_item_number"] == dups["_id"], "left_semi")
+    shared_dir(raw.sparkSession)
+    dups = duplicate_keys(raw, "invoice_and_item_number").select(F.col("invoice_and_item_number").alias("_id")).checkpoint()
+    rows = rows_with_keys(raw, "invoice_and_item_number", dups)
     versions = rows.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
     per = versions.groupBy("invoice_and_item_number").agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).cast("long").alias("versions"))
