@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from caskmart.operators import key_match, quality
+from caskmart.plans import deliveries as dlv
+from caskmart.sources.schemas import DELIVERY_SCHEMA, SOURCE_COLUMNS
 
 
 @pytest.fixture
@@ -52,3 +54,19 @@ def test_quarantine_leaves_lines_without_repeated_id_in_place(spark, no_broadcas
     assert accepted.count() == 19_800
     assert held.groupBy("reasons").count().collect() == [(["duplicate_id"], 200)]
     assert share_left_in_place(accepted, "store_number") > 0.8
+
+
+def test_merge_leaves_lines_without_delivery_in_place(spark, no_broadcast):
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in DELIVERY_SCHEMA if f.name not in (dlv.ID, "store_number", "bottles_sold")]
+    rows = spark.range(0, 20_000, 1, 8).select(
+        F.concat(F.lit("line"), "id").alias(dlv.ID), F.spark_partition_id().cast("string").alias("store_number"),
+        F.lit(1).cast(DELIVERY_SCHEMA["bottles_sold"].dataType).alias("bottles_sold"), *nulls)
+    base = rows.select(SOURCE_COLUMNS)
+    feed = (rows.where(F.expr(f"{dlv.ID} like '%77'")).withColumns({
+        "delivery_id": F.lit(1).cast(DELIVERY_SCHEMA["delivery_id"].dataType), "bottles_sold": F.lit(0).cast(DELIVERY_SCHEMA["bottles_sold"].dataType),
+        "delivered_at": F.lit("2024-01-01").cast(DELIVERY_SCHEMA["delivered_at"].dataType)}).select(DELIVERY_SCHEMA.names))
+    merged = dlv.merged_invoice_lines(base, feed)
+    assert merged.groupBy("bottles_sold").count().orderBy("bottles_sold").collect() == [(0, 200), (1, 19_800)]
+    assert share_left_in_place(merged, "store_number") > 0.8
+    audit = dlv.restatement_audit(base, feed)
+    assert audit.groupBy("times_restated", "original_bottles", "final_bottles", "cancelled").count().collect() == [(1, 1, 0, True, 200)]
