@@ -45,14 +45,19 @@ def rows_with_keys(rows: DataFrame, col: str, keys: DataFrame) -> DataFrame:
     return possible.join(keys, F.col(col) == F.col("_key"), "left_semi")
 
 
-def rows_without_keys(rows: DataFrame, col: str, keys: DataFrame) -> DataFrame:
-    """All other rows, those with NULL included."""
+def without_keys(rows: DataFrame, col: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All other rows, those with NULL included: (few that were dealt out anew, most where they were read)."""
     possible, others, keys = _split(rows, col, keys)
-    return possible.join(keys, F.col(col) == F.col("_key"), "left_anti").unionByName(others)
+    return possible.join(keys, F.col(col) == F.col("_key"), "left_anti"), others
+
+
+def rows_without_keys(rows: DataFrame, col: str, keys: DataFrame) -> DataFrame:
+    """All rows but those of `rows_with_keys`."""
+    return DataFrame.unionByName(*without_keys(rows, col, keys))
 
 
-def rows_less(rows: DataFrame, leaving: DataFrame) -> DataFrame:
-    """`rows` without those of `leaving`, each as often as given there; NULLs are equal."""
+def without_rows(rows: DataFrame, leaving: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`rows` without those of `leaving`, each as often as given there, NULLs equal; in two tables as in `without_keys`."""
     whole = F.xxhash64(*rows.columns)
     possible, others = split_by_hash(rows, whole, leaving, whole)
-    return possible.exceptAll(leaving).unionByName(others)
+    return possible.exceptAll(leaving), others

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskmart.functions.columns import exact_sum
+from caskmart.operators.key_match import rows_with_keys, without_keys
 from caskmart.plans.deliveries import ID
 from caskmart.plans.maintenance import APPLIED
 from caskmart.session import shared_dir
@@ -86,7 +87,7 @@ def apply_and_log(spark: SparkSession, root: str, deliveries: DataFrame) -> list
     stored = tables.read_commit(spark, source)
     ids = versions.where("last").select("id")
     run = len(note[APPLIED]) + len(todo)
-    log = tables.write_parts(_changes(versions, stored.join(ids, stored[ID] == ids["id"], "left_semi")), releases.table_path(root, LOG),
+    log = tables.write_parts(_changes(versions, rows_with_keys(stored, ID, ids)), releases.table_path(root, LOG),
                              "run", F.lit(run), only=[], previous=release.commits[LOG])
     changed = tables.read_commit(spark, log, only=[str(run)]).select(ID).distinct()
     no_id = F.col(ID).isNull()
@@ -97,8 +98,8 @@ def apply_and_log(spark: SparkSession, root: str, deliveries: DataFrame) -> list
     touched = sorted(str(r[0]) for r in changed.select(by_id).union(added.select(part)).distinct().collect())
     if touched:
         new = versions.where("last").join(changed, F.col("id") == F.col(ID), "left_semi").select("new.*")
-        kept = tables.read_commit(spark, source, only=touched).join(changed.withColumnRenamed(ID, "id"), F.col(ID) == F.col("id"), "left_anti")
+        kept, in_place = without_keys(tables.read_commit(spark, source, only=touched), ID, changed)
         source = tables.write_parts(kept.unionByName(new).unionByName(added), source.path, "part", part, contract=SOURCE_SCHEMA,
-                                    only=touched, previous=source)
+                                    only=touched, previous=source, in_place=in_place)
     releases.publish_release(spark, root, {**release.commits, SOURCE: source, LOG: log}, json.dumps({**note, APPLIED: sorted([*note[APPLIED], *todo])}))
     return todo

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskmart.functions.columns import month_start
+from caskmart.operators.key_match import rows_with_keys, rows_without_keys
 from caskmart.params import BuildParams
 from caskmart.plans import marts
 from caskmart.plans.deliveries import (
@@ -74,12 +75,11 @@ def apply_deliveries_to_fact(spark: SparkSession, fact_path: str, base: DataFram
     stored = tables.read_table(spark, fact_path)
     # As large as the deliveries; read three times below.
     added = fact_of(latest.unionByName(new_null), params).select(*stored.columns).persist()
-    leaving = stored.join(touched, stored["sales_id"] == touched["_id"], "left_semi").persist()
+    leaving = rows_with_keys(stored, "sales_id", touched).persist()
     changed = leaving.exceptAll(added).unionByName(added.exceptAll(leaving))
     # Month lists are bounded by the calendar, not by the number of lines.
     months = sorted(str(r[0]) for r in changed.select(month_start("order_date")).distinct().collect())
-    keep = (tables.read_months(spark, fact_path, only=months)
-            .join(touched, F.col("sales_id") == F.col("_id"), "left_anti"))
+    keep = rows_without_keys(tables.read_months(spark, fact_path, only=months), "sales_id", touched)
     entering = added.where(month_start("order_date").cast("string").isin(months))
     tables.write_by_month(keep.unionByName(entering.select(*keep.columns)), fact_path, "order_date", contract=FACT_CONTRACT,
                           months=months, note=json.dumps({**(note or {}), APPLIED: applied}))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caskmart.functions.columns import exact_sum, month_start
+from caskmart.operators.key_match import rows_with_keys, without_rows
 from caskmart.params import BuildParams
 from caskmart.plans import build, changelog
 from caskmart.plans.deliveries import ID, fact_of, merged_invoice_lines
@@ -25,9 +27,12 @@ def store_fact(spark: SparkSession, root: str, params: BuildParams) -> releases.
     return releases.publish_release(spark, root, {**release.commits, FACT: fact}, release.note)
 
 
-def _replaced(stored: tables.Commit, spark: SparkSession, parts: list[str], leaving: DataFrame, entering: DataFrame) -> DataFrame:
-    """The rows of these parts without the rows `leaving` (each as often as given there), and with those `entering`."""
-    return tables.read_commit(spark, stored, only=parts).exceptAll(leaving).unionByName(entering)
+def _rewrite(spark: SparkSession, stored: tables.Commit, parts: list[str], part: Column, leaving: DataFrame, entering: DataFrame,
+             contract: StructType) -> tables.Commit:
+    """Store these parts without the rows `leaving` (each as often as given there), and with those `entering`."""
+    kept, in_place = without_rows(tables.read_commit(spark, stored, only=parts), leaving)
+    return tables.write_parts(kept.unionByName(entering), stored.path, stored.partition_col, part, contract=contract,
+                              only=parts, previous=stored, in_place=in_place)
 
 
 def withdraw_delivery(spark: SparkSession, root: str, base: DataFrame, deliveries: DataFrame, delivery_id: int, params: BuildParams) -> bool:
@@ -50,7 +55,7 @@ def withdraw_delivery(spark: SparkSession, root: str, base: DataFrame, deliverie
     ids = deliveries.where(gone & F.col(ID).isNotNull()).select(F.col(ID).alias("id")).distinct()
 
     def of_delivery(rows: DataFrame) -> DataFrame:
-        return rows.join(ids, rows[ID] == ids["id"], "left_semi")
+        return rows_with_keys(rows, ID, ids)
 
     source = release.commits[changelog.SOURCE]
     stored = tables.read_commit(spark, source)
@@ -68,15 +73,12 @@ def withdraw_delivery(spark: SparkSession, root: str, base: DataFrame, deliverie
     parts = sorted(str(r[0]) for r in changed.select(part).distinct().collect())
     commits = dict(release.commits)
     if parts:
-        commits[changelog.SOURCE] = tables.write_parts(_replaced(source, spark, parts, leaving, entering), source.path, "part", part,
-                                                       contract=SOURCE_SCHEMA, only=parts, previous=source)
+        commits[changelog.SOURCE] = _rewrite(spark, source, parts, part, leaving, entering, SOURCE_SCHEMA)
     old, new = fact_of(leaving, params), fact_of(entering, params)
     old, new = old.exceptAll(new), new.exceptAll(old)
     months = sorted(str(r[0]) for r in old.unionByName(new).select(month_start("order_date")).distinct().collect())
     if months:
-        fact = release.commits[FACT]
-        commits[FACT] = tables.write_parts(_replaced(fact, spark, months, old, new), fact.path, "order_date_month", month_start("order_date"),
-                                           contract=FACT_CONTRACT, only=months, previous=fact)
+        commits[FACT] = _rewrite(spark, release.commits[FACT], months, month_start("order_date"), old, new, FACT_CONTRACT)
 
     def per_id(rows: DataFrame, when: str) -> DataFrame:
         return rows.where(F.col(ID).isNotNull()).groupBy(F.col(ID).alias("id")).agg(

@@ -186,7 +186,8 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], *,
 
 
 def write_parts(df: DataFrame, path: str, part_col: str, part: Column, *, contract: T.StructType | None = None,
-                only: Iterable[str] | None = None, previous: Commit | None = None, note: str | None = None) -> Commit:
+                only: Iterable[str] | None = None, previous: Commit | None = None, note: str | None = None,
+                in_place: DataFrame | None = None) -> Commit:
     """Store `df` in parts, one for each value of `part`.
 
     With `only=None` the whole table is replaced and parts no longer present
@@ -197,12 +198,18 @@ def write_parts(df: DataFrame, path: str, part_col: str, part: Column, *, contra
     Rows are rebalanced on the part before writing: adaptive execution splits
     a large part across several tasks and packs small ones together, so files
     stay near the advisory size at any scale.
+
+    `in_place` are more rows to store, as read from stored parts. The tasks that
+    read them write them, without a shuffle: a file of one part stays one.
     """
     if contract is not None:
         check_contract(df, contract)
+        check_contract(df if in_place is None else in_place, contract)
     version = new_version()
     obs = Observation(f"parts_{version}")
     rebalanced = df.withColumn(part_col, part).hint("rebalance", part_col)
+    if in_place is not None:
+        rebalanced = in_place.withColumn(part_col, part).unionByName(rebalanced)
     # Observed after the shuffle, in the writing tasks themselves: metrics of a
     # map stage could count twice if a lost executor forces it to run again.
     observed = rebalanced.observe(

@@ -39,11 +39,12 @@ def test_same_rows_as_plain_joins(spark, no_broadcast, least):
     assert bag(key_match.rows_without_keys(rows, "k", keys)) == bag(rows.join(keys, same, "left_anti"))
 
 
-def test_rows_less_takes_each_row_as_often_as_given(spark):
+def test_each_row_leaves_as_often_as_given(spark):
     rows = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", None), (None, None), (None, None), ("b", -0.0)], "k string, v double")
     leaving = spark.createDataFrame([("a", 1.0), (None, None), ("a", 2.0), ("b", 0.0)], "k string, v double")
-    assert bag(key_match.rows_less(rows, leaving)) == bag(rows.exceptAll(leaving))
-    assert bag(key_match.rows_less(rows, leaving.limit(0))) == bag(rows)
+    for gone in (leaving, leaving.limit(0)):
+        changed, others = key_match.without_rows(rows, gone)
+        assert bag(changed.unionByName(others)) == bag(rows.exceptAll(gone))
 
 
 def test_quarantine_leaves_lines_without_repeated_id_in_place(spark, no_broadcast):
