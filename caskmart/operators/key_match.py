mart_refresh: settle once which lines the deliveries replace

Symptom: building and then refreshing a mart scanned the source lines 42 times, up to three scans for each table or data test built from the merged lines.
Evidence: on 0.04 GB of tables the event log has 63.5 million of 87.1 million rows read in scans of the source; each use of the merged lines split it by the delivered ids and looked up its rows without id again.
Fix: mart_refresh checkpoints the delivered versions and the few source rows that had to be compared with them, so each table reads the source in one scan; a split by no keys at all returns the rows as they are.
Effect: at 1 GB of input CPU 2396 -> 1992 s, shuffle 3.50 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 4.90 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8612 -> 7089 s, shuffle 22.41 -> 18.83 GB, spill 0.00 -> 0.00 GB, read 55.37 -> 29.60 GB, longest task 50 -> 47 s, peak JVM execution memory of a task 1141 -> 772 MB; with hot keys, at 1 GB of input CPU 2360 -> 1663 s, shuffle 3.49 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 4.93 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -21,8 +21,12 @@ MAX_PAGES = 1 << 14
 def split_by_hash(rows: DataFrame, row_hash: Column, keys: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
     """(rows that may match one of `keys`, rows that certainly don't), by hashes that are equal where keys match.
 
-    A NULL hash matches nothing. Counts `keys` right away, and reads `rows` once for each result."""
-    pages = min(max(1, -(-keys.count() * BITS_A_KEY // PAGE)), MAX_PAGES)
+    A NULL hash matches nothing. Counts `keys` right away, and reads `rows` once for each result.
+    Without keys nothing can match: the first result is empty and reads nothing."""
+    count = keys.count()
+    if count == 0:
+        return rows.where(F.lit(False)), rows
+    pages = min(-(-count * BITS_A_KEY // PAGE), MAX_PAGES)
     place = F.expr(f"_place div {PAGE}").alias("_page")
     bitmap = (keys.select(F.pmod(key_hash, F.lit(pages * PAGE)).alias("_place")).where("_place is not null")
               .select(place, F.expr(f"_place % {PAGE}").alias("_bit"))
@@ -51,9 +55,13 @@ def without_keys(rows: DataFrame, col: str, keys: DataFrame) -> tuple[DataFrame,
     return possible.join(keys, F.col(col) == F.col("_key"), "left_anti"), others
 
 
-def rows_without_keys(rows: DataFrame, col: str, keys: DataFrame) -> DataFrame:
-    """All rows but those of `rows_with_keys`."""
-    return DataFrame.unionByName(*without_keys(rows, col, keys))
+def rows_without_keys(rows: DataFrame, col: str, keys: DataFrame, *, read_often: bool = False) -> DataFrame:
+    """All rows but those of `rows_with_keys`.
+
+    With `read_often`, the few rows that had to be compared with the keys are checkpointed, so that
+    each later use of the result scans `rows` once and joins nothing but the bitmap."""
+    compared, others = without_keys(rows, col, keys)
+    return (compared.checkpoint() if read_often else compared).unionByName(others)
 
 
 def without_rows(rows: DataFrame, leaving: DataFrame) -> tuple[DataFrame, DataFrame]:

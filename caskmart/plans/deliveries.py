@@ -48,18 +48,19 @@ def _null_safe_all(left: DataFrame, right: DataFrame, cols: list[str]) -> Column
     return cond
 
 
-def merge_parts(base: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(base rows kept, latest delivered versions, new NULL-id rows)."""
+def merge_parts(base: DataFrame, deliveries: DataFrame, *, read_often: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(base rows kept, latest delivered versions, new NULL-id rows). With `read_often`, all but the
+    base rows that no delivery can concern are checkpointed."""
     dedup = delivery_dedup(deliveries)
     latest = latest_delivered(dedup).select(*SOURCE_COLUMNS)
-    kept = rows_without_keys(base.select(*SOURCE_COLUMNS), ID, touched_ids(deliveries))
+    kept = rows_without_keys(base.select(*SOURCE_COLUMNS), ID, touched_ids(deliveries), read_often=read_often)
     null_id = dedup.where(F.col(ID).isNull()).select(*SOURCE_COLUMNS).distinct()
     base_null = base.where(F.col(ID).isNull()).select(*SOURCE_COLUMNS)
     new_null = null_id.join(base_null, _null_safe_all(null_id, base_null, SOURCE_COLUMNS), "left_anti")
-    return kept, latest, new_null
+    return (kept, latest.checkpoint(), new_null.checkpoint()) if read_often else (kept, latest, new_null)
 
 
-def merged_invoice_lines(base: DataFrame, deliveries: DataFrame) -> DataFrame:
+def merged_invoice_lines(base: DataFrame, deliveries: DataFrame, *, read_often: bool = False) -> DataFrame:
     """Upsert delivered lines into the source.
 
     Each delivered id takes its latest delivered version and replaces every
@@ -67,8 +68,12 @@ def merged_invoice_lines(base: DataFrame, deliveries: DataFrame) -> DataFrame:
     repeats included) stay as stored. Delivered rows with a NULL id are added
     once per distinct row, unless that exact row is already in the base, so
     merging the same deliveries again changes nothing.
+
+    If several tables are built from the result, `read_often` settles once what the
+    deliveries change: each table then reads the base in one scan. It needs a checkpoint
+    folder (`caskmart.session.shared_dir`) with room for the delivered lines and a few of the base.
     """
-    kept, latest, new_null = merge_parts(base, deliveries)
+    kept, latest, new_null = merge_parts(base, deliveries, read_often=read_often)
     return kept.unionByName(latest).unionByName(new_null)
 
 

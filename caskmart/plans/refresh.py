@@ -67,7 +67,7 @@ def refresh_mart(spark: SparkSession, root: str, base: DataFrame, deliveries: Da
     # What the feed comes to in the end, settled once: every table below merges it.
     shared_dir(spark)
     final = latest_delivered(deliveries).unionByName(delivery_dedup(deliveries.where(F.col(ID).isNull()))).checkpoint()
-    merged = merged_invoice_lines(base, final)
+    merged = merged_invoice_lines(base, final, read_often=True)
     commits = build.write_mart_tables(
         spark, merged, root, params,
         store_fact=lambda path: _refresh_fact(spark, path, base, deliveries, merged, params, delivery_ids))

@@ -9,6 +9,7 @@ import pytest
 
 from caskmart.params import BuildParams
 from caskmart.plans import build, dashboard, deliveries, maintenance, marts, modeling
+from caskmart.session import shared_dir
 from caskmart.sources import readers, tables
 from caskmart.sources.schemas import DELIVERY_SCHEMA, SOURCE_SCHEMA
 from caskmart.streaming import delivered
@@ -108,3 +109,22 @@ def test_store_attributes_do_not_travel_with_line_ids(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     keyed = [x for x in text.splitlines() if "HashAggregate(keys=[store_id" in x and "sales_id" in x.split("functions")[0]]
     assert keyed and not any("store_name" in x for x in keyed)
+
+
+def test_lines_merged_for_several_readers_scan_the_source_once_each(spark):
+    shared_dir(spark)
+    path = tempfile.mkdtemp(prefix="caskmart-merge-") + "/lines"
+    no_id = line(None, 5.0)
+    frame(spark, [no_id, no_id, line("INV-1"), line("INV-1"), line("INV-2"), line("INV-3"), line("INV-3")], SOURCE_SCHEMA).write.parquet(path)
+    base = readers.read_sales(spark, path)
+    feed = frame(spark, [sent(no_id, 1, 2), sent(line(None, 6.0), 1, 2), sent(line(None, 6.0), 2, 3),
+                         sent(line("INV-1", 1.0), 1, 2), sent(line("INV-1", None), 2, 3), sent(line("INV-4", 4.0), 1, 2)], DELIVERY_SCHEMA)
+
+    def rows(merged):
+        return sorted(((r.invoice_and_item_number, r.sale_dollars) for r in merged.collect()), key=repr)
+
+    stored = [("INV-2", 10.0), ("INV-3", 10.0), ("INV-3", 10.0), (None, 5.0), (None, 5.0)]
+    for delivered_rows, expected in ((feed, [("INV-1", None), ("INV-4", 4.0), (None, 6.0), *stored]), (feed.limit(0), [("INV-1", 10.0), ("INV-1", 10.0), *stored])):
+        merged = deliveries.merged_invoice_lines(base, delivered_rows, read_often=True)
+        assert rows(merged) == rows(deliveries.merged_invoice_lines(base, delivered_rows)) == sorted(expected, key=repr)
+        assert merged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
