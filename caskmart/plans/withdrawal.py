@@ -52,7 +52,7 @@ def withdraw_delivery(spark: SparkSession, root: str, base: DataFrame, deliverie
     gone = F.col("delivery_id") == delivery_id
     out = [*note.get(changelog.WITHDRAWN, []), delivery_id]
     others = deliveries.where(F.col("delivery_id").isin(note[changelog.APPLIED]) & ~F.col("delivery_id").isin(out))
-    ids = deliveries.where(gone & F.col(ID).isNotNull()).select(F.col(ID).alias("id")).distinct()
+    ids = deliveries.where(gone & F.col(ID).isNotNull()).select(F.col(ID).alias("id")).distinct().checkpoint()
 
     def of_delivery(rows: DataFrame) -> DataFrame:
         return rows_with_keys(rows, ID, ids)
@@ -60,11 +60,14 @@ def withdraw_delivery(spark: SparkSession, root: str, base: DataFrame, deliverie
     source = release.commits[changelog.SOURCE]
     stored = tables.read_commit(spark, source)
     before = of_delivery(stored).checkpoint()
-    after = merged_invoice_lines(of_delivery(base), of_delivery(others)).select(SOURCE_COLUMNS).checkpoint()
+    # The merge uses both several times; they are as small as the delivery.
+    after = merged_invoice_lines(of_delivery(base).checkpoint(), of_delivery(others).checkpoint()).select(SOURCE_COLUMNS).checkpoint()
     # Rows without id leave if only this delivery has them.
     no_id = F.col(ID).isNull()
     known = base.where(no_id).select(SOURCE_COLUMNS).unionByName(others.where(no_id).select(SOURCE_COLUMNS))
-    only_here = deliveries.where(gone & no_id).select(SOURCE_COLUMNS).distinct().subtract(known)
+    only_here = deliveries.where(gone & no_id).select(SOURCE_COLUMNS).distinct().checkpoint()
+    if not only_here.isEmpty():  # without such rows there is nothing to look up in the whole source
+        only_here = only_here.subtract(known)
     leaving = before.exceptAll(after).unionByName(only_here).checkpoint()
     entering = after.exceptAll(before).checkpoint()
     changed = leaving.unionByName(entering)

@@ -8,9 +8,9 @@ import tempfile
 import pytest
 
 from caskmart.params import BuildParams
-from caskmart.plans import build, dashboard, deliveries, maintenance, marts, modeling
+from caskmart.plans import build, changelog, dashboard, deliveries, maintenance, marts, modeling, withdrawal
 from caskmart.session import shared_dir
-from caskmart.sources import readers, tables
+from caskmart.sources import readers, releases, tables
 from caskmart.sources.schemas import DELIVERY_SCHEMA, SOURCE_SCHEMA
 from caskmart.streaming import delivered
 
@@ -128,3 +128,24 @@ def test_lines_merged_for_several_readers_scan_the_source_once_each(spark):
         merged = deliveries.merged_invoice_lines(base, delivered_rows, read_often=True)
         assert rows(merged) == rows(deliveries.merged_invoice_lines(base, delivered_rows)) == sorted(expected, key=repr)
         assert merged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+@pytest.mark.parametrize("number, scans", [("INV-1", 1), (None, 2)])
+def test_withdrawal_reads_the_first_source_once_and_again_only_for_rows_without_id(spark, number, scans):
+    seen, root = spark.sparkContext.accumulator(0), tempfile.mkdtemp(prefix="caskmart-withdrawal-")
+    stored = [line("INV-1"), line("INV-1"), line(None, 5.0)]
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    base = spark.createDataFrame(spark.sparkContext.parallelize([tuple(r[c] for c in SOURCE_SCHEMA.names) for r in stored], 1).map(counted), SOURCE_SCHEMA)
+    feed = frame(spark, [sent(line("INV-1", 1.0), 1, 2), sent(line(number, 7.0), 1, 2), sent(line("INV-2", 3.0), 2, 3)], DELIVERY_SCHEMA)
+    changelog.store_source(spark, root, base, parts=2)
+    changelog.apply_and_log(spark, root, feed)
+    withdrawal.store_fact(spark, root, RUN)
+    before = seen.value
+    assert withdrawal.withdraw_delivery(spark, root, base, feed, 1, RUN)
+    assert seen.value - before == scans * len(stored)
+    left = releases.current_release(spark, root).read(spark, changelog.SOURCE).collect()
+    assert sorted((str(r.invoice_and_item_number), r.sale_dollars) for r in left) == [("INV-1", 10.0), ("INV-1", 10.0), ("INV-2", 3.0), ("None", 5.0)]
